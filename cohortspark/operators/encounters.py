@@ -77,8 +77,8 @@ def encounter_members(hosp: DataFrame, index: DataFrame, zone: str) -> DataFrame
                                          F.col("age_at_admission").alias("age"))).alias("members")))
 
 
-def icu_segments(adt: DataFrame, hosp: DataFrame, index: DataFrame, zone: str) -> DataFrame:
-    """Continuous ICU intervals per encounter on the site wall clock.
+def icu_intervals(adt: DataFrame, hosp: DataFrame, index: DataFrame) -> DataFrame:
+    """Merged ICU intervals per encounter as instants (icu_seq, first_in, last_out, is_planned).
 
     ICU rows of known stays with in < out, repeated rows once; rows whose
     intervals overlap or touch merge. is_planned is true when a row starting at the
@@ -104,7 +104,12 @@ def icu_segments(adt: DataFrame, hosp: DataFrame, index: DataFrame, zone: str) -
         F.min(F.struct(F.col("_in").alias("t"),
                        (~F.coalesce(F.col("is_planned"), F.lit(False))).alias("unplanned"))).alias("_start"),
     )
-    return merged.select("hospitalization_join_id", "icu_seq",
-                         to_site_time("_first_in", zone).alias("icu_in"),
-                         to_site_time("_last_out", zone).alias("icu_out"),
+    return merged.select("hospitalization_join_id", "icu_seq", F.col("_first_in").alias("first_in"),
+                         F.col("_last_out").alias("last_out"),
                          (~F.col("_start").getField("unplanned")).alias("is_planned"))
+
+
+def icu_segments(intervals: DataFrame, zone: str) -> DataFrame:
+    """Merged ICU intervals on the site wall clock (icu_in, icu_out)."""
+    return intervals.select("hospitalization_join_id", "icu_seq", to_site_time("first_in", zone).alias("icu_in"),
+                            to_site_time("last_out", zone).alias("icu_out"), "is_planned")

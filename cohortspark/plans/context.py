@@ -37,9 +37,13 @@ class Site:
         members = E.encounter_members(self.tables.hospitalization, self.index, self.zone)
         return C.encounter_profile(members, self.tables.patient)
 
+    @cached_property
+    def icu_instants(self) -> DataFrame:
+        return E.icu_intervals(self.tables.adt, self.tables.hospitalization, self.index)
+
     @cached_property
     def icu(self) -> DataFrame:
-        return E.icu_segments(self.tables.adt, self.tables.hospitalization, self.index, self.zone)
+        return E.icu_segments(self.icu_instants, self.zone)
 
     # grids ----------------------------------------------------------------
     @cached_property
