@@ -54,15 +54,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def code_fingerprint() -> str:
+    """Hash of this package's source, so outputs of different code versions never mix."""
+    global _CODE_FP
+    if _CODE_FP is None:
+        h = hashlib.sha1()
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        for dirpath, dirnames, filenames in sorted(os.walk(pkg)):
+            dirnames.sort()
+            for f in sorted(filenames):
+                if f.endswith((".py", ".sql")):
+                    h.update(f.encode())
+                    with open(os.path.join(dirpath, f), "rb") as fh:
+                        h.update(fh.read())
+        _CODE_FP = h.hexdigest()[:12]
+    return _CODE_FP
+
+
+_CODE_FP = None
+
+
 def work_root(spark: SparkSession, site_dir: str) -> str:
     """Folder for the outputs of jobs run on one site's tables.
 
     ``spark.cohortspark.workRoot`` wins; otherwise a sub-folder of the shared
-    checkpoint folder keyed by the site folder, so reruns find earlier outputs.
+    checkpoint folder. Both are keyed by the site folder and the code version,
+    so reruns find earlier outputs and a new version never reads an old one.
     """
     base = _conf(spark, WORK_ROOT_CONF) or os.path.join(shared_dir(spark), "cohortspark")
     key = hashlib.sha1(os.path.abspath(site_dir).encode()).hexdigest()[:12]
-    return os.path.join(base, f"site-{key}")
+    return os.path.join(base, f"v-{code_fingerprint()}", f"site-{key}")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
