@@ -28,13 +28,15 @@ def prediction_set_key(cohort: DataFrame) -> list:
     return [int(row["n"]), str(row["h"] or 0)]
 
 
-def task_counts(events: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Counts of one task: events restricted to the cohort's encounters, code map judged over them."""
+def task_counts(events: DataFrame, cohort: DataFrame, cmap: DataFrame | None = None) -> DataFrame:
+    """Counts of one task: events restricted to the cohort's encounters, code map judged over them
+    unless one is given."""
     scoped = EV.restrict_events(events, cohort)
-    return FT.point_in_time_counts(scoped, cohort, FT.code_map(scoped))
+    return FT.point_in_time_counts(scoped, cohort, FT.code_map(scoped) if cmap is None else cmap)
 
 
-def cached_counts(site: Site, task: str, cohort: DataFrame, events: DataFrame, scope: str = "all") -> DataFrame:
+def cached_counts(site: Site, task: str, cohort: DataFrame, events: DataFrame, scope: str = "all",
+                  cmap: DataFrame | None = None) -> DataFrame:
     """Counts of a task, stored with the cohort's row count and prediction fingerprint.
 
     A stored count whose cohort differs is refused with StaleCacheError rather
@@ -46,7 +48,7 @@ def cached_counts(site: Site, task: str, cohort: DataFrame, events: DataFrame, s
     if m is not None and m.get("key") != key:
         raise StaleCacheError(f"cached counts of {task} were built for other predictions "
                               f"({m.get('key')} != {key}); rebuild them under a new root")
-    return write_once(task_counts(events, cohort), path, key,
+    return write_once(task_counts(events, cohort, cmap), path, key,
                       partition_hint=(int(site.spark.conf.get("spark.sql.shuffle.partitions")), "prediction_id"))
 
 
@@ -59,7 +61,11 @@ def featurize(spark: SparkSession, site_dir: str, holdout_only: bool = False) ->
     """Counts of every task, (task, prediction_id, feature, n); stages reuse finished outputs."""
     site = Site(spark, site_dir)
     cohorts = _stored_cohorts(spark, site_dir)
+    cmaps = {t: None for t in cohorts}
     if holdout_only:
+        # numeric-ness of a code is judged over the task's whole cohort, as in a full run; only this
+        # small per-code aggregate reads the other encounters, nothing of them is extracted or stored
+        cmaps = {t: FT.code_map(EV.restrict_events(site.events, c)) for t, c in cohorts.items()}
         cohorts = {t: c.filter(F.col("split") == "test") for t, c in cohorts.items()}
         scope_enc = reduce(DataFrame.unionByName, [c.select("hospitalization_join_id") for c in cohorts.values()])
         events = event_store(site, scope_enc.distinct(), scope="holdout")
@@ -67,7 +73,8 @@ def featurize(spark: SparkSession, site_dir: str, holdout_only: bool = False) ->
     else:
         events = event_store(site)
         scope = "all"
-    parts = [cached_counts(site, t, c, events, scope).select(F.lit(t).alias("task"), "prediction_id", "feature", "n")
+    parts = [cached_counts(site, t, c, events, scope, cmaps[t]).select(F.lit(t).alias("task"), "prediction_id",
+                                                                         "feature", "n")
              for t, c in cohorts.items()]
     return reduce(DataFrame.unionByName, parts)
 
