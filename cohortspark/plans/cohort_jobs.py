@@ -15,7 +15,6 @@ from ..functions.text import norm
 from ..functions.timecols import to_site_time
 from ..operators import cohorts as C
 from ..operators import encounters as E
-from ..operators.ranking import grouped_running_sums
 from ..session import work_root
 from ..sources.schemas import CLINICAL_TABLES
 from ..sources.site_tables import quarantine, source_listing, table_quality
@@ -157,23 +156,13 @@ def cohort_counts_of(cohorts: DataFrame, index: DataFrame) -> DataFrame:
                                               for c in ["n_rows", "n_encounters", "n_hospitalizations"]]))
 
 
-def exact_lower_percentiles(df: DataFrame, group_cols: list, value_col: str, probs: dict) -> DataFrame:
-    """Smallest value with at least p of the group's non-null values at or below it.
+def table_one_of(cohort: DataFrame, label_col: str) -> DataFrame:
+    """Characteristics per (split group, label group): rows, stays, age quartiles, category shares.
 
-    Counts per distinct value, a distributed running sum per group, then the first
-    value reaching each share.
+    Age quartiles are exact lower percentiles (percentile_disc: the smallest age
+    with at least p of the rows at or below it); the aggregate keeps one count per
+    distinct age, so its state stays small however many rows a group has.
     """
-    vals = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_k"))
-    cum = grouped_running_sums(vals, group_cols, [value_col], ["_k"])
-    tot = vals.groupBy(*group_cols).agg(F.sum("_k").alias("_tot"))
-    cum = cum.join(tot, group_cols)
-    aggs = [F.min(F.when(F.col("_k_cum") >= F.lit(p) * F.col("_tot"), F.col(value_col))).alias(name)
-            for name, p in probs.items()]
-    return cum.groupBy(*group_cols).agg(*aggs)
-
-
-def table_one_of(cohort: DataFrame, label_col: str) -> DataFrame:
-    """Characteristics per (split group, label group): rows, stays, age quartiles, category shares."""
     base = cohort.select(
         "hospitalization_join_id", "age_at_admission",
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in C.DEMOGRAPHICS],
@@ -188,7 +177,8 @@ def table_one_of(cohort: DataFrame, label_col: str) -> DataFrame:
                  F.lit(None).cast("double").alias("value")),
         F.struct(F.lit("stays").alias("variable"), F.lit("").alias("level"), F.col("_stays").alias("n"),
                  F.lit(None).cast("double").alias("value")))).alias("r")).select(*g, "r.*")
-    q = exact_lower_percentiles(base, g, "age_at_admission", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = base.groupBy(*g).agg(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY age_at_admission)").alias(k)
+                               for k, p in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)]])
     ages = q.select(*g, F.explode(F.array(*[
         F.struct(F.lit("age").alias("variable"), F.lit(k).alias("level"), F.lit(None).cast("long").alias("n"),
                  F.col(k).cast("double").alias("value")) for k in ["q1", "median", "q3"]])).alias("r")).select(*g, "r.*")
@@ -264,9 +254,8 @@ def build_cohorts(spark: SparkSession, site_dir: str) -> DataFrame:
                                                            for c in ["n_rows", "n_encounters", "n_hospitalizations"]],
                                   (small & (F.col("n_rows") > 0)).alias("suppressed")),
                     os.path.join(share, "cohort_counts"), key)
-    for task in C.TASKS:
-        write_shareable(table_one_of(site.cohort(task), C.LABEL_COLUMNS[task]),
-                        os.path.join(share, task, "table_one"), key)
+    for task, df in zip(C.TASKS, stored):
+        write_shareable(table_one_of(df, C.LABEL_COLUMNS[task]), os.path.join(share, task, "table_one"), key)
     return cohorts
 
 

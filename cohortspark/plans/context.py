@@ -11,7 +11,9 @@ from ..operators import cohorts as C
 from ..operators import encounters as E
 from ..operators import events as EV
 from ..operators import grids as G
-from ..sources.site_tables import SiteTables
+from ..session import work_root
+from ..sources.site_tables import SiteTables, source_listing
+from ..sources.store import write_once
 
 
 class Site:
@@ -27,19 +29,30 @@ class Site:
         self.gap_hours, self.daily_hour, self.train_fraction = gap_hours, daily_hour, train_fraction
         self.tables = SiteTables(spark, site_dir)
 
+    def _shared(self, name: str, df: DataFrame, tables: list) -> DataFrame:
+        """Write a table every task shares once per site run, keyed by its inputs and settings."""
+        key = {"sources": source_listing(self.spark, self.site_dir, tables),
+               "settings": [self.zone, self.gap_hours]}
+        return write_once(df, f"{work_root(self.spark, self.site_dir)}/shared/{name}", key)
+
     # encounters ---------------------------------------------------------
     @cached_property
     def index(self) -> DataFrame:
-        return E.stitch_encounters(self.tables.hospitalization, self.gap_hours)
+        """Encounter index, stitched once and stored for every task and domain."""
+        return self._shared("encounter_index", E.stitch_encounters(self.tables.hospitalization, self.gap_hours),
+                            ["clif_hospitalization"])
 
     @cached_property
     def profile(self) -> DataFrame:
         members = E.encounter_members(self.tables.hospitalization, self.index, self.zone)
-        return C.encounter_profile(members, self.tables.patient)
+        return self._shared("encounter_profile", C.encounter_profile(members, self.tables.patient),
+                            ["clif_hospitalization", "clif_patient"])
 
     @cached_property
     def icu_instants(self) -> DataFrame:
-        return E.icu_intervals(self.tables.adt, self.tables.hospitalization, self.index)
+        return self._shared("icu_intervals",
+                            E.icu_intervals(self.tables.adt, self.tables.hospitalization, self.index),
+                            ["clif_hospitalization", "clif_adt"])
 
     @cached_property
     def icu(self) -> DataFrame:
