@@ -25,7 +25,7 @@ from .cohort_jobs import build_cohorts, shareable_root, site_local_root
 from .context import Site
 from .event_jobs import event_store
 from .feature_jobs import (cached_counts, prediction_set_key, store_vocab, training_frame_of)
-from .report_jobs import _export, report_sections
+from .report_jobs import report_sections, write_sections
 
 EXTRAS = ["age_at_admission"]
 
@@ -192,7 +192,7 @@ def cv_auroc(data: DataFrame, params: MD.TreeParams, k: int) -> float:
     return sum(aucs) / len(aucs) if aucs else float("nan")
 
 
-def tune(train: DataFrame, n_trials: int = 30, seed: int = 0, parallelism: int = 4,
+def tune(train: DataFrame, n_trials: int = 30, seed: int = 0, parallelism: int = 8,
          cap: int = 2_000_000) -> DataFrame:
     """Random search over the tree parameters by cross-validated AUROC on train rows only.
 
@@ -240,9 +240,7 @@ def _scored_rows_for_report(preds: DataFrame, cohort: DataFrame, task: str) -> D
 
 
 def write_report(spark, root: str, task: str, scored_rows: DataFrame) -> None:
-    rows = EV.evaluation_rows(scored_rows)
-    for name, df in report_sections(rows).items():
-        write_text(spark, os.path.join(root, task, f"{name}.json"), _export(df.filter(F.col("task_name") == task)))
+    write_sections(spark, root, report_sections(EV.evaluation_rows(scored_rows)), [task])
 
 
 def _train_task(site: Site, task: str, params: MD.TreeParams) -> DataFrame:

@@ -241,14 +241,13 @@ def report_metadata(spark, site_dir):
     return report_metadata_of(eval_rows(spark, site_dir))
 
 
-def _export(df: DataFrame) -> str:
-    """JSON text of an aggregate table; suppressed counts show as '<10'."""
-    bad = ID_COLUMNS.intersection(c.lower() for c in df.columns)
+def _export_rows(cols: list, rows: list) -> str:
+    """JSON text of aggregate rows; suppressed counts show as '<10'."""
+    bad = ID_COLUMNS.intersection(c.lower() for c in cols)
     if bad:
         raise ValueError(f"report sections may not carry id columns: {sorted(bad)}")
-    cols = df.columns
     recs = []
-    for r in df.toLocalIterator():
+    for r in rows:
         d = r.asDict()
         if d.get("suppressed") and "n" in d and d["n"] is None:
             d["n"] = "<10"
@@ -256,6 +255,27 @@ def _export(df: DataFrame) -> str:
     return json.dumps({"columns": cols, "rows": recs}, default=str)
 
 
+def _export(df: DataFrame) -> str:
+    return _export_rows(df.columns, df.collect())
+
+
+def write_sections(spark, root: str, sections: dict, tasks: list) -> list:
+    """Write each section per task as JSON; one collect per section.
+
+    Sections are aggregates of bounded size (curves are thinned), so each is
+    collected once and split by task on the driver.
+    """
+    written = []
+    for name, df in sections.items():
+        rows = df.collect()
+        for t in tasks:
+            part = [r for r in rows if r["task_name"] == t]
+            path = os.path.join(root, t, f"{name}.json")
+            write_text(spark, path, _export_rows(df.columns, part))
+            written.append((t, name, path, len(part)))
+    return written
+
+
 def report_sections(rows: DataFrame, thin_curves: int = 200) -> dict:
     """Every report section as an aggregate DataFrame (curves thinned to about ``thin_curves`` points)."""
     ns = rows.filter(F.col("task_name").isin(NON_SEPSIS))
@@ -289,13 +309,5 @@ def report_task(spark: SparkSession, site_dir: str, task: str | None = None) ->
     rows = eval_rows(spark, site_dir)
     tasks = [task] if task else list(EV.THRESHOLDS)
     root = os.path.join(shareable_root(spark, site_dir), "reports")
-    written = []
-    sections = report_sections(rows)
-    for name, df in sections.items():
-        for t in tasks:
-            part = df.filter(F.col("task_name") == t)
-            text = _export(part)
-            path = os.path.join(root, t, f"{name}.json")
-            write_text(spark, path, text)
-            written.append((t, name, path, len(json.loads(text)["rows"])))
+    written = write_sections(spark, root, report_sections(rows), tasks)
     return spark.createDataFrame(written, "task_name string, section string, path string, n_rows long")
