@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import norm
-from ..functions.timecols import US_PER_HOUR, instant_micros, ntz_micros, to_site_time
+from ..functions.timecols import US_PER_HOUR, floor_div, instant_micros, ntz_micros, to_site_time
 from .ranking import global_row_number
 
 TASKS = ["mortality", "ltach", "extubation_failure", "sepsis", "icu_readmission"]
@@ -134,10 +134,7 @@ def extubation_events(resp: DataFrame, hosp: DataFrame, index: DataFrame, zone:
             .join(index.select("hospitalization_id", "hospitalization_join_id"), "hospitalization_id")
             .select("hospitalization_join_id", to_site_time("recorded_dttm", zone).alias("t"),
                     norm("device_category").alias("d")))
-    w = Window.partitionBy("hospitalization_join_id").orderBy("t", "d")
-    steps = (rows.withColumn("_prev", F.lag("d").over(w))
-             .filter((F.col("d") != "imv") & (F.col("_prev") == "imv"))
-             .groupBy("hospitalization_join_id").agg(F.min("t").alias("prediction_dttm")))
+    steps = first_step_down(rows)
     win_us = int(window_hours * US_PER_HOUR)
     imv = rows.filter(F.col("d") == "imv").select("hospitalization_join_id", F.col("t").alias("_ti"))
     tu, iu = ntz_micros("prediction_dttm"), ntz_micros("_ti")
@@ -150,6 +147,28 @@ def extubation_events(resp: DataFrame, hosp: DataFrame, index: DataFrame, zone:
                     F.coalesce("_fail", F.lit(0)).cast("int").alias("label_extubation_failure_24h")))
 
 
+def first_step_down(rows: DataFrame, bucket_us: int = 24 * US_PER_HOUR) -> DataFrame:
+    """First time per encounter a non-'imv' row directly follows an 'imv' row in (t, d) order.
+
+    The predecessor of a row is looked up inside its (encounter, day) bucket, or
+    for a bucket's first row in the last row of the encounter's previous bucket
+    (a small per-bucket table), so no task sorts a whole long encounter.
+    """
+    b = rows.withColumn("_b", floor_div(ntz_micros("t"), bucket_us))
+    w = Window.partitionBy("hospitalization_join_id", "_b").orderBy("t", "d")
+    inside = (b.withColumn("_prev", F.lag("d").over(w))
+              .filter((F.col("d") != "imv") & (F.col("_prev") == "imv"))
+              .select("hospitalization_join_id", "t"))
+    ends = b.groupBy("hospitalization_join_id", "_b").agg(F.min(F.struct("t", "d")).alias("_first"),
+                                                          F.max(F.struct("t", "d")).alias("_last"))
+    wb = Window.partitionBy("hospitalization_join_id").orderBy("_b")
+    across = (ends.withColumn("_prev_last", F.lag("_last").over(wb))
+              .filter((F.col("_first")["d"] != "imv") & (F.col("_prev_last")["d"] == "imv"))
+              .select("hospitalization_join_id", F.col("_first")["t"].alias("t")))
+    return (inside.unionByName(across).groupBy("hospitalization_join_id")
+            .agg(F.min("t").alias("prediction_dttm")))
+
+
 def antibiotic_onset(meds_int: DataFrame, hosp: DataFrame, index: DataFrame, zone: str) -> DataFrame:
     """First antibiotic actually given per encounter: onset_dttm and onset_drug."""
     rows = (meds_int.filter((norm("med_group") == "antibiotic") & (norm("mar_action_name") == "given")

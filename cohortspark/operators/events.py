@@ -110,6 +110,22 @@ def default_domains() -> list[Domain]:
     ]
 
 
+def domains_from_settings(settings: dict) -> list[Domain]:
+    """Domains to extract from a settings mapping such as ``{"vitals": {}, "assessments": {"categories": [...]}}``.
+
+    Only the named domains are extracted; ``{}`` keeps every category of a domain,
+    otherwise the normalised category must be among ``categories``.
+    """
+    known = {d.name: d for d in default_domains()}
+    out = []
+    for name, opts in settings.items():
+        d = known[name]
+        cats = (opts or {}).get("categories")
+        out.append(Domain(d.name, d.table, d.time_col, d.category_col, d.emit,
+                          [c.strip().lower() for c in cats] if cats else None))
+    return out
+
+
 def domain_by_name(name: str) -> Domain:
     return {d.name: d for d in default_domains()}[name]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -240,13 +241,12 @@ def build_cohorts(spark: SparkSession, site_dir: str) -> DataFrame:
     Outputs are reused when their key (input listing and settings) is unchanged.
     """
     site = Site(spark, site_dir)
-    key = {"sources": source_listing(spark, site_dir, COHORT_TABLES),
-           "settings": [site.zone, site.gap_hours, site.daily_hour, site.train_fraction]}
-    local, share = site_local_root(spark, site_dir), shareable_root(spark, site_dir)
-    stored = []
-    for task in C.TASKS:
-        df = write_once(site.cohort(task), os.path.join(local, task, "cohort"), key)
-        stored.append(df)
+    key = site.cohort_key
+    share = shareable_root(spark, site_dir)
+    # shared encounter tables first, then the task cohorts (each stored by the site) as concurrent jobs
+    site.index, site.profile, site.icu_instants, site.mortality
+    with ThreadPoolExecutor(max_workers=len(C.TASKS)) as pool:
+        stored = list(pool.map(site.cohort, C.TASKS))
     cohorts = C.union_tasks(dict(zip(C.TASKS, stored)))
     counts = cohort_counts_of(cohorts, site.index)
     small = F.col("n_rows") < SMALL_CELL

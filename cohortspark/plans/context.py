@@ -68,6 +68,21 @@ class Site:
         return G.hourly_grid(G.encounter_bounds(self.tables.hospitalization, self.index, self.zone))
 
     # cohorts --------------------------------------------------------------
+    COHORT_TABLES = ["clif_patient", "clif_hospitalization", "clif_adt", "clif_respiratory_support",
+                     "clif_medication_admin_intermittent"]
+
+    @cached_property
+    def cohort_key(self) -> dict:
+        return {"sources": source_listing(self.spark, self.site_dir, self.COHORT_TABLES),
+                "settings": [self.zone, self.gap_hours, self.daily_hour, self.train_fraction]}
+
+    def cohort_path(self, task: str) -> str:
+        return f"{work_root(self.spark, self.site_dir)}/site_local/{task}/cohort"
+
+    def _store(self, task: str, df: DataFrame) -> DataFrame:
+        """Each task cohort is written once to the site-local area and read back by every job."""
+        return write_once(df, self.cohort_path(task), self.cohort_key)
+
     def _finish(self, rows: DataFrame, label_col: str) -> DataFrame:
         return C.with_split(rows, self.train_fraction).select(*C.cohort_columns(label_col))
 
@@ -79,19 +94,19 @@ class Site:
     def mortality(self) -> DataFrame:
         rows = self.mortality_keys.join(C.died_in_encounter(self.tables.hospitalization, self.index),
                                         "hospitalization_join_id", "left")
-        return self._finish(rows, "label_mortality")
+        return self._store("mortality", self._finish(rows, "label_mortality"))
 
     @cached_property
     def ltach(self) -> DataFrame:
         lab = C.ltach_discharge(self.tables.hospitalization, self.index)
-        return (self.mortality.drop("label_mortality").join(lab, "hospitalization_join_id", "left")
-                .select(*C.cohort_columns("label_ltach")))
+        return self._store("ltach", self.mortality.drop("label_mortality").join(lab, "hospitalization_join_id", "left")
+                           .select(*C.cohort_columns("label_ltach")))
 
     @cached_property
     def extubation(self) -> DataFrame:
         rows = C.extubation_events(self.tables.respiratory, self.tables.hospitalization, self.index, self.zone)
         keyed = C.prediction_keys(rows, self.profile, number_windows=False)
-        return self._finish(keyed, "label_extubation_failure_24h")
+        return self._store("extubation_failure", self._finish(keyed, "label_extubation_failure_24h"))
 
     @cached_property
     def onset(self) -> DataFrame:
@@ -100,12 +115,12 @@ class Site:
     @cached_property
     def sepsis(self) -> DataFrame:
         keyed = C.prediction_keys(self.hourly, self.profile)
-        return self._finish(C.sepsis_rows(keyed, self.onset), "label_sepsis_6h")
+        return self._store("sepsis", self._finish(C.sepsis_rows(keyed, self.onset), "label_sepsis_6h"))
 
     @cached_property
     def readmission(self) -> DataFrame:
         keyed = C.prediction_keys(C.readmission_rows(self.icu), self.profile, number_windows=False)
-        return self._finish(keyed, "label_icu_readmission")
+        return self._store("icu_readmission", self._finish(keyed, "label_icu_readmission"))
 
     def cohort(self, task: str) -> DataFrame:
         return {"mortality": lambda: self.mortality, "ltach": lambda: self.ltach,

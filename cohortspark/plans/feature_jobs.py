@@ -4,6 +4,7 @@ sparse feature rows and the audits that check them."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +74,11 @@ def featurize(spark: SparkSession, site_dir: str, holdout_only: bool = False) ->
     else:
         events = event_store(site)
         scope = "all"
-    parts = [cached_counts(site, t, c, events, scope, cmaps[t]).select(F.lit(t).alias("task"), "prediction_id",
-                                                                         "feature", "n")
-             for t, c in cohorts.items()]
+    # one count job per task, submitted concurrently
+    with ThreadPoolExecutor(max_workers=len(cohorts)) as pool:
+        stored = list(pool.map(lambda tc: cached_counts(site, tc[0], tc[1], events, scope, cmaps[tc[0]]),
+                               cohorts.items()))
+    parts = [df.select(F.lit(t).alias("task"), "prediction_id", "feature", "n") for t, df in zip(cohorts, stored)]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -125,3 +125,10 @@ def test_sweep_equals_plain_join(spark, ev, pr):
     events = spark.createDataFrame(ev, EV_SCHEMA)
     cohort = spark.createDataFrame([(f"p{i}", j, t, "train", 0) for i, (j, t) in enumerate(pr)], CO_SCHEMA)
     assert cells(FT.point_in_time_counts(events, cohort)) == cells(FT.point_in_time_counts_join(events, cohort))
+
+
+def test_domain_settings_select_concepts():
+    from cohortspark.operators.events import domains_from_settings
+    ds = domains_from_settings({"vitals": {}, "assessments": {"categories": ["RASS", "gcs_total"]}})
+    assert [d.name for d in ds] == ["vitals", "assessments"]
+    assert ds[0].categories is None and ds[1].categories == ["rass", "gcs_total"]
