@@ -138,7 +138,8 @@ def code_map(spark, site_dir):
 def build_vocab(spark, site_dir):
     """Feature vocabulary of the whole store, also written as an ordered list file."""
     site = Site(spark, site_dir)
-    vocab = FT.build_vocab(FT.code_map(event_store(site)))
+    from .feature_jobs import store_vocab
+    vocab = store_vocab(site)
     path = os.path.join(site_local_root(spark, site_dir), "vocab")
     from ..sources.bundle import write_vocab_file
     write_vocab_file(spark, os.path.join(path, "vocab.json"), vocab)

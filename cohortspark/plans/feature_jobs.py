@@ -102,7 +102,13 @@ def hourly_point_in_time_counts(spark, site_dir):
 
 
 def store_vocab(site: Site) -> DataFrame:
-    return FT.build_vocab(FT.code_map(event_store(site)))
+    """The vocabulary of the whole event store, stored once beside it."""
+    from ..sources.store import read_manifest as _rm
+    from .event_jobs import store_path
+    events = event_store(site)
+    path = store_path(site.spark, site.site_dir)
+    key = {"store": (_rm(site.spark, os.path.join(path, "events")) or {}).get("data")}
+    return write_once(FT.build_vocab(FT.code_map(events)), os.path.join(path, "vocab"), key)
 
 
 def align_vocab(spark, site_dir):

@@ -95,8 +95,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it below ``max_rows``.
 
-    Above the bound the frame is returned as is and the planner (with adaptive
-    execution) chooses a shuffle join.
+    The frame is persisted while it is counted, so the check does not compute it
+    twice. Above the bound it is released and returned as is; the planner (with
+    adaptive execution) then chooses a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist()
+    n = kept.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
