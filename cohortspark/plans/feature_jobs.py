@@ -79,6 +79,12 @@ def featurize(spark: SparkSession, site_dir: str, holdout_only: bool = False) ->
         stored = list(pool.map(lambda tc: cached_counts(site, tc[0], tc[1], events, scope, cmaps[tc[0]]),
                                cohorts.items()))
     parts = [df.select(F.lit(t).alias("task"), "prediction_id", "feature", "n") for t, df in zip(cohorts, stored)]
+    from ..sources.store import read_manifest as _rm, write_shareable
+    from .cohort_jobs import shareable_root
+    from .event_jobs import store_path
+    store_key = (_rm(spark, os.path.join(store_path(spark, site_dir, scope), "events")) or {}).get("data")
+    write_shareable(EV.code_registry(events), os.path.join(shareable_root(spark, site_dir), "code_registry", scope),
+                    {"store": store_key})
     return reduce(DataFrame.unionByName, parts)
 
 

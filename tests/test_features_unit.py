@@ -132,3 +132,30 @@ def test_domain_settings_select_concepts():
     ds = domains_from_settings({"vitals": {}, "assessments": {"categories": ["RASS", "gcs_total"]}})
     assert [d.name for d in ds] == ["vitals", "assessments"]
     assert ds[0].categories is None and ds[1].categories == ["rass", "gcs_total"]
+
+
+def test_counts_never_fall_and_ignore_partitioning(spark, sf001):
+    from pyspark.sql import Window
+
+    from cohortspark.plans import event_jobs
+    from cohortspark.plans.context import Site
+    site = Site(spark, sf001)
+    ev = event_jobs.event_store(site)
+    co = site.mortality
+    a = FT.point_in_time_counts(ev, co)
+    b = FT.point_in_time_counts(ev.repartition(3), co.repartition(5), slice_us=6 * 3_600_000_000)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    w = Window.partitionBy("hospitalization_join_id", "feature").orderBy("prediction_dttm", "prediction_id")
+    falls = (a.join(co.select("prediction_id", "hospitalization_join_id", "prediction_dttm"), "prediction_id")
+             .withColumn("_prev", F.lag("n").over(w)).filter(F.col("n") < F.col("_prev")))
+    assert falls.count() == 0
+
+
+def test_later_events_do_not_change_earlier_counts(spark):
+    cmap = spark.createDataFrame([("VITAL//hr", True, "VITAL//hr")], "code string, is_numeric boolean, feature string")
+    co = spark.createDataFrame([("p1", "A", T("2020-01-02 00:00"), "train", 0)], CO_SCHEMA)
+    base = [("A", T("2020-01-01 00:00"), "VITAL//hr", 1.0)]
+    later = base + [("A", T("2020-01-03 00:00"), "VITAL//hr", 1.0)]
+    a = cells(FT.point_in_time_counts(spark.createDataFrame(base, EV_SCHEMA), co, cmap))
+    b = cells(FT.point_in_time_counts(spark.createDataFrame(later, EV_SCHEMA), co, cmap))
+    assert a == b == [("p1", "VITAL//hr", 1)]

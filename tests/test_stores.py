@@ -71,3 +71,20 @@ def test_prepare_site_holdout_rows(spark, sf001, tmp_path):
     want = full.merge(tests, on=["task", "prediction_id"])
     key = ["task", "prediction_id", "feature", "n"]
     assert sorted(map(tuple, hold[key].values)) == sorted(map(tuple, want[key].values))
+
+
+def test_schema_problems_fail(spark, tmp_path):
+    import pandas as pd
+
+    from cohortspark.sources.site_tables import SchemaError, read_table
+    site = tmp_path / "site"
+    site.mkdir()
+    pd.DataFrame({"patient_id": ["1"], "sex_category": ["x"]}).to_parquet(site / "clif_patient.parquet")
+    pd.DataFrame({"hospitalization_id": ["h"], "patient_id": ["1"]}).to_parquet(site / "clif_hospitalization.parquet")
+    pd.DataFrame({"hospitalization_id": ["h"], "recorded_dttm": ["not a time"], "vital_category": ["hr"]}) \
+        .to_parquet(site / "clif_vitals.parquet")
+    assert read_table(spark, str(site), "clif_patient").count() == 1
+    with pytest.raises(SchemaError):
+        read_table(spark, str(site), "clif_hospitalization")  # admission_dttm missing
+    with pytest.raises(SchemaError):
+        read_table(spark, str(site), "clif_vitals")  # recorded_dttm is text
