@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import norm
 from ..functions.timecols import to_site_time
 from ..operators import cohorts as C
 from ..operators import encounters as E
@@ -22,8 +21,6 @@ from ..sources.site_tables import quarantine, source_listing, table_quality
 from ..sources.store import write_once, write_shareable
 from .context import Site
 
-COHORT_TABLES = ["clif_patient", "clif_hospitalization", "clif_adt", "clif_respiratory_support",
-                 "clif_medication_admin_intermittent"]
 SPLIT_GROUPS = ["train", "test", "all"]
 
 # Python workers need not import this package: functions shipped to them are pickled by value.

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the event and feature jobs, used to test them."""
 
-from .cohort_sql import MORTALITY_CTE, STITCH_CTE, _local, _norm, _cohort_select
+from .cohort_sql import MORTALITY_CTE, STITCH_CTE, _local, _norm
 
 _IDX = """
 idx AS (SELECT hospitalization_id, hospitalization_join_id, patient_id AS subject_id FROM stitch)"""

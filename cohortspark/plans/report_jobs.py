@@ -6,7 +6,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,8 @@ from .context import Site
 
 G = ["task_name", "lead"]
 NON_SEPSIS = ["mortality", "ltach", "extubation_failure", "icu_readmission"]
-AGE_BANDS = [(None, 40, "18-39"), (40, 60, "40-59"), (60, 80, "60-79"), (80, None, "80+")]
+# Age bands for fairness: (exclusive upper bound, label), the last band open-ended; the lowest band also takes younger ages.
+AGE_BANDS = [(40, "18-39"), (60, "40-59"), (80, "60-79"), (None, "80+")]
 # Label rules of the tasks, hashed into each report so sites can check they pooled like with like.
 TASK_DEFINITIONS = {
     "mortality": "daily 07:00 ICU predictions; label: any encounter member discharged expired",
@@ -143,10 +143,13 @@ def suppress_small_cells(spark, site_dir):
     return suppress_of(reliability_bins(spark, site_dir))
 
 
-def age_band(c="age_at_admission"):
+def age_band(c="age_at_admission", bands=AGE_BANDS):
+    """Band label of an age: each band runs up to (not including) the next band's lower bound."""
     a = F.col(c)
-    return (F.when(a.isNull(), "unknown").when(a < 40, "18-39").when(a < 60, "40-59").when(a < 80, "60-79")
-            .otherwise("80+"))
+    expr = F.when(a.isNull(), "unknown")
+    for upper, label in bands:
+        expr = expr.when(a < upper, label) if upper is not None else expr.otherwise(label)
+    return expr
 
 
 def fairness_of(rows: DataFrame) -> DataFrame:
