@@ -178,14 +178,17 @@ onset AS (
 
 ANTIBIOTIC_ONSET_SQL = "WITH " + STITCH_CTE + "," + ONSET_CTE + "\nSELECT * FROM onset"
 
-COHORT_SEPSIS_SQL = ("WITH " + STITCH_CTE + "," + HOURLY_CTE + "," + MEMBERS_CTE + "," + ONSET_CTE + ","
-                     + keys_cte("kh", "hourly") + """,
+SEPSIS_CTE = ("WITH " + STITCH_CTE + "," + HOURLY_CTE + "," + MEMBERS_CTE + "," + ONSET_CTE + ","
+              + keys_cte("kh", "hourly") + """,
 sep AS (
   SELECT k.*, CASE WHEN o.onset_dttm IS NOT NULL AND o.onset_dttm > k.prediction_dttm
                         AND o.onset_dttm <= k.prediction_dttm + INTERVAL 6 HOUR THEN 1 ELSE 0 END AS label_sepsis_6h
   FROM kh k LEFT JOIN onset o USING (hospitalization_join_id)
-  WHERE o.onset_dttm IS NULL OR k.prediction_dttm < o.onset_dttm),""" + split_cte("ss", "sep") + "\n"
-                     + _cohort_select("sep", "ss", "label_sepsis_6h"))
+  WHERE o.onset_dttm IS NULL OR k.prediction_dttm < o.onset_dttm),""" + split_cte("ss", "sep") + """,
+sepsis AS (
+""" + _cohort_select("sep", "ss", "label_sepsis_6h") + ")")
+
+COHORT_SEPSIS_SQL = SEPSIS_CTE + "\nSELECT * FROM sepsis"
 
 COHORT_EXTUBATION_SQL = ("WITH " + STITCH_CTE + "," + MEMBERS_CTE + f""",
 resp AS (
@@ -214,3 +217,23 @@ readm AS (
   FROM icu GROUP BY 1 HAVING max(CASE WHEN icu_seq = 1 THEN 1 ELSE 0 END) = 1),""" + keys_cte("kr", "readm", False)
                           + "," + split_cte("sr", "readm") + "\n"
                           + _cohort_select("kr", "sr", "label_icu_readmission"))
+
+LOCALIZE_TIME_SQL = f"""
+SELECT hospitalization_id, recorded_dttm, {_local('recorded_dttm')} AS local_dttm FROM clif_vitals"""
+
+ATTACH_ENCOUNTER_SQL = "WITH " + STITCH_CTE + """
+SELECT l.hospitalization_id, l.lab_result_dttm, l.lab_category, l.lab_value,
+       CASE WHEN l.hospitalization_id IS NULL THEN NULL
+            ELSE coalesce(s.hospitalization_join_id, l.hospitalization_id) END AS hospitalization_join_id
+FROM clif_labs l LEFT JOIN stitch s USING (hospitalization_id)"""
+
+EXPAND_MEMBERS_SQL = "WITH " + STITCH_CTE + """
+SELECT DISTINCT coalesce(s.hospitalization_id, r.hospitalization_id) AS hospitalization_id
+FROM (SELECT DISTINCT hospitalization_id FROM risk_scores) r
+LEFT JOIN stitch s ON s.hospitalization_join_id = r.hospitalization_id"""
+
+DATE_SPLIT_SQL = "WITH " + STITCH_CTE + "," + ICU_CTE + "," + DAILY_CTE + """
+SELECT hospitalization_join_id,
+       CASE WHEN CAST(first AS DATE) <= DATE '2024-04-30' THEN 'train' ELSE 'test' END AS split
+FROM (SELECT hospitalization_join_id, min(prediction_dttm) AS first FROM daily GROUP BY 1) f
+WHERE CAST(first AS DATE) <= DATE '2024-04-30' OR CAST(first AS DATE) >= DATE '2024-06-01'"""

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the event and feature jobs, used to test them."""
 
-from .cohort_sql import MORTALITY_CTE, STITCH_CTE, _local, _norm
+from .cohort_sql import ICU_CTE, MORTALITY_CTE, SEPSIS_CTE, STITCH_CTE, _local, _norm
 
 _IDX = """
 idx AS (SELECT hospitalization_id, hospitalization_join_id, patient_id AS subject_id FROM stitch)"""
@@ -130,3 +130,24 @@ GROUP BY 1, 2"""
 
 
 POINT_IN_TIME_COUNTS_SQL = _MORTALITY_STORE + _counts("mortality")
+
+_SEPSIS_STORE = SEPSIS_CTE + "," + EVENT_STORE_CTE[len("WITH "):].replace(STITCH_CTE + ",", "", 1)
+
+HOURLY_POINT_IN_TIME_COUNTS_SQL = _SEPSIS_STORE + _counts("sepsis")
+
+ENCOUNTER_SUMMARY_SQL = EVENT_STORE_CTE + "," + ICU_CTE + f""",
+icu_hours AS (
+  SELECT hospitalization_join_id, sum(epoch_us(lo) - epoch_us(fi)) / 3600000000.0 AS icu_hours
+  FROM (SELECT hospitalization_join_id, icu_seq, min(in_dttm) AS fi, max(out_dttm) AS lo FROM icu_b GROUP BY 1, 2) x
+  GROUP BY 1),
+n_events AS (SELECT hospitalization_join_id, count(*) AS n_events FROM store GROUP BY 1),
+base AS (
+  SELECT s.hospitalization_join_id, any_value(s.patient_id) AS patient_id, count(*) AS n_stays,
+         {_local('min(h.admission_dttm)')} AS first_admission,
+         CASE WHEN count(*) FILTER (WHERE h.discharge_dttm IS NULL) = 0 THEN {_local('max(h.discharge_dttm)')} END
+           AS last_discharge,
+         coalesce(bool_or(lower(trim(h.discharge_category)) = 'expired'), false) AS died
+  FROM clif_hospitalization h JOIN stitch s USING (hospitalization_id) GROUP BY 1)
+SELECT b.hospitalization_join_id, b.patient_id, b.n_stays, b.first_admission, b.last_discharge,
+       coalesce(i.icu_hours, 0.0) AS icu_hours, coalesce(e.n_events, 0) AS n_events, b.died
+FROM base b LEFT JOIN icu_hours i USING (hospitalization_join_id) LEFT JOIN n_events e USING (hospitalization_join_id)"""

@@ -22,6 +22,12 @@ PAIRS = [
     (cohort_jobs.cohort_sepsis, cohort_sql.COHORT_SEPSIS_SQL),
     (cohort_jobs.cohort_extubation, cohort_sql.COHORT_EXTUBATION_SQL),
     (cohort_jobs.cohort_readmission, cohort_sql.COHORT_READMISSION_SQL),
+    (cohort_jobs.localize_time, cohort_sql.LOCALIZE_TIME_SQL),
+    (cohort_jobs.attach_encounter, cohort_sql.ATTACH_ENCOUNTER_SQL),
+    (cohort_jobs.expand_members, cohort_sql.EXPAND_MEMBERS_SQL),
+    (cohort_jobs.date_split, cohort_sql.DATE_SPLIT_SQL),
+    (feature_jobs.hourly_point_in_time_counts, event_sql.HOURLY_POINT_IN_TIME_COUNTS_SQL),
+    (event_jobs.encounter_summary, event_sql.ENCOUNTER_SUMMARY_SQL),
     (event_jobs.events_vitals, event_sql.EVENTS_VITALS_SQL),
     (event_jobs.events_labs, event_sql.EVENTS_LABS_SQL),
     (event_jobs.events_respiratory, event_sql.EVENTS_RESPIRATORY_SQL),
