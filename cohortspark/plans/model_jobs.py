@@ -274,7 +274,8 @@ def train_and_score(spark: SparkSession, site_dir: str, params: MD.TreeParams |
     return reduce(DataFrame.unionByName, parts)
 
 
-def infer_holdout(spark: SparkSession, site_dir: str, bundle_site_dir: str | None = None) -> DataFrame:
+def infer_holdout(spark: SparkSession, site_dir: str, bundle_site_dir: str | None = None,
+                  params: MD.TreeParams | None = None) -> DataFrame:
     """Score each task's test split with a shipped bundle and report on it.
 
     The bundle comes from ``bundle_site_dir`` (by default a model trained on
@@ -284,7 +285,7 @@ def infer_holdout(spark: SparkSession, site_dir: str, bundle_site_dir: str | Non
     """
     site = Site(spark, site_dir)
     source = Site(spark, bundle_site_dir or site_dir)
-    train_and_score(spark, source.site_dir)
+    train_and_score(spark, source.site_dir, params)
     cohorts = build_cohorts(spark, site_dir)
     test = cohorts.filter(F.col("split") == "test")
     events = event_store(site, test.select("hospitalization_join_id").distinct(), scope="holdout")

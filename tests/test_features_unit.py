@@ -159,3 +159,15 @@ def test_later_events_do_not_change_earlier_counts(spark):
     a = cells(FT.point_in_time_counts(spark.createDataFrame(base, EV_SCHEMA), co, cmap))
     b = cells(FT.point_in_time_counts(spark.createDataFrame(later, EV_SCHEMA), co, cmap))
     assert a == b == [("p1", "VITAL//hr", 1)]
+
+
+def test_count_plan_stays_in_the_jvm(spark, sf001):
+    import contextlib
+    import io
+
+    from cohortspark.plans import feature_jobs
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        feature_jobs.hourly_point_in_time_counts(spark, sf001).explain("formatted")
+    plan = buf.getvalue()
+    assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan

@@ -153,3 +153,16 @@ def test_stream_score_monitor_equals_batch(spark, sf001):
     want = {(r[0], r[1], r[2]): r[3] for r in s.groupBy("task_name", "model_version", F.to_date("prediction_dttm"))
             .count().collect()}
     assert got == want
+
+
+def test_holdout_scores_equal_bundle_scores(spark, sf001):
+    from cohortspark.plans import model_jobs
+    params = MD.TreeParams(n_estimators=5, max_depth=3)
+    trained = model_jobs.train_and_score(spark, sf001, params).toPandas()
+    assert trained.y_prob.between(0, 1).all()
+    assert ((trained.y_prob >= 0.5).astype(int) == trained.y_pred).all()
+    held = model_jobs.infer_holdout(spark, sf001, params=params).toPandas()
+    assert (held.split == "test").all() and len(held) > 0
+    m = held.merge(trained, on=["task", "prediction_id"], suffixes=("", "_t"))
+    assert len(m) == len(held)
+    assert np.allclose(m.y_prob, m.y_prob_t, atol=1e-12)
