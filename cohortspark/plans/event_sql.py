@@ -151,3 +151,11 @@ base AS (
 SELECT b.hospitalization_join_id, b.patient_id, b.n_stays, b.first_admission, b.last_discharge,
        coalesce(i.icu_hours, 0.0) AS icu_hours, coalesce(e.n_events, 0) AS n_events, b.died
 FROM base b LEFT JOIN icu_hours i USING (hospitalization_join_id) LEFT JOIN n_events e USING (hospitalization_join_id)"""
+
+STREAM_EVENT_APPEND_SQL = EVENTS_VITALS_SQL
+
+STREAM_HOURLY_COUNTS_SQL = SEPSIS_CTE + "," + _IDX + ",\nstore AS (\n" + EVENTS_VITALS_Q + """)
+SELECT p.prediction_id, e.code AS feature, count(*) AS n
+FROM store e JOIN sepsis p ON p.hospitalization_join_id = e.hospitalization_join_id AND e.time < p.prediction_dttm
+WHERE e.time IS NOT NULL AND e.code IS NOT NULL
+GROUP BY 1, 2"""

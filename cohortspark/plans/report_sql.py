@@ -232,3 +232,11 @@ GROUP BY 1"""
 RISK_TRAJECTORY_SQL = _W + _LM + """
 SELECT task_name, lead, CAST(outcome AS INTEGER) AS outcome, count(DISTINCT stay_id) AS n_stays, avg(y_prob) AS mean_risk
 FROM lmo GROUP BY 1, 2, 3"""
+
+STREAM_SCORE_MONITOR_SQL = f"""
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY score_id) AS rn FROM risk_scores) r WHERE rn = 1)
+SELECT task_name, model_version, CAST(prediction_dttm AS DATE) AS score_date, count(*) AS n_scores,
+       count(*) FILTER (WHERE y_prob IS NULL) AS n_null, avg(y_prob) AS mean_y_prob,
+       count(*) FILTER (WHERE epoch_us(timezone('America/Chicago', scored_at)) - epoch_us(prediction_dttm)
+                              > 86400000000) AS n_late
+FROM s GROUP BY 1, 2, 3"""

@@ -1,5 +1,6 @@
 """Order-free comparison of a Spark result with a DuckDB result."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -11,6 +12,8 @@ def _norm_value(v):
         return None
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cohortspark.plans import cohort_jobs, cohort_sql, event_jobs, event_sql, feature_jobs, report_jobs, report_sql
+from cohortspark.streaming import jobs as stream_jobs
 
 from .compare import assert_same
 from .conftest import data_dir, duck
@@ -62,6 +63,9 @@ PAIRS = [
     (report_jobs.lead_time_sensitivity, report_sql.LEAD_TIME_SENSITIVITY_SQL),
     (report_jobs.median_lead_time, report_sql.MEDIAN_LEAD_TIME_SQL),
     (report_jobs.risk_trajectory, report_sql.RISK_TRAJECTORY_SQL),
+    (stream_jobs.stream_event_append, event_sql.STREAM_EVENT_APPEND_SQL),
+    (stream_jobs.stream_hourly_counts, event_sql.STREAM_HOURLY_COUNTS_SQL),
+    (stream_jobs.stream_score_monitor, report_sql.STREAM_SCORE_MONITOR_SQL),
 ]
 
 SITES = ["sf0.001", "odd"]
