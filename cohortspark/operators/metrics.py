@@ -13,7 +13,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.hashing import md5_unit
 from .ranking import grouped_running_sums
 
 SMALL_CELL = 10
@@ -221,15 +220,16 @@ def bootstrap_auroc(rows: DataFrame, group_cols: list, unit_col: str, replicates
                     score_digits: int = 4) -> DataFrame:
     """(group..., lower, upper, n_replicates): 2.5th and 97.5th percentiles of replicate AUROC.
 
-    Replicate r weighs each resampled unit by a Poisson(1) draw from md5(seed, unit,
-    r). Rows are reduced to (group, replicate, score bucket) weighted counts with
+    Replicate r weighs each resampled unit by a Poisson(1) draw from
+    xxhash64(seed, unit, r), which repeats for a seed whatever the partitioning. Rows are reduced to (group, replicate, score bucket) weighted counts with
     map-side combining before any shuffle; scores are bucketed at ``score_digits``
     decimals, which is exact for scores with that many decimals.
     """
     scale = 10 ** score_digits
     reps = rows.select(*group_cols, unit_col, F.round(F.col("y_prob") * scale).cast("long").alias("_s"), "label",
                        F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_rep"))
-    reps = reps.withColumn("_w", poisson1(md5_unit(F.lit(seed), F.col(unit_col), F.col("_rep")))).filter(F.col("_w") > 0)
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col(unit_col), F.col("_rep")), F.lit(4294967296)) / F.lit(4294967296.0)
+    reps = reps.withColumn("_w", poisson1(u)).filter(F.col("_w") > 0)
     g = [*group_cols, "_rep"]
     sc = reps.groupBy(*g, "_s").agg(F.sum(F.when(F.col("label") == 1, F.col("_w")).otherwise(0)).alias("pos"),
                                     F.sum(F.when(F.col("label") == 1, 0).otherwise(F.col("_w"))).alias("neg"))

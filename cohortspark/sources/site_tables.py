@@ -84,11 +84,13 @@ def missing_required(df: DataFrame, name: str):
 def table_quality(df: DataFrame, name: str) -> DataFrame:
     """One row: rows read, rows missing a required value, repeated rows.
 
-    One aggregation over the distinct rows with their multiplicity: map-side
-    combining keeps the shuffle proportional to the distinct rows.
+    Repeats are found by grouping on a SHA-256 digest of each whole row (its
+    JSON text, nulls included), so the shuffle carries 32 bytes per distinct row
+    instead of the row itself; map-side combining merges repeats before it.
     """
-    grouped = (df.withColumn("_missing", missing_required(df, name))
-               .groupBy(*df.columns, "_missing").agg(F.count(F.lit(1)).alias("_k")))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    grouped = (df.select(digest.alias("_row"), missing_required(df, name).alias("_missing"))
+               .groupBy("_row", "_missing").agg(F.count(F.lit(1)).alias("_k")))
     return grouped.agg(
         F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("rows_read"),
         F.coalesce(F.sum(F.when(F.col("_missing"), F.col("_k"))), F.lit(0)).cast("long").alias("rows_missing_required"),
