@@ -311,3 +311,23 @@ def approx_age_quartiles(spark, site_dir, accuracy: int = 10_000):
         F.percentile_approx("age_at_admission", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return q.select("task", "split", "label", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                     F.col("_q")[2].alias("q3"))
+
+
+def split_consistency_of(cohorts: DataFrame) -> DataFrame:
+    """Per pair of tasks: encounters in both cohorts and those split differently.
+
+    Splits are drawn per task, so an encounter can train one task's model and
+    test another's; this shows how often that happens before models are compared.
+    """
+    enc = cohorts.select("task", "hospitalization_join_id", "split").distinct()
+    a, b = enc.alias("a"), enc.alias("b")
+    pairs = a.join(b, (F.col("a.hospitalization_join_id") == F.col("b.hospitalization_join_id"))
+                   & (F.col("a.task") < F.col("b.task")))
+    return pairs.groupBy(F.col("a.task").alias("task_a"), F.col("b.task").alias("task_b")).agg(
+        F.countDistinct("a.hospitalization_join_id").alias("n_shared"),
+        F.countDistinct(F.when(F.col("a.split") != F.col("b.split"), F.col("a.hospitalization_join_id")))
+        .alias("n_split_differs"))
+
+
+def split_consistency(spark, site_dir):
+    return split_consistency_of(_cohorts(spark, site_dir))

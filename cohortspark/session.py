@@ -38,12 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     d = _conf(spark, CHECKPOINT_CONF)
     if d:
         return d.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # setCheckpointDir adds one level (a run id) below the folder it was given
+        return os.path.dirname(current.rstrip("/"))
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     d = tempfile.mkdtemp(prefix="cohortspark-")
     spark.sparkContext.setCheckpointDir(d)
-    spark.sparkContext._conf.set(CHECKPOINT_CONF, d)
     return d
 
 

@@ -114,3 +114,15 @@ def test_approx_age_quartiles_rank_error(spark, sf01):
             assert v in set(g)
             lo, hi = np.searchsorted(g, v, "left") + 1, np.searchsorted(g, v, "right")
             assert lo - 0.01 * len(g) - 1 <= p * len(g) <= hi + 0.01 * len(g) + 1
+
+
+def test_split_consistency(spark, sf001):
+    c = Site(spark, sf001).cohorts.toPandas()[["task", "hospitalization_join_id", "split"]].drop_duplicates()
+    got = {(r["task_a"], r["task_b"]): (r["n_shared"], r["n_split_differs"])
+           for r in J.split_consistency(spark, sf001).collect()}
+    m = c.merge(c, on="hospitalization_join_id")
+    m = m[m.task_x < m.task_y]
+    want = {(a, b): (g.hospitalization_join_id.nunique(),
+                     g[g.split_x != g.split_y].hospitalization_join_id.nunique())
+            for (a, b), g in m.groupby(["task_x", "task_y"])}
+    assert got == want
