@@ -247,12 +247,16 @@ def build_cohorts(spark: SparkSession, site_dir: str) -> DataFrame:
     cohorts = C.union_tasks(dict(zip(C.TASKS, stored)))
     counts = cohort_counts_of(cohorts, site.index)
     small = F.col("n_rows") < SMALL_CELL
-    write_shareable(counts.select("task", "split_group", *[F.when(small & (F.col(c) > 0), None).otherwise(F.col(c)).alias(c)
-                                                           for c in ["n_rows", "n_encounters", "n_hospitalizations"]],
-                                  (small & (F.col("n_rows") > 0)).alias("suppressed")),
-                    os.path.join(share, "cohort_counts"), key)
-    for task, df in zip(C.TASKS, stored):
-        write_shareable(table_one_of(df, C.LABEL_COLUMNS[task]), os.path.join(share, task, "table_one"), key)
+    shared_counts = counts.select(
+        "task", "split_group",
+        *[F.when(small & (F.col(c) > 0), None).otherwise(F.col(c)).alias(c)
+          for c in ["n_rows", "n_encounters", "n_hospitalizations"]],
+        (small & (F.col("n_rows") > 0)).alias("suppressed"))
+    outputs = [(shared_counts, os.path.join(share, "cohort_counts"))] + [
+        (table_one_of(df, C.LABEL_COLUMNS[task]), os.path.join(share, task, "table_one"))
+        for task, df in zip(C.TASKS, stored)]
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(lambda o: write_shareable(o[0], o[1], key), outputs))
     return cohorts
 
 
