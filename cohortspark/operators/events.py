@@ -196,7 +196,8 @@ def convert_dose_units(meds: DataFrame, rules: DataFrame) -> DataFrame:
 def restrict_events(events: DataFrame, encounters: DataFrame) -> DataFrame:
     """Events whose encounter is among ``encounters`` (sibling stays included)."""
     keys = encounters.select("hospitalization_join_id").distinct()
-    return events.filter(F.col("hospitalization_join_id").isNotNull()).join(keys, "hospitalization_join_id", "left_semi")
+    return (events.filter(F.col("hospitalization_join_id").isNotNull())
+            .join(keys, "hospitalization_join_id", "left_semi").select(*events.columns))
 
 
 def code_registry(events: DataFrame, concept_version: str = "site-local", descriptions: DataFrame | None = None,
