@@ -122,7 +122,7 @@ def train_model(spark: SparkSession, site_dir: str):
     train = score_frame(model, frame.filter(F.col("split") == "train"), _prior(frame))
     auc = M.auroc(train.withColumn("_g", F.lit(1)), ["_g"]).first()["auroc"]
     return spark.createDataFrame(
-        [(stats["n_train"], stats["width"] + 0 if stats["width"] else len(vocab) + 1, float(stats["pos_weight"]),
+        [(stats["n_train"], len(vocab) + len(EXTRAS), float(stats["pos_weight"]),
           params.n_estimators, params.max_depth, auc)],
         "n_train long, n_features int, pos_weight double, n_trees int, max_depth int, train_auroc double")
 
