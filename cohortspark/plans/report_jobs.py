@@ -201,11 +201,21 @@ def lead_time_sensitivity(spark, site_dir):
 
 
 def median_lead_time(spark, site_dir):
-    lm = _landmarks_with_outcome(spark, site_dir).filter(F.col("outcome") == 1)
-    stays = lm.groupBy("task_name", "stay_id").agg(F.max(F.when(F.col("_alert"), F.col("lead"))).alias("_lt"))
-    return stays.groupBy("task_name").agg(
+    """Per landmark task: positive stays, detected ones and the median lead of the first alert.
+
+    Every landmark task with scored rows gets a row, with zero counts when it has
+    no positive stay.
+    """
+    lm = _landmarks_with_outcome(spark, site_dir)
+    tasks = lm.select("task_name").distinct()
+    stays = (lm.filter(F.col("outcome") == 1).groupBy("task_name", "stay_id")
+             .agg(F.max(F.when(F.col("_alert"), F.col("lead"))).alias("_lt")))
+    per = stays.groupBy("task_name").agg(
         F.count(F.lit(1)).alias("n_pos_stays"), F.count("_lt").alias("n_detected"),
         F.median("_lt").cast("double").alias("median_lead"))
+    return tasks.join(per, "task_name", "left").select(
+        "task_name", F.coalesce("n_pos_stays", F.lit(0)).cast("long").alias("n_pos_stays"),
+        F.coalesce("n_detected", F.lit(0)).cast("long").alias("n_detected"), "median_lead")
 
 
 def risk_trajectory(spark, site_dir):

@@ -225,9 +225,14 @@ SELECT task_name, lead, count(*) AS n_pos_stays, count(*) FILTER (WHERE alert) A
 FROM lmo WHERE outcome = 1 GROUP BY 1, 2"""
 
 MEDIAN_LEAD_TIME_SQL = _W + _LM + """
-SELECT task_name, count(*) AS n_pos_stays, count(lt) AS n_detected, CAST(median(lt) AS DOUBLE) AS median_lead
-FROM (SELECT task_name, stay_id, max(CASE WHEN alert THEN lead END) AS lt FROM lmo WHERE outcome = 1 GROUP BY 1, 2) s
-GROUP BY 1"""
+SELECT t.task_name, coalesce(p.n_pos_stays, 0) AS n_pos_stays, coalesce(p.n_detected, 0) AS n_detected,
+       p.median_lead
+FROM (SELECT DISTINCT task_name FROM lmo) t
+LEFT JOIN (SELECT task_name, count(*) AS n_pos_stays, count(lt) AS n_detected,
+                  CAST(median(lt) AS DOUBLE) AS median_lead
+           FROM (SELECT task_name, stay_id, max(CASE WHEN alert THEN lead END) AS lt
+                 FROM lmo WHERE outcome = 1 GROUP BY 1, 2) s
+           GROUP BY 1) p USING (task_name)"""
 
 RISK_TRAJECTORY_SQL = _W + _LM + """
 SELECT task_name, lead, CAST(outcome AS INTEGER) AS outcome, count(DISTINCT stay_id) AS n_stays, avg(y_prob) AS mean_risk

@@ -126,3 +126,20 @@ def test_split_consistency(spark, sf001):
                      g[g.split_x != g.split_y].hospitalization_join_id.nunique())
             for (a, b), g in m.groupby(["task_x", "task_y"])}
     assert got == want
+
+
+def test_block_split_laws_on_random_rows(spark):
+    import datetime as dt
+    import random
+
+    from cohortspark.operators import cohorts as Co
+    rng = random.Random(11)
+    rows = [(f"e{rng.randint(0, 60)}", dt.datetime(2024, 1, 1) + dt.timedelta(hours=rng.randint(0, 500)))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "hospitalization_join_id string, prediction_dttm timestamp_ntz")
+    s = Co.block_split(df).toPandas()
+    n = len(s)
+    assert n == len({r[0] for r in rows})
+    assert (s.split == "train").sum() == int(np.floor(0.75 * n))
+    order = s.sort_values(["first_prediction_dttm", "hospitalization_join_id"]).split.tolist()
+    assert order == sorted(order, key=lambda x: x != "train")
