@@ -226,9 +226,16 @@ def ordered_sha1(ids: DataFrame, what: str) -> DataFrame:
 def fingerprint_of(cohorts: DataFrame) -> DataFrame:
     enc = ordered_sha1(cohorts.select("task", F.col("hospitalization_join_id").alias("id")).distinct(), "joined")
     pred = ordered_sha1(cohorts.select("task", F.col("prediction_id").alias("id")), "terminated")
-    return (enc.select("task", F.col("n").alias("n_encounters"), F.col("sha1").alias("encounters_sha1"))
+    empty = hashlib.sha1(b"").hexdigest()
+    return (all_tasks(cohorts.sparkSession)
+            .join(enc.select("task", F.col("n").alias("n_encounters"), F.col("sha1").alias("encounters_sha1")),
+                  "task", "left")
             .join(pred.select("task", F.col("n").alias("n_predictions"), F.col("sha1").alias("predictions_sha1")),
-                  "task", "full"))
+                  "task", "left")
+            .select("task", F.coalesce("n_encounters", F.lit(0)).cast("long").alias("n_encounters"),
+                    F.coalesce("encounters_sha1", F.lit(empty)).alias("encounters_sha1"),
+                    F.coalesce("n_predictions", F.lit(0)).cast("long").alias("n_predictions"),
+                    F.coalesce("predictions_sha1", F.lit(empty)).alias("predictions_sha1")))
 
 
 def build_cohorts(spark: SparkSession, site_dir: str) -> DataFrame:
@@ -264,6 +271,11 @@ def _cohorts(spark, site_dir):
     return Site(spark, site_dir).cohorts
 
 
+def all_tasks(spark) -> DataFrame:
+    """One row per task, so per-task summaries keep tasks whose cohort is empty."""
+    return spark.createDataFrame([(t,) for t in C.TASKS], "task string")
+
+
 def holdout_encounters(spark, site_dir):
     """Encounters on the test split of any task: the scope of a holdout-only extraction."""
     return (_cohorts(spark, site_dir).filter(F.col("split") == "test")
@@ -286,6 +298,8 @@ def split_audit(spark, site_dir):
                 F.max((F.col("split") == "test").cast("int")).alias("te")))
     out = per.groupBy("task").agg(F.sum("tr").cast("long").alias("n_train"), F.sum("te").cast("long").alias("n_test"),
                                   F.sum(F.col("tr") * F.col("te")).cast("long").alias("n_shared"))
+    out = all_tasks(spark).join(out, "task", "left").select(
+        "task", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["n_train", "n_test", "n_shared"]])
     return out.select("*", F.try_divide(F.col("n_train").cast("double"), F.col("n_train") + F.col("n_test"))
                       .alias("train_ratio"))
 
@@ -294,6 +308,8 @@ def class_weights_of(cohorts: DataFrame) -> DataFrame:
     tr = cohorts.filter(F.col("split") == "train").withColumn("_y", F.coalesce("label", F.lit(0)))
     out = tr.groupBy("task").agg(F.count(F.lit(1)).alias("n_train"), F.count_if(F.col("_y") == 1).alias("n_pos"),
                                  F.count_if(F.col("_y") == 0).alias("n_neg"))
+    out = all_tasks(cohorts.sparkSession).join(out, "task", "left").select(
+        "task", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["n_train", "n_pos", "n_neg"]])
     return out.select("task", "n_train", "n_pos", "n_neg",
                       F.when(F.col("n_pos") == 0, F.lit(1.0)).otherwise(F.col("n_neg") / F.col("n_pos"))
                       .alias("pos_weight"))

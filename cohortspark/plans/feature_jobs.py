@@ -163,9 +163,11 @@ def matrix_stats(spark, site_dir):
     counts = featurize(spark, site_dir)
     stored = counts.join(vocab.select("feature"), "feature", "left_semi").groupBy("task").agg(
         F.count(F.lit(1)).alias("n_stored"))
+    from .cohort_jobs import all_tasks
     rows = build_cohorts(spark, site_dir).groupBy("task").agg(F.count(F.lit(1)).alias("n_rows"))
-    return (rows.join(stored, "task", "left")
-            .select("task", "n_rows", F.lit(n_cols).cast("long").alias("n_cols"),
+    return (all_tasks(spark).join(rows, "task", "left").join(stored, "task", "left")
+            .select("task", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                    F.lit(n_cols).cast("long").alias("n_cols"),
                     F.coalesce("n_stored", F.lit(0)).cast("long").alias("n_stored")))
 
 
