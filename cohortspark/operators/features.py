@@ -87,7 +87,8 @@ def slice_table(ranked: DataFrame, events: DataFrame, floor_slice: int, slice_us
          .rowsBetween(Window.unboundedPreceding, -1))
     return dense.select("hospitalization_join_id", "slice",
                         F.coalesce(F.sum("_k").over(w), F.lit(0)).alias("before"),
-                        F.coalesce("times", F.array().cast("array<timestamp_ntz>")).alias("times"))
+                        F.coalesce("times", F.array().cast("array<timestamp_ntz>")).alias("times"),
+                        F.sum("_k").over(Window.partitionBy("hospitalization_join_id")).alias("n_pred"))
 
 
 def event_slice(time_col, floor_slice: int, slice_us: int):
@@ -119,10 +120,11 @@ def point_in_time_counts(events: DataFrame, cohort: DataFrame, cmap: DataFrame |
     first = ranked.agg(F.min(floor_div(ntz_micros("prediction_dttm"), slice_us))).first()[0]
     floor_slice = (first if first is not None else 0) - 1
     slices = slice_table(ranked, ev, floor_slice, slice_us)
+    # each slice row carries its encounter's prediction count, so events past the last
+    # prediction drop before the aggregation and no separate join is needed
     cells = (first_visible_rank(ev, slices, floor_slice, slice_us)
-             .groupBy("hospitalization_join_id", "feature", "r").agg(F.count(F.lit(1)).alias("k")))
-    n_pred = ranked.select("hospitalization_join_id", "n_pred").distinct()
-    cells = cells.join(n_pred, "hospitalization_join_id").filter(F.col("r") <= F.col("n_pred"))
+             .filter(F.col("r") <= F.col("n_pred"))
+             .groupBy("hospitalization_join_id", "feature", "r", "n_pred").agg(F.count(F.lit(1)).alias("k")))
     w = Window.partitionBy("hospitalization_join_id", "feature").orderBy("r")
     runs = (cells.withColumn("n", F.sum("k").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .withColumn("_next", F.lead("r").over(w)))
