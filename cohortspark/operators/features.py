@@ -120,16 +120,16 @@ def point_in_time_counts(events: DataFrame, cohort: DataFrame, cmap: DataFrame |
     first = ranked.agg(F.min(floor_div(ntz_micros("prediction_dttm"), slice_us))).first()[0]
     floor_slice = (first if first is not None else 0) - 1
     slices = slice_table(ranked, ev, floor_slice, slice_us)
-    # each slice row carries its encounter's prediction count, so events past the last
-    # prediction drop before the aggregation and no separate join is needed
+    # each slice row carries its encounter's prediction count, so no separate join is
+    # needed; events after the last prediction get r = n_pred + 1 and fill no rank
     cells = (first_visible_rank(ev, slices, floor_slice, slice_us)
-             .filter(F.col("r") <= F.col("n_pred"))
              .groupBy("hospitalization_join_id", "feature", "r", "n_pred").agg(F.count(F.lit(1)).alias("k")))
     w = Window.partitionBy("hospitalization_join_id", "feature").orderBy("r")
     runs = (cells.withColumn("n", F.sum("k").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .withColumn("_next", F.lead("r").over(w)))
-    filled = runs.select("hospitalization_join_id", "feature", "n",
-                         F.explode(F.sequence("r", F.coalesce(F.col("_next") - 1, F.col("n_pred")))).alias("rank"))
+    ranks = F.when(F.col("r") <= F.col("n_pred"),
+                   F.sequence("r", F.coalesce(F.col("_next") - 1, F.col("n_pred")))).otherwise(F.array().cast("array<bigint>"))
+    filled = runs.select("hospitalization_join_id", "feature", "n", F.explode(ranks).alias("rank"))
     return (filled.join(ranked.select("hospitalization_join_id", "rank", "prediction_id"),
                         ["hospitalization_join_id", "rank"])
             .select("prediction_id", "feature", F.col("n").cast("long").alias("n")))
