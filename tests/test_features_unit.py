@@ -171,3 +171,14 @@ def test_count_plan_stays_in_the_jvm(spark, sf001):
         feature_jobs.hourly_point_in_time_counts(spark, sf001).explain("formatted")
     plan = buf.getvalue()
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_leakage_audit_and_matrix_stats(spark, sf001):
+    from cohortspark.plans import feature_jobs
+    audit = feature_jobs.leakage_audit(spark, sf001).collect()
+    assert len(audit) == 5 and all(r["n_mismatch"] == 0 for r in audit)
+    stats = {r["task"]: r for r in feature_jobs.matrix_stats(spark, sf001).collect()}
+    counts = feature_jobs.featurize_counts(spark, sf001).groupBy("task").count().collect()
+    for r in counts:
+        assert stats[r["task"]]["n_stored"] <= r["count"]
+    assert len({r["n_cols"] for r in stats.values()}) == 1
