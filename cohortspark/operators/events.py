@@ -209,7 +209,7 @@ def code_registry(events: DataFrame, concept_version: str = "site-local", descri
         F.bool_or(F.col("numeric_value").isNotNull()).alias("is_numeric_value"),
         F.bool_or(F.col("text_value").isNotNull()).alias("is_text_value"))
     if descriptions is not None:
-        reg = reg.join(F.broadcast(descriptions.select("code", "description")), "code", "left")
+        reg = reg.join(broadcast_if_small(descriptions.select("code", "description")), "code", "left")
     else:
         reg = reg.withColumn("description", _null_string())
     return reg.select("code", "description", parent_codes("code").alias("parent_codes"),

@@ -268,10 +268,6 @@ def _export_rows(cols: list, rows: list) -> str:
     return json.dumps({"columns": cols, "rows": recs}, default=str)
 
 
-def _export(df: DataFrame) -> str:
-    return _export_rows(df.columns, df.collect())
-
-
 def write_sections(spark, root: str, sections: dict, tasks: list) -> list:
     """Write each section per task as JSON; one collect per section.
 
