@@ -351,3 +351,31 @@ def split_consistency_of(cohorts: DataFrame) -> DataFrame:
 
 def split_consistency(spark, site_dir):
     return split_consistency_of(_cohorts(spark, site_dir))
+
+
+def stitch_quality(spark, site_dir, gap_hours: float = 6.0):
+    """One-row review of encounter stitching at a site, before cohorts are built.
+
+    Patients, stays and encounters; stays merged into an earlier stay's
+    encounter; stays admitted before an earlier stay of the patient was
+    discharged (overlaps); open stays; and stays admitted exactly ``gap_hours``
+    after the previous discharge (the boundary case that still merges).
+    """
+    from pyspark.sql import Window
+
+    from ..functions.timecols import US_PER_HOUR, instant_micros
+    site = Site(spark, site_dir)
+    hosp = site.tables.hospitalization.join(site.index.select("hospitalization_id", "hospitalization_join_id"),
+                                            "hospitalization_id")
+    w = Window.partitionBy("patient_id").orderBy("admission_dttm", "hospitalization_id")
+    end = F.coalesce(instant_micros("discharge_dttm"), F.lit(9_223_372_036_854_775_807))
+    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = hosp.select("patient_id", "hospitalization_id", "hospitalization_join_id", "discharge_dttm",
+                       (instant_micros("admission_dttm") - prev_end).alias("_gap"))
+    return rows.agg(
+        F.countDistinct("patient_id").alias("n_patients"), F.count(F.lit(1)).alias("n_stays"),
+        F.countDistinct("hospitalization_join_id").alias("n_encounters"),
+        F.count_if(F.col("hospitalization_id") != F.col("hospitalization_join_id")).alias("n_merged_stays"),
+        F.count_if(F.col("_gap") < 0).alias("n_overlapping_stays"),
+        F.count_if(F.col("discharge_dttm").isNull()).alias("n_open_stays"),
+        F.count_if(F.col("_gap") == int(gap_hours * US_PER_HOUR)).alias("n_gap_exactly_at_limit"))

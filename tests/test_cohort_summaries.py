@@ -143,3 +143,21 @@ def test_block_split_laws_on_random_rows(spark):
     assert (s.split == "train").sum() == int(np.floor(0.75 * n))
     order = s.sort_values(["first_prediction_dttm", "hospitalization_join_id"]).split.tolist()
     assert order == sorted(order, key=lambda x: x != "train")
+
+
+def test_stitch_quality(spark, sf001):
+    import os
+    h = pd.read_parquet(os.path.join(sf001, "clif_hospitalization.parquet"))
+    idx = Site(spark, sf001).index.toPandas()
+    got = J.stitch_quality(spark, sf001).first()
+    h = h.merge(idx[["hospitalization_id", "hospitalization_join_id"]], on="hospitalization_id")
+    h = h.sort_values(["patient_id", "admission_dttm", "hospitalization_id"])
+    end = h.discharge_dttm.fillna(pd.Timestamp.max.tz_localize("UTC"))
+    prev = end.groupby(h.patient_id).transform(lambda s: s.cummax().shift(1))
+    gap = h.admission_dttm - prev
+    assert got["n_stays"] == len(h) and got["n_patients"] == h.patient_id.nunique()
+    assert got["n_encounters"] == h.hospitalization_join_id.nunique()
+    assert got["n_merged_stays"] == int((h.hospitalization_id != h.hospitalization_join_id).sum())
+    assert got["n_overlapping_stays"] == int((gap < pd.Timedelta(0)).sum())
+    assert got["n_open_stays"] == int(h.discharge_dttm.isna().sum())
+    assert got["n_gap_exactly_at_limit"] == int((gap == pd.Timedelta(hours=6)).sum())
