@@ -69,6 +69,11 @@ def _symbols(data: np.ndarray, offsets: np.ndarray, words: bool):
     return found.hash, found.first, found
 
 
+def _texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    rows = batch.column("row")
+    return pa.RecordBatch.from_arrays([rows.field(rows.type.get_field_index("text")).cast(pa.string())], ["text"])
+
+
 def _anchors(window: int, gram: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +90,7 @@ def _passages(window: int, gram: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict = {}
         for batch in batches:
-            for rows, data, offsets in text_chunks(batch):
+            for rows, data, offsets in text_chunks(_texts(batch)):
                 symbols, first, found = _symbols(data, offsets, words)
                 row, start, count, anchor = anchor_runs(symbols, first, window, gram)
                 wanted = np.asarray(batch.column("anchors")[rows].flatten()).view(np.uint64)
@@ -152,7 +157,7 @@ def _cut(words: bool):
     """Merge each document's spans and take them out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_chunks(batch):
+            for rows, data, offsets in text_chunks(_texts(batch)):
                 _, first, found = _symbols(data, offsets, words)
                 kept, removed = [], []
                 for i, (version, spans) in enumerate(zip(batch.column("version")[rows].to_pylist(),
@@ -184,15 +189,15 @@ def cut_repeats(docs: DataFrame, find: Finder, window: int, gram: int, words: bo
     length (symbols), kept (remaining bytes; words are joined by one space) and removed
     (maximal spans of symbols). Null texts are empty. Texts are compared as they are.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    dealt = docs.select(F.struct("*").alias("row"), doc.alias("doc"), text.alias("text"), F.xxhash64(text).alias("version"))
-    anchors = (docs.select(doc.alias("doc"), text.alias("text"))
+    dealt = docs.select(F.struct("*").alias("row"), doc.alias("doc"))  # both joins read one shuffle of the texts
+    version = F.xxhash64(F.coalesce(F.col("row.text").cast("string"), F.lit(""))).alias("version")
+    anchors = (docs.select(doc.alias("doc"), F.col("text").cast("string").alias("text"))
                .mapInArrow(_anchors(window, gram, words), "anchor long, doc long"))
     by_doc = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("n > 1")
               .groupBy("doc").agg(F.collect_set("anchor").alias("anchors")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = (dealt.hint("merge").join(by_doc, "doc").select("doc", "version", "text", "anchors")
+    spans = (dealt.hint("merge").join(by_doc, "doc").select("row", "doc", version, "anchors")
              .mapInArrow(_passages(window, gram, words), _RUN)
              .repartition(parts, "anchor").sortWithinPartitions("anchor", "doc", "version", "start")
              .mapInArrow(_covered(window, find), _SPAN)
@@ -200,5 +205,5 @@ def cut_repeats(docs: DataFrame, find: Finder, window: int, gram: int, words: bo
     span = T.StructType().add("start", "integer").add("end", "integer")
     out = (T.StructType().add("row", docs.schema).add("length", "long").add("kept", "binary")
            .add("removed", T.ArrayType(span)))
-    return (dealt.hint("merge").join(spans, "doc", "left").select("row", "text", "version", "spans")
+    return (dealt.hint("merge").join(spans, "doc", "left").select("row", version, "spans")
             .mapInArrow(_cut(words), out))
