@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint
+from ..session import checkpoint, shared_dir
 from .ngram_trie import NgramTrie, find
 from .textops import Words, mix, text_chunks
 
@@ -130,6 +130,17 @@ def _scored(name: str, total: int, distinct: int):
     return run
 
 
+def _share_file(spark: SparkSession, trie: NgramTrie, name: str) -> None:
+    """Put the trie into the shared folder and have Spark give it to every executor under ``name``."""
+    target = f"{shared_dir(spark)}/{name}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    with tempfile.TemporaryDirectory() as folder:
+        trie.save(os.path.join(folder, name))
+        files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.copyFromLocalFile(path(f"file://{folder}/{name}"), path(target))
+    spark.sparkContext.addFile(target)
+
+
 def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], least_share: float = LEAST_SHARE) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``training``.
 
@@ -146,18 +157,16 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], least_sha
     least = max(2, ceil(total * least_share))
     trie = train_trie(texts, *_frequent(vocabulary, least), least)
     name = f"ngrams-{uuid.uuid4().hex}"
-    with tempfile.TemporaryDirectory() as folder:  # Spark copies the file to its own file server's folder and to the executors
-        trie.save(os.path.join(folder, name))
-        spark.sparkContext.addFile(os.path.join(folder, name))
-        blocks = max(1, docs.count() // BLOCK_DOCS)
-        text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-        dealt = docs.select(F.struct(*keep).alias("row"), text.alias("text"), F.pmod(F.xxhash64(*keep, text), F.lit(blocks)).alias("block"))
-        words = dealt.groupBy("block").applyInArrow(_block_words, "block long, key long")
-        counts = words.join(vocabulary, "key")
-        kind = dealt.schema["row"].dataType.simpleString()
-        scored = dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-            _scored(name, total, distinct), f"row {kind}, n_tokens long, n_known long, base_score double, score double")
-        return checkpoint(scored.withColumn("train_tokens", F.lit(total).cast("long")))
+    _share_file(spark, trie, name)
+    blocks = max(1, docs.count() // BLOCK_DOCS)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    dealt = docs.select(F.struct(*keep).alias("row"), text.alias("text"), F.pmod(F.xxhash64(*keep, text), F.lit(blocks)).alias("block"))
+    words = dealt.groupBy("block").applyInArrow(_block_words, "block long, key long")
+    counts = words.join(vocabulary, "key")
+    kind = dealt.schema["row"].dataType.simpleString()
+    scored = dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        _scored(name, total, distinct), f"row {kind}, n_tokens long, n_known long, base_score double, score double")
+    return checkpoint(scored.withColumn("train_tokens", F.lit(total).cast("long")))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
