@@ -8,9 +8,9 @@ documents agree in a coordinate with probability equal to their Jaccard similari
 with concentration as for independent permutations, at a cost near one hash a shingle.
 
 Documents with equal shingle sets are first merged into classes. Classes that agree
-in a band meet in a bucket; there, members are compared with centres (most widely
-matched first) in rounds of 1, 2, 4, ... centres, and only while the bucket still
-holds unconnected classes. So a group of thousands of copies costs about one
+in a band meet in a bucket. Each is first compared with the most widely matched centre of
+its buckets, then with the next 7, 56, ... centres, and only while a bucket still holds
+unconnected classes. So a group of thousands of copies costs about one
 comparison a member, and no link that could join two groups is skipped.
 """
 
@@ -30,6 +30,7 @@ from .textops import PrefixHash, Words, mix, rows_of, shingles, text_chunks
 COORDINATES = 256
 BAND_ROWS = 6
 BANDS = COORDINATES // BAND_ROWS
+GROWTH = 8
 
 
 def sketch(found: np.ndarray, first: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -124,28 +125,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
                       .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>")
                       .dropDuplicates(["node"]))
 
-    links, labels, centres = None, None, 1
-    while not members.isEmpty():
-        centre = members.where((F.col("rank") >= centres) & (F.col("rank") < 2 * centres)).select(
-            "bucket", F.col("node").alias("b"), F.col("rank").alias("b_rank"), F.col("n_shingles").alias("nb"),
-            *([F.col("label").alias("b_label")] if labels is not None else []))
-        pairs = members.join(centre, "bucket").where(
-            (F.col("rank") > F.col("b_rank"))
-            & (F.least("n_shingles", "nb") * 100 >= similarity * F.greatest("n_shingles", "nb")))
-        if labels is not None:
-            pairs = pairs.where("label <> b_label")
-        found = checkpoint(_confirmed(pairs.select(F.col("node").alias("a"), "b").distinct(), sets, similarity))
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
-        centres *= 2
-        members = (members.drop("label").join(labels, "node", "left")
-                   .withColumn("label", F.coalesce("label", "node")))
+    # Most copies are settled by one comparison, with the most widely matched centre of all their buckets.
+    centre = members.where("rank = 1").select("bucket", F.col("node").alias("b"), F.col("matches").alias("weight"),
+                                              F.col("n_shingles").alias("nb"))
+    near = F.least("n_shingles", "nb") * 100 >= similarity * F.greatest("n_shingles", "nb")
+    pairs = members.where("rank > 1").join(centre, "bucket").where(near & (F.col("node") != F.col("b"))).groupBy(
+        F.col("node").alias("a")).agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
+    links, centres = checkpoint(_confirmed(pairs, sets, similarity)), 1
+    labels = checkpoint(connected_components(links))
+    while True:
+        members = members.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         mixed = (members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low <> high").select("bucket"))
         members = checkpoint(members.where(F.col("size") > centres).join(mixed, "bucket", "left_semi"))
+        if members.isEmpty():
+            break
+        centre = members.where((F.col("rank") >= centres) & (F.col("rank") < GROWTH * centres)).select(
+            "bucket", F.col("node").alias("b"), F.col("rank").alias("b_rank"), F.col("n_shingles").alias("nb"),
+            F.col("label").alias("b_label"))
+        pairs = members.join(centre, "bucket").where((F.col("rank") > F.col("b_rank")) & (F.col("label") != F.col("b_label")) & near)
+        found = checkpoint(_confirmed(pairs.select(F.col("node").alias("a"), "b").distinct(), sets, similarity))
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = checkpoint(connected_components(links))
+        centres *= GROWTH
 
-    if labels is not None:
-        same = same.join(labels.withColumnRenamed("node", "b"), "b", "left").select("a", F.coalesce("label", "b").alias("b"))
+    same = same.join(labels.withColumnRenamed("node", "b"), "b", "left").select("a", F.coalesce("label", "b").alias("b"))
     component = same.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("component_id"))
     return (sketches.select("doc_id", "n_shingles").join(component, "doc_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
