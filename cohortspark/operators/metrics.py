@@ -216,24 +216,21 @@ def poisson1(u) -> F.Column:
     return expr.otherwise(F.lit(20))
 
 
-def bootstrap_auroc(rows: DataFrame, group_cols: list, unit_col: str, replicates: int = 200, seed: int = 0,
-                    score_digits: int = 4) -> DataFrame:
+def bootstrap_auroc(rows: DataFrame, group_cols: list, unit_col: str, replicates: int = 200, seed: int = 0) -> DataFrame:
     """(group..., lower, upper, n_replicates): 2.5th and 97.5th percentiles of replicate AUROC.
 
     Replicate r weighs each resampled unit by a Poisson(1) draw from
-    xxhash64(seed, unit, r), which repeats for a seed whatever the partitioning. Rows are reduced to (group, replicate, score bucket) weighted counts with
-    map-side combining before any shuffle; scores are bucketed at ``score_digits``
-    decimals, which is exact for scores with that many decimals.
+    xxhash64(seed, unit, r), which repeats for a seed whatever the partitioning. Rows are
+    reduced to weighted counts per group, replicate and distinct score, with map-side
+    combining before any shuffle.
     """
-    scale = 10 ** score_digits
-    reps = rows.select(*group_cols, unit_col, F.round(F.col("y_prob") * scale).cast("long").alias("_s"), "label",
+    reps = rows.select(*group_cols, unit_col, F.col("y_prob").alias("_s"), "label",
                        F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_rep"))
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(unit_col), F.col("_rep")), F.lit(4294967296)) / F.lit(4294967296.0)
     reps = reps.withColumn("_w", poisson1(u)).filter(F.col("_w") > 0)
     g = [*group_cols, "_rep"]
     sc = reps.groupBy(*g, "_s").agg(F.sum(F.when(F.col("label") == 1, F.col("_w")).otherwise(0)).alias("pos"),
                                     F.sum(F.when(F.col("label") == 1, 0).otherwise(F.col("_w"))).alias("neg"))
-    # at most 10^digits + 1 buckets per replicate: an ordinary window is bounded
     w = Window.partitionBy(*g).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     sc = sc.withColumn("_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     per = sc.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),

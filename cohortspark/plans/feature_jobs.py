@@ -15,10 +15,11 @@ from ..functions.timecols import US_PER_DAY
 from ..operators import cohorts as C
 from ..operators import events as EV
 from ..operators import features as FT
+from ..sources.site_tables import source_listing
 from ..sources.store import StaleCacheError, read_manifest, write_once
 from .cohort_jobs import build_cohorts, site_local_root
 from .context import Site
-from .event_jobs import event_store
+from .event_jobs import EVENT_TABLES, event_store
 
 GHOST_FEATURE = "MED_INT//ghostdrug"
 
@@ -41,12 +42,13 @@ def cached_counts(site: Site, task: str, cohort: DataFrame, events: DataFrame, s
     """Counts of a task, stored with the cohort's row count and prediction fingerprint.
 
     A stored count whose cohort differs is refused with StaleCacheError rather
-    than silently reused or replaced.
+    than silently reused or replaced; one whose raw tables have changed is counted anew.
     """
     path = os.path.join(site_local_root(site.spark, site.site_dir), "counts", task)
-    key = {"scope": scope, "predictions": prediction_set_key(cohort)}
+    key = {"scope": scope, "predictions": prediction_set_key(cohort),
+           "sources": source_listing(site.spark, site.site_dir, EVENT_TABLES)}
     m = read_manifest(site.spark, path)
-    if m is not None and m.get("key") != key:
+    if m is not None and any(m["key"].get(k) != key[k] for k in ("scope", "predictions")):
         raise StaleCacheError(f"cached counts of {task} were built for other predictions "
                               f"({m.get('key')} != {key}); rebuild them under a new root")
     return write_once(task_counts(events, cohort, cmap), path, key,

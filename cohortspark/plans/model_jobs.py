@@ -20,10 +20,11 @@ from ..operators import features as FT
 from ..operators import metrics as M
 from ..operators import model as MD
 from ..sources.bundle import bundle_exists, load_bundle, save_bundle
+from ..sources.site_tables import source_listing
 from ..sources.store import read_manifest, write_once, write_text
 from .cohort_jobs import build_cohorts, shareable_root, site_local_root
 from .context import Site
-from .event_jobs import event_store
+from .event_jobs import EVENT_TABLES, event_store
 from .feature_jobs import (cached_counts, prediction_set_key, store_vocab, training_frame_of)
 from .report_jobs import report_sections, write_sections
 
@@ -69,7 +70,7 @@ def _bundle_root(site: Site, task: str) -> str:
 def trained_bundle(site: Site, task: str, params: MD.TreeParams | None = None):
     """Fit (or reuse) the task's model bundle; returns (model or None, vocab, stats, folder).
 
-    The bundle key is the cohort's prediction fingerprint and the parameters; an
+    The bundle key is the cohort's prediction fingerprint, the raw tables and the parameters; an
     equal key reuses the saved model. Nothing is saved in the fallback case.
     """
     spark = site.spark
@@ -78,7 +79,8 @@ def trained_bundle(site: Site, task: str, params: MD.TreeParams | None = None):
     vocab = [r["feature"] for r in vocab_df.orderBy("idx").collect()]
     frame = task_frame(site, task, vocab_df)
     cohort = _stored_cohort(spark, site.site_dir, task)
-    key = {"predictions": prediction_set_key(cohort), "params": params.to_dict(), "vocab": vocab}
+    key = {"predictions": prediction_set_key(cohort), "params": params.to_dict(), "vocab": vocab,
+           "sources": source_listing(spark, site.site_dir, EVENT_TABLES)}
     root = _bundle_root(site, task)
     m = read_manifest(spark, root)
     if m and m.get("key") == key:
@@ -179,12 +181,10 @@ def sample_params(rng: random.Random) -> MD.TreeParams:
 
 
 def cv_auroc(data: DataFrame, params: MD.TreeParams, k: int) -> float:
-    """Mean held-out AUROC over k folds; training stops early on the held-out fold's loss."""
+    """Mean AUROC on the held-out fold over k folds, each fit with all trees asked for on the others."""
     aucs = []
     for f in range(k):
-        d = data.withColumn("_val", F.col("fold") == f)
-        est = MD.gbt(params, validation_col="_val")
-        model = est.fit(d)
+        model = MD.gbt(params).fit(data.filter(F.col("fold") != f))
         held = MD.score(model, data.filter(F.col("fold") == f)).withColumn("_g", F.lit(1))
         a = M.auroc(held, ["_g"]).first()["auroc"]
         if a is not None:
@@ -196,8 +196,7 @@ def tune(train: DataFrame, n_trials: int = 30, seed: int = 0, parallelism: int =
          cap: int = 2_000_000) -> DataFrame:
     """Random search over the tree parameters by cross-validated AUROC on train rows only.
 
-    Trials run concurrently as independent Spark jobs. Each fit stops early on its
-    held-out fold, so a trial's score is that of its best round.
+    Trials run concurrently as independent Spark jobs.
     """
     spark = train.sparkSession
     sample = MD.tuning_sample(train, cap, seed)
@@ -254,7 +253,8 @@ def _train_task(site: Site, task: str, params: MD.TreeParams) -> DataFrame:
            .select(F.lit(task).alias("task"), "prediction_id", "hospitalization_id", "hospitalization_join_id",
                    "split", F.col("_label").cast("int").alias("label"), "y_prob",
                    (F.col("y_prob") >= 0.5).cast("int").alias("y_pred")))
-    key = {"bundle": stats, "params": params.to_dict(), "predictions": prediction_set_key(cohort)}
+    key = {"bundle": stats, "params": params.to_dict(), "predictions": prediction_set_key(cohort),
+           "sources": source_listing(spark, site.site_dir, EVENT_TABLES)}
     stored = write_once(out, os.path.join(site_local_root(spark, site.site_dir), "predictions", task), key)
     write_report(spark, os.path.join(shareable_root(spark, site.site_dir), "reports_trained"), task,
                  _scored_rows_for_report(stored, cohort, task))
@@ -296,8 +296,10 @@ def infer_holdout(spark: SparkSession, site_dir: str, bundle_site_dir: str | Non
             continue
         model, vocab, extras, params = load_bundle(spark, os.path.join(_bundle_root(source, task), m["data"]))
         cohort = test.filter(F.col("task") == task).withColumnRenamed("label", C.LABEL_COLUMNS[task])
-        cmap = spark.createDataFrame(params["code_map"], "code string, feature string")
         scoped = EVT.restrict_events(events, cohort)
+        shipped = spark.createDataFrame(params["code_map"], "code string, feature string")
+        unseen = FT.code_map(scoped).select("code", "feature").join(shipped, "code", "left_anti")
+        cmap = shipped.unionByName(unseen)
         counts = _holdout_counts(site, task, cohort, scoped, cmap)
         vdf = spark.createDataFrame(list(zip(vocab, range(len(vocab)))), "feature string, idx int")
         frame = training_frame_of(cohort, C.LABEL_COLUMNS[task], FT.feature_vectors(cohort, counts, vdf))
@@ -322,8 +324,9 @@ def _holdout_counts(site: Site, task: str, cohort: DataFrame, scoped: DataFrame,
     """Holdout counts, cached under their own root and refused when built for other rows."""
     from ..sources.store import StaleCacheError
     path = os.path.join(site_local_root(site.spark, site.site_dir), "holdout", "counts", task)
-    key = {"scope": "holdout", "predictions": prediction_set_key(cohort)}
+    key = {"scope": "holdout", "predictions": prediction_set_key(cohort),
+           "sources": source_listing(site.spark, site.site_dir, EVENT_TABLES)}
     m = read_manifest(site.spark, path)
-    if m is not None and m.get("key") != key:
+    if m is not None and m["key"].get("predictions") != key["predictions"]:
         raise StaleCacheError(f"cached holdout counts of {task} were not built for exactly these holdout rows")
     return write_once(FT.point_in_time_counts(scoped, cohort, cmap), path, key)

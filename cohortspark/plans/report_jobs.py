@@ -285,21 +285,26 @@ def write_sections(spark, root: str, sections: dict, tasks: list) -> list:
     return written
 
 
-def report_sections(rows: DataFrame, thin_curves: int = 200) -> dict:
-    """Every report section as an aggregate DataFrame (curves thinned to about ``thin_curves`` points)."""
+def report_sections(rows: DataFrame, curve_steps: int = 200) -> dict:
+    """Every report section as an aggregate DataFrame.
+
+    Curves hold exact values at the thresholds k / ``curve_steps``; a step without scores repeats the next one.
+    """
     ns = rows.filter(F.col("task_name").isin(NON_SEPSIS))
 
-    def thin(df):
-        # one point per 1/thin_curves of score range (the highest threshold in it): an aggregation
-        b = F.floor(F.col("threshold") * thin_curves)
-        kept = df.groupBy(*G, b.alias("_b")).agg(F.max(F.struct(*[c for c in df.columns if c not in G])).alias("_r"))
-        return kept.select(*G, "_r.*")
+    def on_grid(df):
+        # the lowest score of a step has the counts of all scores from the step's threshold up
+        step = F.floor(F.col("threshold") * curve_steps + 1e-9)
+        values = F.struct("threshold", *(c for c in df.columns if c not in (*G, "threshold")))
+        kept = df.groupBy(*G, step.alias("_b")).agg(F.min(values).alias("_r")).select(*G, "_b", "_r.*")
+        at = F.when(F.col("threshold") <= 1, F.col("_b") / curve_steps).otherwise(F.col("threshold"))
+        return kept.withColumn("threshold", at).select(*df.columns)
 
     return {
         "metadata": report_metadata_of(rows),
         "discrimination": discrimination_of(rows),
-        "roc_curve": thin(M.roc_curve(rows, G)),
-        "pr_curve": thin(M.pr_curve(rows, G)),
+        "roc_curve": on_grid(M.roc_curve(rows, G)),
+        "pr_curve": on_grid(M.pr_curve(rows, G)),
         "operating_point": operating_point_of(rows),
         "calibration": M.calibration_summary(ns, G),
         "calibration_slope": M.calibration_slope(ns, G),

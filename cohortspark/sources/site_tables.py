@@ -88,7 +88,9 @@ def table_quality(df: DataFrame, name: str) -> DataFrame:
     JSON text, nulls included), so the shuffle carries 32 bytes per distinct row
     instead of the row itself; map-side combining merges repeats before it.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
     grouped = (df.select(digest.alias("_row"), missing_required(df, name).alias("_missing"))
                .groupBy("_row", "_missing").agg(F.count(F.lit(1)).alias("_k")))
     return grouped.agg(

@@ -37,14 +37,14 @@ def stream_root(spark: SparkSession, site_dir: str, name: str) -> str:
 def read_stream(spark: SparkSession, landing_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of one table as they land in ``landing_dir``.
 
-    Files are matched by name (``<table>*.parquet``), so one landing folder can
-    receive several tables; each new file is read once, in any arrival order.
+    Files and folders of part files are matched by name (``<table>*.parquet``), so one
+    landing folder can receive several tables; each new file is read once, in any
+    arrival order.
     """
-    reader = (spark.readStream.schema(SITE_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(SITE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir}/{table}*.parquet")
 
 
 def _run(query_builder, checkpoint: str):
