@@ -21,6 +21,7 @@ BUCKETS = 1 << 15
 SWITCH_PENALTY = 8.0
 SCRIPT_SHARE = 0.01
 MAX_LANGUAGES = 256
+LABEL_BYTES = 4 << 20  # long texts take a step per word, shared by all texts of a chunk
 
 #: First code point of each script range and the script's name; ranges end where the next begins.
 SCRIPTS = [(0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -122,7 +123,7 @@ def _label(languages: list[str], grams: np.ndarray, allowed: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_chunks(batch):
+            for rows, data, offsets in text_chunks(batch, max_bytes=LABEL_BYTES):
                 words = Words(data, offsets)
                 texts = batch.column("text")[rows].to_pylist()
                 blank = [not any(map(str.isalpha, t or "")) for t in texts]
