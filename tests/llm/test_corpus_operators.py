@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cohortspark.llm import chat, decontamination, language, lm_scoring, near_duplicates, packing, quality, suffix_array
 from cohortspark.llm import suffix_automaton
 from cohortspark.llm.ngram_trie import EliasFano
@@ -172,3 +173,12 @@ def test_token_totals_ignore_replayed_batches(spark, tmp_path):
     assert rollup.apply("2", rows((-1, "hello")))
     total = rollup.totals().first()
     assert (total["documents"], total["tokens"]) == (2, 2)
+
+
+def test_cutting_inside_a_character_leaves_valid_text(spark):
+    # Made-up texts: the shared bytes end inside the letter after the passage.
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"{passage}é first end", "a"), (2, f"{passage}è second end", "b"), (3, None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: rows[0][1], 2: " second end", 3: None}
