@@ -9,18 +9,20 @@ with concentration as for independent permutations, at a cost near one hash a sh
 
 Documents with equal shingle sets are first merged into classes. Classes that agree
 in a band meet in a bucket. Each is first compared with the most widely matched centre of
-its buckets, then with the next 7, 56, ... centres, and only while a bucket still holds
+its buckets, then with the next 31, 992, ... centres, and only while a bucket still holds
 unconnected classes. So a group of thousands of copies costs about one
-comparison a member, and no link that could join two groups is skipped.
+comparison a member. A later pair is compared in full only if enough of its sketch agrees,
+so thousands of texts that are just not similar enough don't all meet in full.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
@@ -30,7 +32,9 @@ from .textops import PrefixHash, Words, mix, rows_of, shingles, text_chunks
 COORDINATES = 256
 BAND_ROWS = 6
 BANDS = COORDINATES // BAND_ROWS
-GROWTH = 8
+GROWTH = 32
+#: Chance that a pair at the similarity limit is dropped for what its sketches share.
+SKETCH_MISS = 1e-6
 
 
 def sketch(found: np.ndarray, first: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -57,6 +61,30 @@ def sketch(found: np.ndarray, first: np.ndarray, coordinates: int = COORDINATES)
     return out.reshape(-1, coordinates)
 
 
+def sketch_bits(coords: np.ndarray) -> np.ndarray:
+    """Two mixed bits of every coordinate: all first bits of a document, then all second ones, as 64-bit words."""
+    mixed = mix(coords)
+    both = [np.packbits((mixed >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(2)]
+    return np.hstack(both).view(np.int64)
+
+
+def least_agreement(similarity: int) -> int:
+    """Coordinates whose two bits agree in all pairs at ``similarity`` percent but a share of SKETCH_MISS."""
+    p, total = (1 + 3 * similarity / 100) / 4, 0.0
+    for k in range(COORDINATES + 1):
+        total += math.comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k)
+        if total > SKETCH_MISS:
+            return k
+    return COORDINATES
+
+
+def _agreement(a: str, b: str) -> Column:
+    """In how many coordinates the bits of two documents agree."""
+    words = COORDINATES // 64
+    differ = [F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(2 * words)]
+    return F.lit(COORDINATES) - sum(F.bit_count(differ[k].bitwiseOR(differ[k + words])) for k in range(words))
+
+
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,10 +95,12 @@ def _sketches(size: int):
                 at = np.arange(0, len(coords) * BANDS * BAND_ROWS, BAND_ROWS)
                 bands = mix(flat.ranges(at, at + BAND_ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(coords)))
                 lists = pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands.view(np.int64))
+                bits = sketch_bits(coords)
+                bits = pa.ListArray.from_arrays(np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32), bits.reshape(-1))
                 digest = PrefixHash(found).ranges(first[:-1], first[1:])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[rows], pa.array(np.diff(first)), pa.array(digest.view(np.int64)), lists],
-                    ["doc_id", "n_shingles", "digest", "bands"])
+                    [batch.column("doc_id")[rows], pa.array(np.diff(first)), pa.array(digest.view(np.int64)), lists, bits],
+                    ["doc_id", "n_shingles", "digest", "bands", "bits"])
     return run
 
 
@@ -105,45 +135,51 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     words has its whole sequence as one shingle; null, empty and blank texts link with
     nothing. Rows that share a doc_id are one document; a null doc_id links with nothing
     and is kept. A pair at exactly 80 percent is missed by every band with a
-    probability near 3e-6, at 85 percent near 1e-9.
+    probability near 3e-6 and by its sketch near 1e-6, at 85 percent near 1e-9.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = checkpoint(texts.mapInArrow(_sketches(shingle_words),
-                                           "doc_id long, n_shingles long, digest long, bands array<long>"))
+                                           "doc_id long, n_shingles long, digest long, bands array<long>, bits array<long>"))
     known = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+    classes = known.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
+                                                       F.first("bits").alias("bits"))
     same = known.join(classes.select("digest", "n_shingles", "node"), ["digest", "n_shingles"]).select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
+    # Every frame that outlives a step has one row a class; bands are unfolded where they are needed.
     in_bucket = Window.partitionBy("bucket")
-    met = checkpoint(classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-                     .withColumn("size", F.count(F.lit(1)).over(in_bucket)).where("size > 1"))
-    matches = met.groupBy("node").agg(F.sum("size").alias("matches"))
-    members = checkpoint(met.join(matches, "node").withColumn(
-        "rank", F.row_number().over(in_bucket.orderBy(F.desc("matches"), "node"))))
-    sets = checkpoint(texts.join(matches.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    matches = (classes.select("node", F.explode("bands").alias("bucket"))
+               .withColumn("size", F.count(F.lit(1)).over(in_bucket)).where("size > 1")
+               .groupBy("node").agg(F.sum("size").alias("matches")))
+    matched = checkpoint(classes.join(matches, "node").select("node", "n_shingles", "matches", "bands", "bits"))
+    sets = checkpoint(texts.join(matched.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                       .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>")
                       .dropDuplicates(["node"]))
 
     # Most copies are settled by one comparison, with the most widely matched centre of all their buckets.
-    centre = members.where("rank = 1").select("bucket", F.col("node").alias("b"), F.col("matches").alias("weight"),
-                                              F.col("n_shingles").alias("nb"))
+    centre = F.max(F.struct("matches", "node", "n_shingles")).over(in_bucket)
     near = F.least("n_shingles", "nb") * 100 >= similarity * F.greatest("n_shingles", "nb")
-    pairs = members.where("rank > 1").join(centre, "bucket").where(near & (F.col("node") != F.col("b"))).groupBy(
-        F.col("node").alias("a")).agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
+    pairs = (matched.select("node", "n_shingles", "matches", F.explode("bands").alias("bucket"))
+             .select("node", "n_shingles", centre.alias("centre")).withColumn("nb", F.col("centre.n_shingles"))
+             .where(near & (F.col("node") != F.col("centre.node")))
+             .groupBy(F.col("node").alias("a")).agg(F.max("centre").alias("centre")).select("a", F.col("centre.node").alias("b")))
     links, centres = checkpoint(_confirmed(pairs, sets, similarity)), 1
     labels = checkpoint(connected_components(links))
     while True:
-        members = members.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed = (members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where("low <> high").select("bucket"))
-        members = checkpoint(members.where(F.col("size") > centres).join(mixed, "bucket", "left_semi"))
-        if members.isEmpty():
-            break
+        labelled = matched.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        seats = (labelled.select("node", "matches", "label", F.explode("bands").alias("bucket"))
+                 .withColumn("low", F.min("label").over(in_bucket)).withColumn("high", F.max("label").over(in_bucket))
+                 .where("low <> high")
+                 .withColumn("rank", F.row_number().over(in_bucket.orderBy(F.desc("matches"), F.desc("node"))))
+                 .groupBy("node").agg(F.collect_list(F.struct("bucket", "rank")).alias("seats")))
+        members = checkpoint(labelled.join(seats, "node").select("node", "n_shingles", "label", "bits", F.inline("seats")))
         centre = members.where((F.col("rank") >= centres) & (F.col("rank") < GROWTH * centres)).select(
             "bucket", F.col("node").alias("b"), F.col("rank").alias("b_rank"), F.col("n_shingles").alias("nb"),
-            F.col("label").alias("b_label"))
-        pairs = members.join(centre, "bucket").where((F.col("rank") > F.col("b_rank")) & (F.col("label") != F.col("b_label")) & near)
+            F.col("label").alias("b_label"), F.col("bits").alias("b_bits"))
+        if centre.isEmpty():
+            break
+        alike = near & (_agreement("bits", "b_bits") >= least_agreement(similarity))
+        pairs = members.join(centre, "bucket").where((F.col("rank") > F.col("b_rank")) & (F.col("label") != F.col("b_label")) & alike)
         found = checkpoint(_confirmed(pairs.select(F.col("node").alias("a"), "b").distinct(), sets, similarity))
         if not found.isEmpty():
             links = links.union(found)
