@@ -18,8 +18,8 @@ from cohortspark.llm.quality import quality_verdicts
 from cohortspark.llm.suffix_array import remove_repeated_passages
 from cohortspark.session import shared_dir
 
-#: Shorter repeats are common phrases; this is about fifty words.
-MIN_REPEATED_BYTES = 300
+#: More than fifty words between single spaces never have fewer bytes.
+MIN_REPEATED_BYTES = 100
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

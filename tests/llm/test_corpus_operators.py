@@ -182,3 +182,10 @@ def test_cutting_inside_a_character_leaves_valid_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert got == {1: rows[0][1], 2: " second end", 3: None}
+
+
+def test_a_repeated_passage_of_short_words_is_cut(spark):
+    passage = " ".join("abcdefghijklmnopqrstuvwxyz"[i % 26] + "xy"[i // 26] for i in range(51))
+    docs = spark.createDataFrame([(1, f"first {passage} end"), (2, f"second {passage} stop")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: f"first {passage} end", 2: "secondstop"}
