@@ -1,9 +1,11 @@
 """Quality rules: plain text statistics, then a log-likelihood ratio of hashed n-grams.
 
-Runs of ``gram_words`` words are hashed into a fixed number of buckets. Two multinomials
-are counted over them: one for documents trusted by their labels, one for the raw corpus.
-A document's mean log ratio per n-gram says how much it resembles the trusted ones;
-below a fixed threshold it is rejected, so the verdict never depends on a random draw.
+Runs of ``gram_words`` words are hashed into a fixed number of buckets. For each bucket,
+the documents that hold one of its n-grams are counted, among those trusted by their
+labels and in the whole corpus. A document's mean log ratio per distinct n-gram says how
+much it resembles the trusted ones; below a fixed threshold it is rejected, so the verdict
+never depends on a random draw. A few insults hardly move that mean, so one n-gram that
+is common elsewhere and that trusted documents avoid is enough to reject a document too.
 """
 
 from __future__ import annotations
@@ -13,12 +15,18 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint
+
 BUCKETS = 10_000
 TRUSTED_DOCS = 20_000
 GRAM_WORDS = 1
 THRESHOLD = -0.1
 SMOOTHING = 1.0
 
+#: Single n-grams are judged in finer buckets, each of them a part of one of the others.
+FINE_BUCKETS = 100 * BUCKETS
+AVOIDED = -2.0
+
 _SYMBOLS = r"[#*$%&|<>]+"
 
 
@@ -38,8 +46,8 @@ def _grams(words: str, size: int) -> Column:
     return F.transform(whole, lambda x, i: F.xxhash64(x, *(F.get(words, i + k) for k in range(1, size))))
 
 
-def _bucket(gram: Column) -> Column:
-    return F.pmod(gram, F.lit(BUCKETS)).cast("int")
+def _bucket(gram: Column, buckets: int = BUCKETS) -> Column:
+    return F.pmod(gram, F.lit(buckets)).cast("int")
 
 
 def trusted_documents(labels: DataFrame, limit: int = TRUSTED_DOCS) -> DataFrame:
@@ -48,24 +56,29 @@ def trusted_documents(labels: DataFrame, limit: int = TRUSTED_DOCS) -> DataFrame
     return good.select(F.col("doc_id").alias("_trusted")).distinct().orderBy(F.xxhash64("_trusted"), "_trusted").limit(limit)
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, gram_words: int = GRAM_WORDS) -> list[float]:
-    """Log ratio of trusted to raw frequency for each bucket, counted over all ``docs``.
+def log_ratios(docs: DataFrame, labels: DataFrame, gram_words: int = GRAM_WORDS) -> tuple[list[float], list[int]]:
+    """Log ratio of found to expected trusted documents for each bucket, and the fine buckets that trusted ones avoid.
 
-    The trusted ids are bounded, so they can be broadcast; the result has ``BUCKETS``
-    numbers at any corpus size.
+    Counted over all ``docs``. What is expected leaves out one document, the one to be
+    judged, so its own words never count against it. The trusted ids are bounded, so they
+    can be broadcast; an avoided bucket needs several expected trusted documents, so their
+    number is bounded too.
     """
     flagged = (docs.select("doc_id", words_of(F.col("text")).alias("w"))
                .join(F.broadcast(trusted_documents(labels)), F.col("doc_id") == F.col("_trusted"), "left")
                .withColumn("t", F.col("_trusted").isNotNull().cast("long")))
-    grams = (flagged.select("t", F.explode("w").alias("x")).select("t", F.xxhash64("x").alias("g")) if gram_words == 1
-             else flagged.select("t", F.explode(_grams("w", gram_words)).alias("g")))
-    counts = grams.groupBy(_bucket(F.col("g")).alias("b")).agg(F.sum("t").alias("t"), F.count(F.lit(1)).alias("r")).collect()
-    trusted, raw = (sum(c[n] for c in counts) + SMOOTHING * BUCKETS for n in ("t", "r"))
-    out = [0.0] * BUCKETS
-    if trusted > SMOOTHING * BUCKETS:
-        for c in counts:
-            out[c["b"]] = round(log((c["t"] + SMOOTHING) / trusted) - log((c["r"] + SMOOTHING) / raw), 4)
-    return out
+    grams = (flagged.select("t", F.explode(F.array_distinct("w")).alias("x")).select("t", F.xxhash64("x").alias("g")) if gram_words == 1
+             else flagged.select("t", F.explode(F.array_distinct(_grams("w", gram_words))).alias("g")))
+    fine = checkpoint(grams.groupBy(_bucket(F.col("g"), FINE_BUCKETS).alias("b")).agg(F.sum("t").alias("t"), F.count(F.lit(1)).alias("r")))
+    counts = fine.groupBy(_bucket(F.col("b")).alias("b")).agg(F.sum("t").alias("t"), F.sum("r").alias("r")).collect()
+    out, trusted = [0.0] * BUCKETS, sum(c["t"] for c in counts)
+    if not trusted:
+        return out, []
+    share = trusted / sum(c["r"] for c in counts)
+    for c in counts:
+        out[c["b"]] = round(log((c["t"] + SMOOTHING) / ((c["r"] - 1) * share + SMOOTHING)), 4)
+    avoided = fine.where(F.log((F.col("t") + 1) / ((F.col("r") - 1) * share + 1)) < AVOIDED)
+    return out, [c["b"] for c in avoided.select("b").collect()]
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
@@ -75,20 +88,23 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRE
     ``labels`` (doc_id, quality, toxic) names the trusted documents; without any, only
     the text statistics decide. Returns row (all columns of ``docs`` as a struct, so no
     name can clash), n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, log_ratio (null without n-grams) and kept. Null and empty texts have
+    base_failed, log_ratio (null without n-grams), has_avoided and kept. Null and empty texts have
     no words and fail.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    ratios = F.split(F.lit(",".join(map(str, log_ratios(docs, labels, gram_words)))), ",").cast("array<double>")
+    ratios, avoided = log_ratios(docs, labels, gram_words)
+    ratios = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"\S"))
-    grams = F.col("w") if gram_words == 1 else _grams("w", gram_words)
-    score = F.aggregate(grams, F.lit(0.0), lambda total, g: total + F.get(
-        ratios, _bucket(F.xxhash64(g) if gram_words == 1 else g)))
+    hashed = F.xxhash64 if gram_words == 1 else lambda g: g
+    score = F.aggregate("g", F.lit(0.0), lambda total, g: total + F.get(ratios, _bucket(hashed(g))))
+    has_avoided = F.exists("g", lambda g: _bucket(hashed(g), FINE_BUCKETS).isin(avoided)) if avoided else F.lit(False)
     staged = docs.select(F.struct("*").alias("row"), text.alias("text"), words_of(F.col("text")).alias("w"))
+    staged = staged.withColumn("g", F.array_distinct("w" if gram_words == 1 else _grams("w", gram_words)))
     staged = staged.select(
         "row", F.size("w").alias("n_words"), F.length(F.array_join("w", "")).alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", _SYMBOLS, ""))).alias("n_symbols"), lines.alias("lines"),
-        _grams("w", 3).alias("h"), (score / F.nullif(F.size("w") - (gram_words - 1), F.lit(0))).alias("log_ratio"))
+        _grams("w", 3).alias("h"), (score / F.nullif(F.size("g"), F.lit(0))).alias("log_ratio"),
+        has_avoided.alias("has_avoided"))
     staged = staged.withColumn("s", F.when(F.size(F.array_distinct("h")) < F.size("h"), F.sort_array(
         F.transform("h", lambda x, i: F.struct(x.alias("h"), i.alias("i"))))))
     again = F.filter("s", lambda x, i: F.coalesce(x["h"] == F.get("s", i + 1)["h"], F.lit(False))
@@ -100,10 +116,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRE
               "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
               "n_repeat_words": F.coalesce(F.aggregate("at", start, step, lambda seen: seen["n"]), F.lit(0))}
     # A filter on the result can't pass the inline, so it never repeats the work on texts.
-    counted = F.struct("row", *(c.cast("long").alias(n) for n, c in counts.items()), "log_ratio")
+    counted = F.struct("row", *(c.cast("long").alias(n) for n, c in counts.items()), "log_ratio", "has_avoided")
     return (staged.select(F.inline(F.array(counted)))
             .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= threshold, F.lit(False))))
+            .withColumn("kept", ~F.col("base_failed") & ~F.col("has_avoided") & F.coalesce(F.col("log_ratio") >= threshold, F.lit(False))))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -189,3 +189,23 @@ def test_a_repeated_passage_of_short_words_is_cut(spark):
     docs = spark.createDataFrame([(1, f"first {passage} end"), (2, f"second {passage} stop")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert got == {1: f"first {passage} end", 2: "secondstop"}
+
+
+def made_up_languages(n_common, n_rare, insulted):
+    """Made-up texts in a common and a rare language; every tenth text and ``insulted`` ones hold one made-up insult."""
+    rng = random.Random(5)
+    words = {lang: ["".join(rng.choices(letters, k=5)) for _ in range(2000)] for lang, letters in (("common", "abcdef"), ("rare", "uvwxyz"))}
+    for i in range(n_common + n_rare):
+        lang = "common" if i < n_common else "rare"
+        said = rng.choices(words[lang], k=120)
+        if i % 10 == 0 or i in insulted:
+            said[60] = "blockhead"
+        yield i, " ".join(said), lang
+
+
+def test_one_insult_in_a_long_text_is_enough(spark):
+    rows = list(made_up_languages(400, 0, {5}))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int("blockhead" in t)) for i, t, _ in rows if i % 2 or i % 10 == 0], "doc_id long, quality int, toxic int")
+    kept = {r["row"]["doc_id"]: r["kept"] for r in quality.quality_verdicts(docs, labels).collect()}
+    assert kept == {i: "blockhead" not in t for i, t, _ in rows}
