@@ -21,7 +21,8 @@ BUCKETS = 10_000
 TRUSTED_DOCS = 20_000
 GRAM_WORDS = 1
 THRESHOLD = -0.1
-SMOOTHING = 1.0
+#: Documents added to the found and the expected count: with few trusted documents, ratios stay near zero.
+SMOOTHING = 10.0
 
 #: Single n-grams are judged in finer buckets, each of them a part of one of the others.
 FINE_BUCKETS = 100 * BUCKETS

@@ -209,3 +209,10 @@ def test_one_insult_in_a_long_text_is_enough(spark):
     labels = spark.createDataFrame([(i, 1, int("blockhead" in t)) for i, t, _ in rows if i % 2 or i % 10 == 0], "doc_id long, quality int, toxic int")
     kept = {r["row"]["doc_id"]: r["kept"] for r in quality.quality_verdicts(docs, labels).collect()}
     assert kept == {i: "blockhead" not in t for i, t, _ in rows}
+
+
+def test_clean_texts_pass_where_few_of_their_language_are_trusted(spark):
+    rows = [r for r in made_up_languages(300, 60, set()) if r[0] % 10]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i, _, lang in rows if i % (2 if lang == "common" else 7) == 0], "doc_id long, quality int, toxic int")
+    assert quality.quality_verdicts(docs, labels).where("not kept").count() == 0
