@@ -1,34 +1,24 @@
 """Language-model scores of whole texts.
 
-Every word of the training texts is counted. Words, pairs and triples that make up at
-least ``LEAST_SHARE`` of all tokens form an n-gram trie, so no level has more than
-1 / LEAST_SHARE entries at any corpus size, and the file can go to every executor. Pairs
-are counted only between such words and triples only over such pairs, which loses none.
-The counts of all other words grow with the corpus and are never broadcast: documents
-are dealt into blocks, and each block gets the counts of just its own words.
+Every word, pair and triple of the training texts is counted, however rare. The counts grow
+with the corpus and are never gathered in one place: documents are dealt into blocks, each
+block sends its distinct n-grams to shards by ranges of their hash, and each shard answers
+with their totals over all blocks. From these a block builds the n-gram trie of just its own
+texts. An n-gram leaves a block once, so common ones load no shard more than others.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint, shared_dir
+from ..session import checkpoint
 from .ngram_trie import NgramTrie, find
 from .textops import Words, mix, text_chunks
 
-LEAST_SHARE = 5e-7
-BLOCK_DOCS = 8_000
-FLUSH_TOKENS = 2_000_000
+BLOCK_DOCS = 4_000
 END = mix(np.array([1], np.uint64))[0]
 
 
@@ -45,104 +35,112 @@ def _first_tokens(first: np.ndarray) -> np.ndarray:
     return new
 
 
-def _counted(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-    """Count 64-bit keys, summed over about two million at a time."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def flush():
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
-
-        for batch in batches:
-            for _, data, offsets in text_chunks(batch):
-                hashes, first = tokens(data, offsets)
-                held.append(keys_of(hashes, _first_tokens(first)).astype(np.uint64))
-                size += len(held[-1])
-                if size > FLUSH_TOKENS:
-                    yield flush()
-                    held, size = [], 0
-        if held:
-            yield flush()
+def _bytes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on: the high ones are mostly zero and compress well."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _ngrams(hashes: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
+    """Keys of the word, pair and triple that end at each token; the lowest two bits tell the length, 0 is none."""
+    three, out = np.uint64(3), [hashes]
+    for _ in range(2):
+        longer = np.zeros(len(hashes), np.uint64)
+        longer[1:] = mix(out[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])
+        longer[new] = 0
+        longer[1:][out[-1][:-1] == 0] = 0
+        out.append(longer)
+    return [np.where(k == 0, k, k & ~three | np.uint64(n)) for n, k in enumerate(out, 1)]
+
+
+def _block_tokens(docs: pa.Table):
+    """Rows, first tokens, hashes and n-gram keys of each chunk."""
+    for batch in docs.to_batches():
+        for rows, data, offsets in text_chunks(batch):
+            hashes, first = tokens(data, offsets)
+            yield batch.slice(rows.start, rows.stop - rows.start), first, hashes, _ngrams(hashes, _first_tokens(first))
+
+
+def _sent(shards: int):
+    """A block's distinct n-grams with their counts in its training texts, cut by ranges of the key."""
+    edges = np.array([(k << 64) // shards for k in range(shards)], np.uint64)
+
+    def run(docs: pa.Table) -> pa.Table:
+        keys, counts = [], []
+        for batch, first, _, ngrams in _block_tokens(docs):
+            trains = np.repeat(batch.column("trains").to_numpy(zero_copy_only=False), np.diff(first))
+            for k in ngrams:
+                k, n = _summed(k, trains.astype(np.int64))
+                keys.append(k)
+                counts.append(n)
+        keys, counts = _summed(np.concatenate(keys), np.concatenate(counts))
+        cut = [*np.searchsorted(keys, edges), len(keys)]
+        parts = [(k, a, b) for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if a < b]
+        return pa.table({
+            "block": pa.array([docs.column("block")[0].as_py()] * len(parts), pa.int64()), "shard": pa.array([k for k, _, _ in parts], pa.int64()),
+            "keys": pa.array([_bytes(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+            "counts": pa.array([_bytes(counts[a:b]) for _, a, b in parts], pa.binary())})
     return run
 
 
-def _totals(texts: DataFrame, keys_of) -> DataFrame:
-    return texts.mapInArrow(_counted(keys_of), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _frequent(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys with ``least`` or more, sorted, and their counts."""
-    found = counts.where(F.col("n") >= least).toPandas()
-    keys, n = found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and the sum of each one's counts."""
     order = np.argsort(keys)
-    return keys[order], n[order]
-
-
-def train_trie(texts: DataFrame, words: np.ndarray, counts: np.ndarray, least: int) -> NgramTrie:
-    """Count frequent pairs, then frequent triples over them, and build the trie."""
-    empty = np.zeros(0, np.int64)
-
-    def pair_keys(hashes, new):
-        ids = find(words, hashes)
-        keep = (ids[1:] >= 0) & (ids[:-1] >= 0) & ~new[1:]
-        return ids[:-1][keep] << 32 | ids[1:][keep]
-
-    pairs, pair_counts = _frequent(_totals(texts, pair_keys), least)
-    pairs = pairs.view(np.int64)
-    known = NgramTrie.build(words, counts, pairs, pair_counts, empty, empty)
-
-    def triple_keys(hashes, new):
-        pair, relative = known.pairs(known.word_ids(hashes), new)
-        keep = (pair[:-1] >= 0) & (relative[1:] >= 0) & ~new[1:]
-        return pair[:-1][keep] << 32 | relative[1:][keep]
-
-    triples, triple_counts = _frequent(_totals(texts, triple_keys), least)
-    return NgramTrie.build(words, counts, pairs, pair_counts, triples.view(np.int64), triple_counts)
-
-
-def _block_words(table: pa.Table) -> pa.Table:
-    found = [np.unique(tokens(data, offsets)[0]) for b in table.to_batches() for _, data, offsets in text_chunks(b)]
-    keys = np.unique(np.concatenate(found)).view(np.int64)
-    return pa.table({"block": pa.array(np.full(len(keys), table.column("block")[0].as_py())), "key": keys})
-
-
-def _scored(name: str, total: int, distinct: int):
-    def run(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        trie = NgramTrie.load(SparkFiles.get(name))
-        keys = counts.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, n = keys[order], counts.column("n").to_numpy()[order]
+    keys = keys[order]
+    start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[start], np.add.reduceat(counts[order], start)
+
+
+def _answered(sent: pa.Table) -> pa.Table:
+    """Totals over all blocks for the n-grams that each block sent, in its order."""
+    asked = [np.cumsum(_numbers(x.as_py()), dtype=np.uint64) for x in sent.column("keys")]
+    keys, totals = _summed(np.concatenate(asked), np.concatenate([_numbers(x.as_py()) for x in sent.column("counts")]).astype(np.int64))
+    words = totals[(keys & np.uint64(3) == 1) & (totals > 0)]
+    once = lambda n: pa.array([int(n)] + [0] * (len(asked) - 1), pa.int64())
+    return pa.table({"block": sent.column("block"), "shard": sent.column("shard"), "tokens": once(words.sum()), "words": once(len(words)),
+                     "totals": pa.array([_bytes(totals[np.searchsorted(keys, k)]) for k in asked], pa.binary())})
+
+
+def block_trie(hashes: np.ndarray, new: np.ndarray, counts: list[np.ndarray]) -> NgramTrie:
+    """The trie of all n-grams in some texts, given the training count of the word, pair and triple that end at each token."""
+    def distinct(keys, n):
+        keys, at = np.unique(keys[n > 0], return_index=True)
+        return keys, n[n > 0][at]
+
+    words, empty = distinct(hashes, counts[0]), np.zeros(0, np.int64)
+    ids = find(words[0], hashes)
+    pairs = distinct(np.concatenate([[0], ids[:-1]]) << 32 | ids, counts[1])
+    pair, relative = NgramTrie.build(*words, *pairs, empty, empty).pairs(ids, new)
+    return NgramTrie.build(*words, *pairs, *distinct(np.concatenate([[0], pair[:-1]]) << 32 | relative, counts[2]))
+
+
+def _scored(total: int, distinct: int):
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = np.concatenate([_numbers(x.as_py()) for x in answers.sort_by("shard").column("totals")]).astype(np.int64)
+        # Each chunk's distinct keys, in order, and the place of each token's key among them
+        chunks = [(*chunk, [np.unique(k, return_inverse=True) for k in ngrams]) for *chunk, ngrams in _block_tokens(docs)]
+        keys = np.sort(np.concatenate([own for *_, ngrams in chunks for own, _ in ngrams]))
+        keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
         out = []
-        for batch in docs.to_batches():
+        for batch, first, hashes, ngrams in chunks:
+            new = _first_tokens(first)
+            counts = [np.where(own == 0, 0, totals[np.searchsorted(keys, own)])[at] for own, at in ngrams]
+            base = (counts[0] + 1) / (total + distinct + 1)
+            p = block_trie(hashes, new, counts).probabilities(hashes, new, base)
             row = batch.column("row")
-            row = row.cast(pa.struct([field.with_nullable(True) for field in row.type]))
-            for rows, data, offsets in text_chunks(batch):
-                hashes, first = tokens(data, offsets)
-                at = find(keys, hashes)
-                count = np.where(at >= 0, n[at], 0) if len(n) else np.zeros(len(hashes))
-                base = (count + 1) / (total + distinct + 1)
-                p = trie.probabilities(hashes, _first_tokens(first), base)
-                out.append(pa.table({
-                    "row": row[rows], "n_tokens": np.diff(first), "n_known": np.add.reduceat((count > 0).astype(np.int64), first[:-1]),
-                    "base_score": np.add.reduceat(np.log10(base), first[:-1]), "score": np.add.reduceat(np.log10(p), first[:-1])}))
+            out.append(pa.table({
+                "row": row.cast(pa.struct([field.with_nullable(True) for field in row.type])), "n_tokens": np.diff(first),
+                "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), first[:-1]),
+                "base_score": np.add.reduceat(np.log10(base), first[:-1]), "score": np.add.reduceat(np.log10(p), first[:-1])}))
         return pa.concat_tables(out)
     return run
 
 
-def _share_file(spark: SparkSession, trie: NgramTrie, name: str) -> None:
-    """Put the trie into the shared folder and have Spark give it to every executor under ``name``."""
-    target = f"{shared_dir(spark)}/{name}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    with tempfile.TemporaryDirectory() as folder:
-        trie.save(os.path.join(folder, name))
-        files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        files.copyFromLocalFile(path(f"file://{folder}/{name}"), path(target))
-    spark.sparkContext.addFile(target)
-
-
-def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], least_share: float = LEAST_SHARE) -> DataFrame:
-    """Score every text of ``docs`` with a model of the texts of ``training``.
+def score_texts(docs: DataFrame, training: Column, keep: list[str]) -> DataFrame:
+    """Score every text of ``docs`` with a model of those for which ``training`` holds.
 
     Words are split at ASCII white space and lower-cased (A-Z); each text ends with one
     more token. Null and empty texts are that token alone. Returns the columns ``keep``
@@ -150,22 +148,16 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], least_sha
     train_tokens, base_score (log10 probability from single words with one added to each
     count) and score (log10 probability from up to two words of context).
     """
-    spark = docs.sparkSession
-    texts = training.select(F.col("text").cast("string").alias("text"))
-    vocabulary = checkpoint(_totals(texts, lambda hashes, new: hashes))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(2, ceil(total * least_share))
-    trie = train_trie(texts, *_frequent(vocabulary, least), least)
-    name = f"ngrams-{uuid.uuid4().hex}"
-    _share_file(spark, trie, name)
     blocks = max(1, docs.count() // BLOCK_DOCS)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    dealt = docs.select(F.struct(*keep).alias("row"), text.alias("text"), F.pmod(F.xxhash64(*keep, text), F.lit(blocks)).alias("block"))
-    words = dealt.groupBy("block").applyInArrow(_block_words, "block long, key long")
-    counts = words.join(vocabulary, "key")
+    dealt = docs.select(F.struct(*keep).alias("row"), text.alias("text"), F.coalesce(training, F.lit(False)).alias("trains"),
+                        F.pmod(F.xxhash64(*keep, text), F.lit(blocks)).alias("block"))
+    sent = dealt.groupBy("block").applyInArrow(_sent(2 * blocks), "block long, shard long, keys binary, counts binary")
+    answers = checkpoint(sent.groupBy("shard").applyInArrow(_answered, "block long, shard long, tokens long, words long, totals binary"))
+    total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     kind = dealt.schema["row"].dataType.simpleString()
-    scored = dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        _scored(name, total, distinct), f"row {kind}, n_tokens long, n_known long, base_score double, score double")
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _scored(total, distinct), f"row {kind}, n_tokens long, n_known long, base_score double, score double")
     return checkpoint(scored.withColumn("train_tokens", F.lit(total).cast("long")))
 
 
@@ -173,5 +165,5 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document; a seventh of them, picked by the checksum of the id, is held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", held_out.alias("held_out"))
-    return score_texts(docs, docs.where("not held_out"), ["doc_id", "held_out"]).select(
+    return score_texts(docs, ~F.col("held_out"), ["doc_id", "held_out"]).select(
         "row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,6 +1,6 @@
-"""A compact n-gram trie: Elias-Fano pointers and quantised probabilities in one memory-mapped file.
+"""A compact n-gram trie: Elias-Fano pointers and quantised probabilities.
 
-Level 1 holds frequent words, level 2 the words that follow them, level 3 the words that
+Level 1 holds words, level 2 the words that follow them, level 3 the words that
 follow those pairs. Each node's successors are a range given by two monotone pointers.
 Level 3 doesn't store word numbers but a word's place among the successors of the word
 before it, a much smaller number, and is searched by it.
@@ -55,9 +55,7 @@ def _value(q: np.ndarray) -> np.ndarray:
 
 
 class NgramTrie:
-    """Interpolated probabilities by absolute discounting over frequent words, pairs and triples."""
-
-    ARRAYS = ("words", "weight1", "low2", "high2", "ones2", "next2", "share2", "weight2", "low3", "high3", "ones3", "next3", "share3")
+    """Probabilities of words after up to two others, each context adding its counts to what a shorter one expects."""
 
     def __init__(self, arrays: dict[str, np.ndarray], widths: tuple[int, int]):
         self.a, self.widths = arrays, widths
@@ -65,43 +63,25 @@ class NgramTrie:
         self.pointers3 = EliasFano(widths[1], arrays["low3"], arrays["high3"], arrays["ones3"])
 
     @classmethod
-    def build(cls, words, counts, pairs, pair_counts, triples, triple_counts, discount: float = 0.5) -> NgramTrie:
-        """``words``: sorted hashes. ``pairs``: sorted word << 32 | next word. ``triples``: sorted pair place << 32 | relative place."""
+    def build(cls, words, counts, pairs, pair_counts, triples, triple_counts, prior: float = 5.0) -> NgramTrie:
+        """The shorter context weighs as much as ``prior`` occurrences, so a trie of some n-grams scores them as one of all.
+
+        ``words``: sorted hashes. ``pairs``: sorted word << 32 | next word. ``triples``: sorted pair place << 32 | relative place.
+        """
         first, pair = (pairs >> 32).astype(np.int64), (triples >> 32).astype(np.int64)
-        share2 = (pair_counts - discount) / counts[first]
-        share3 = (triple_counts - discount) / pair_counts[pair]
+        share2 = pair_counts / (counts[first] + prior)
+        share3 = triple_counts / (pair_counts[pair] + prior)
         ranges = [np.searchsorted(keys, np.arange(n + 1)) for keys, n in ((first, len(words)), (pair, len(pairs)))]
         e2, e3 = map(EliasFano.encode, ranges)
         return cls({
-            "words": words, "weight1": _quantise(1 - np.bincount(first, share2, len(words))),
+            "words": words, "weight1": _quantise(prior / (counts + prior)),
             "low2": e2.low, "high2": e2.high, "ones2": e2.ones, "next2": (pairs & 0xFFFFFFFF).astype(np.uint32),
-            "share2": _quantise(share2), "weight2": _quantise(1 - np.bincount(pair, share3, len(pairs))),
+            "share2": _quantise(share2), "weight2": _quantise(prior / (pair_counts + prior)),
             "low3": e3.low, "high3": e3.high, "ones3": e3.ones, "next3": (triples & 0xFFFFFFFF).astype(np.uint32),
             "share3": _quantise(share3)}, (e2.low_bits, e3.low_bits))
 
-    def save(self, path: str) -> None:
-        with open(path, "wb") as f:
-            np.save(f, np.array([*self.widths, *(len(self.a[n]) for n in self.ARRAYS)], np.int64))
-            for n in self.ARRAYS:
-                f.write(b"\0" * (-f.tell() % 8) + self.a[n].tobytes())
-
-    @classmethod
-    def load(cls, path: str) -> NgramTrie:
-        """Map the file; pages are read on use and shared by all workers of a machine."""
-        with open(path, "rb") as f:
-            sizes, at = np.load(f), f.tell()
-        data, arrays = np.memmap(path, np.uint8, "r"), {}
-        kinds = {"words": np.uint64, "ones2": np.uint32, "ones3": np.uint32, "next2": np.uint32, "next3": np.uint32,
-                 "low2": np.uint8, "low3": np.uint8, "high2": np.uint8, "high3": np.uint8}
-        for name, n in zip(cls.ARRAYS, sizes[2:].tolist()):
-            kind = np.dtype(kinds.get(name, np.uint16))
-            at += -at % 8
-            arrays[name] = data[at: at + n * kind.itemsize].view(kind)
-            at += n * kind.itemsize
-        return cls(arrays, (int(sizes[0]), int(sizes[1])))
-
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word, -1 if it isn't frequent."""
+        """Number of each word, -1 if it isn't held."""
         return find(self.a["words"], hashes)
 
     @staticmethod

@@ -1,13 +1,16 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortspark.llm import chat, decontamination, language, lm_scoring, near_duplicates, packing, quality, suffix_array
@@ -158,7 +161,7 @@ def test_elias_fano_returns_what_it_holds():
 
 
 def test_text_scores_use_context(docs):
-    scored = lm_scoring.score_texts(docs, docs, ["doc_id"]).toPandas()
+    scored = lm_scoring.score_texts(docs, F.lit(True), ["doc_id"]).toPandas()
     assert len(scored) == docs.count() and (scored.n_known == scored.n_tokens).all()
     assert scored.score.sum() > scored.base_score.sum()
 
@@ -216,3 +219,25 @@ def test_clean_texts_pass_where_few_of_their_language_are_trusted(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, 1, 0) for i, _, lang in rows if i % (2 if lang == "common" else 7) == 0], "doc_id long, quality int, toxic int")
     assert quality.quality_verdicts(docs, labels).where("not kept").count() == 0
+
+
+def test_rare_context_counts_in_any_corpus(spark, monkeypatch):
+    """Every n-gram is counted: scores equal those of plain counting, in any number of blocks."""
+    monkeypatch.setattr(lm_scoring, "BLOCK_DOCS", 40)
+    rng = random.Random(2)
+    texts = {i: " ".join(rng.choices("abcdefghijklmnop", k=rng.randint(0, 30))) for i in range(200)}
+    count, end, prior = Counter(), "", 5.0
+    for i, t in texts.items():
+        w = [*t.split(), end]
+        count.update(tuple(w[a: a + n]) for n in (1, 2, 3) if i % 3 for a in range(len(w) - n + 1))
+    words = {k: n for k, n in count.items() if len(k) == 1}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["row"]["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, F.expr("doc_id % 3 <> 0"), ["doc_id"]).collect()}
+    for i, t in texts.items():
+        w, score = [*t.split(), end], 0.0
+        for k in range(len(w)):
+            p = (count[(w[k],)] + 1) / (sum(words.values()) + len(words) + 1)
+            for n in range(1, min(k, 2) + 1):
+                p = (count[tuple(w[k - n: k + 1])] + prior * p) / (count[tuple(w[k - n: k])] + prior)
+            score += math.log10(p)
+        assert got[i] == pytest.approx(score, abs=0.002 * len(w)), i
