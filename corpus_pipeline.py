@@ -16,7 +16,7 @@ from cohortspark.llm.near_duplicates import near_duplicates
 from cohortspark.llm.packing import pack_documents
 from cohortspark.llm.quality import quality_verdicts
 from cohortspark.llm.suffix_array import remove_repeated_passages
-from cohortspark.session import shared_dir
+from cohortspark.session import checkpoint, shared_dir
 
 #: More than fifty words between single spaces never have fewer bytes.
 MIN_REPEATED_BYTES = 100
@@ -28,8 +28,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group, and one row of each document that has an id."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = checkpoint(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    first = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(first.select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -241,3 +241,10 @@ def test_rare_context_counts_in_any_corpus(spark, monkeypatch):
                 p = (count[tuple(w[k - n: k + 1])] + prior * p) / (count[tuple(w[k - n: k])] + prior)
             score += math.log10(p)
         assert got[i] == pytest.approx(score, abs=0.002 * len(w)), i
+
+
+def test_a_row_loaded_twice_is_kept_once(spark):
+    rows = [(1, "one text that was loaded twice"), (1, "one text that was loaded twice"), (2, "another text"), (None, "no id"), (None, "none either")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(rows[1:], key=str)
