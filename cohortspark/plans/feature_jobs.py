@@ -22,11 +22,14 @@ from .context import Site
 from .event_jobs import EVENT_TABLES, event_store
 
 GHOST_FEATURE = "MED_INT//ghostdrug"
+#: Every raw table that decides which predictions a cohort has and what is counted for them.
+COUNT_TABLES = sorted({*Site.COHORT_TABLES, *EVENT_TABLES})
 
 
 def prediction_set_key(cohort: DataFrame) -> list:
-    """Order-free identity of a cohort's predictions: row count and md5-prefix sum of ids."""
-    row = cohort.agg(F.count(F.lit(1)).alias("n"), F.sum(md5_prefix_decimal("prediction_id")).alias("h")).first()
+    """Order-free identity of a cohort's predictions: row count and md5-prefix sum of ids with their times."""
+    keyed = F.concat_ws("|", "prediction_id", F.col("prediction_dttm").cast("string"))
+    row = cohort.agg(F.count(F.lit(1)).alias("n"), F.sum(md5_prefix_decimal(keyed)).alias("h")).first()
     return [int(row["n"]), str(row["h"] or 0)]
 
 
@@ -38,17 +41,18 @@ def task_counts(events: DataFrame, cohort: DataFrame, cmap: DataFrame | None = N
 
 
 def cached_counts(site: Site, task: str, cohort: DataFrame, events: DataFrame, scope: str = "all",
-                  cmap: DataFrame | None = None) -> DataFrame:
+                  cmap: DataFrame | None = None, area: str = "counts", **settings) -> DataFrame:
     """Counts of a task, stored with the cohort's row count and prediction fingerprint.
 
-    A stored count whose cohort differs is refused with StaleCacheError rather
-    than silently reused or replaced; one whose raw tables have changed is counted anew.
+    A stored count of the same raw tables but of another cohort is refused with
+    StaleCacheError rather than silently reused or replaced. Once any raw table has
+    changed, everything is counted anew.
     """
-    path = os.path.join(site_local_root(site.spark, site.site_dir), "counts", task)
+    path = os.path.join(site_local_root(site.spark, site.site_dir), area, task)
     key = {"scope": scope, "predictions": prediction_set_key(cohort),
-           "sources": source_listing(site.spark, site.site_dir, EVENT_TABLES)}
+           "sources": source_listing(site.spark, site.site_dir, COUNT_TABLES), **settings}
     m = read_manifest(site.spark, path)
-    if m is not None and any(m["key"].get(k) != key[k] for k in ("scope", "predictions")):
+    if m is not None and m["key"].get("sources") == key["sources"] and any(m["key"].get(k) != key[k] for k in ("scope", "predictions")):
         raise StaleCacheError(f"cached counts of {task} were built for other predictions "
                               f"({m.get('key')} != {key}); rebuild them under a new root")
     return write_once(task_counts(events, cohort, cmap), path, key,
@@ -61,14 +65,14 @@ def _stored_cohorts(spark, site_dir) -> dict:
 
 
 def featurize(spark: SparkSession, site_dir: str, holdout_only: bool = False) -> DataFrame:
-    """Counts of every task, (task, prediction_id, feature, n); stages reuse finished outputs."""
+    """Counts of every task, (task, prediction_id, feature, n); stages reuse finished outputs.
+
+    With ``holdout_only``, only the encounters of test rows are extracted, and whether a code is
+    numeric is judged over these alone, so a feature's name can differ from the full run's.
+    """
     site = Site(spark, site_dir)
     cohorts = _stored_cohorts(spark, site_dir)
-    cmaps = {t: None for t in cohorts}
     if holdout_only:
-        # numeric-ness of a code is judged over the task's whole cohort, as in a full run; only this
-        # small per-code aggregate reads the other encounters, nothing of them is extracted or stored
-        cmaps = {t: FT.code_map(EV.restrict_events(site.events, c)) for t, c in cohorts.items()}
         cohorts = {t: c.filter(F.col("split") == "test") for t, c in cohorts.items()}
         scope_enc = reduce(DataFrame.unionByName, [c.select("hospitalization_join_id") for c in cohorts.values()])
         events = event_store(site, scope_enc.distinct(), scope="holdout")
@@ -78,7 +82,7 @@ def featurize(spark: SparkSession, site_dir: str, holdout_only: bool = False) ->
         scope = "all"
     # one count job per task, submitted concurrently
     with ThreadPoolExecutor(max_workers=len(cohorts)) as pool:
-        stored = list(pool.map(lambda tc: cached_counts(site, tc[0], tc[1], events, scope, cmaps[tc[0]]),
+        stored = list(pool.map(lambda tc: cached_counts(site, tc[0], tc[1], events, scope),
                                cohorts.items()))
     parts = [df.select(F.lit(t).alias("task"), "prediction_id", "feature", "n") for t, df in zip(cohorts, stored)]
     from ..sources.store import read_manifest as _rm, write_shareable
@@ -99,6 +103,28 @@ def prepare_site(spark, site_dir, holdout_only: bool = False):
     return featurize(spark, site_dir, holdout_only)
 
 
+def feature_shares(counts: DataFrame, rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Per (task, feature), the rows that have the feature; per task, all rows, those without any count included."""
+    rows = rows.select("task", "prediction_id")
+    having = counts.join(rows, ["task", "prediction_id"], "left_semi").groupBy("task", "feature").agg(F.count(F.lit(1)).alias(f"_{name}"))
+    return having, rows.groupBy("task").agg(F.count(F.lit(1)).alias(f"_{name}_rows"))
+
+
+def site_feature_shift(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Per task and feature, the share of rows having it among a source site's train rows and a target site's test rows.
+
+    These are the rows that a model learns from and those that it will score. A feature that
+    one site never records has the share 0 there; a task without such rows has none. Each site
+    is counted from its own tables, and only shares are compared.
+    """
+    sides = (("source", source_dir, featurize(spark, source_dir), "train"), ("target", target_dir, featurize(spark, target_dir, holdout_only=True), "test"))
+    parts = [feature_shares(counts, build_cohorts(spark, site).filter(F.col("split") == split), name) for name, site, counts, split in sides]
+    out = parts[0][0].join(parts[1][0], ["task", "feature"], "full")
+    for name, (_, rows) in zip(("source", "target"), parts):
+        out = out.join(rows, "task", "left").withColumn(f"{name}_share", F.coalesce(F.col(f"_{name}"), F.lit(0)) / F.col(f"_{name}_rows"))
+    return out.select("task", "feature", "source_share", "target_share", (F.col("target_share") - F.col("source_share")).alias("shift"))
+
+
 def point_in_time_counts(spark, site_dir):
     site = Site(spark, site_dir)
     return task_counts(event_store(site), site.mortality)

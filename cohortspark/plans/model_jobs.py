@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,11 @@ from ..operators import metrics as M
 from ..operators import model as MD
 from ..sources.bundle import bundle_exists, load_bundle, save_bundle
 from ..sources.site_tables import source_listing
-from ..sources.store import read_manifest, write_once, write_text
+from ..sources.store import read_manifest, stored, write_once, write_text
 from .cohort_jobs import build_cohorts, shareable_root, site_local_root
 from .context import Site
-from .event_jobs import EVENT_TABLES, event_store
-from .feature_jobs import (cached_counts, prediction_set_key, store_vocab, training_frame_of)
+from .event_jobs import event_store
+from .feature_jobs import COUNT_TABLES, cached_counts, prediction_set_key, store_vocab, training_frame_of
 from .report_jobs import report_sections, write_sections
 
 EXTRAS = ["age_at_admission"]
@@ -36,51 +38,69 @@ def _stored_cohort(spark, site_dir, task) -> DataFrame:
     return (build_cohorts(spark, site_dir).filter(F.col("task") == task).withColumnRenamed("label", lc))
 
 
-def task_frame(site: Site, task: str, vocab: DataFrame | None = None) -> DataFrame:
-    """Training frame of a task: keys, split, label, width and sparse cells (age last)."""
-    cohort = _stored_cohort(site.spark, site.site_dir, task)
+def vocab_list(vocab: DataFrame) -> list:
+    """Features in column order; their number is bounded by the distinct codes."""
+    return [r["feature"] for r in vocab.orderBy("idx").collect()]
+
+
+def _digest(value) -> str:
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()
+
+
+def task_frame(site: Site, task: str) -> DataFrame:
+    """Training frame of a task: keys, split, label, width and sparse cells (age last), built once and stored."""
+    spark, cohort, vocab = site.spark, _stored_cohort(site.spark, site.site_dir, task), store_vocab(site)
+    key = {"predictions": prediction_set_key(cohort), "vocab": _digest(vocab_list(vocab)),
+           "sources": source_listing(spark, site.site_dir, COUNT_TABLES)}
+    path = os.path.join(site_local_root(spark, site.site_dir), "frames", task)
+    have = stored(spark, path, key)
+    if have is not None:
+        return have
     counts = cached_counts(site, task, cohort, event_store(site))
-    vocab = vocab if vocab is not None else store_vocab(site)
-    vectors = FT.feature_vectors(cohort, counts, vocab)
-    return training_frame_of(cohort, C.LABEL_COLUMNS[task], vectors)
+    return write_once(training_frame_of(cohort, C.LABEL_COLUMNS[task], FT.feature_vectors(cohort, counts, vocab)), path, key)
 
 
 def _partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
     return max(1, -(-n_rows // rows_per_partition))
 
 
-def fit(train: DataFrame, params: MD.TreeParams):
-    """Fit weighted trees on train rows; returns (model or None for the fallback, stats)."""
+def train_stats(train: DataFrame) -> dict:
     n, p, q, w = MD.pos_weight_of(train)
-    width = train.select("width").first()["width"] if n else 0
-    stats = {"n_train": n, "n_pos": p, "n_neg": q, "pos_weight": w, "width": width}
-    if n == 0 or p == 0 or q == 0 or width == 0:
-        return None, stats
-    data = MD.with_weights(MD.with_features(train), w).select("features", "label", "weight")
-    data = data.repartition(_partitions(n)).cache()
+    return {"n_train": n, "n_pos": p, "n_neg": q, "pos_weight": w, "width": train.select("width").first()["width"] if n else 0}
+
+
+def trainable(stats: dict) -> bool:
+    """Whether there are train rows of both classes and columns to learn from."""
+    return bool(stats["n_pos"] and stats["n_neg"] and stats["width"])
+
+
+def fit(train: DataFrame, params: MD.TreeParams, stats: dict):
+    """Fit weighted trees on all train rows."""
+    data = MD.with_weights(MD.with_features(train), stats["pos_weight"]).select("features", "label", "weight")
+    data = data.repartition(_partitions(stats["n_train"])).cache()
     model = MD.gbt(params).fit(data)
     data.unpersist()
-    return model, stats
+    return model
 
 
 def _bundle_root(site: Site, task: str) -> str:
     return os.path.join(site_local_root(site.spark, site.site_dir), "models", task)
 
 
-def trained_bundle(site: Site, task: str, params: MD.TreeParams | None = None):
+def trained_bundle(site: Site, task: str, params: MD.TreeParams | None = None, search: Search | None = None):
     """Fit (or reuse) the task's model bundle; returns (model or None, vocab, stats, folder).
 
-    The bundle key is the cohort's prediction fingerprint, the raw tables and the parameters; an
-    equal key reuses the saved model. Nothing is saved in the fallback case.
+    With a ``search``, the parameters with the best cross-validated AUROC on train rows are
+    used for the final fit, which always takes all train rows. The bundle key is the cohort's
+    prediction fingerprint, the raw tables and the parameters; an equal key reuses the saved
+    model. Nothing is saved in the fallback case.
     """
     spark = site.spark
     params = params or MD.TreeParams()
-    vocab_df = store_vocab(site)
-    vocab = [r["feature"] for r in vocab_df.orderBy("idx").collect()]
-    frame = task_frame(site, task, vocab_df)
+    vocab = vocab_list(store_vocab(site))
     cohort = _stored_cohort(spark, site.site_dir, task)
     key = {"predictions": prediction_set_key(cohort), "params": params.to_dict(), "vocab": vocab,
-           "sources": source_listing(spark, site.site_dir, EVENT_TABLES)}
+           "sources": source_listing(spark, site.site_dir, COUNT_TABLES), "search": search and search.to_dict()}
     root = _bundle_root(site, task)
     m = read_manifest(spark, root)
     if m and m.get("key") == key:
@@ -88,16 +108,22 @@ def trained_bundle(site: Site, task: str, params: MD.TreeParams | None = None):
             return None, vocab, m["stats"], None
         model, _, _, _ = load_bundle(spark, os.path.join(root, m["data"]))
         return model, vocab, m["stats"], os.path.join(root, m["data"])
-    model, stats = fit(frame.filter(F.col("split") == "train"), params)
-    run = "bundle-" + hashlib.sha1(json.dumps(key, sort_keys=True).encode()).hexdigest()[:12] + "-" + \
-        os.urandom(4).hex()
-    folder = None
-    if model is not None:
-        folder = os.path.join(root, run)
+    train = task_frame(site, task).filter(F.col("split") == "train")
+    stats = train_stats(train)
+    model, run = None, f"bundle-{_digest(key)[:12]}-{os.urandom(4).hex()}"
+    if trainable(stats):
+        if search:
+            best = tune(train, search).filter("best").first()
+            params, stats = search.chosen(best, params), {**stats, "n_trials": search.n_trials, "cv_auroc": best["cv_auroc"]}
+        model = fit(train, params, stats)
+        stats["n_trees"] = model.getNumTrees
+    folder = os.path.join(root, run) if model is not None else None
+    if folder:
         cmap = FT.code_map(EVT.restrict_events(event_store(site), cohort))
         save_bundle(spark, folder, model, vocab, EXTRAS,
                     {**params.to_dict(), "task": task, "stats": stats,
                      "code_map": [[r["code"], r["feature"]] for r in cmap.collect()]})
+    stats = {**stats, "params": params.to_dict()}
     write_text(spark, os.path.join(root, "_MANIFEST.json"),
                json.dumps({"key": key, "data": run, "stats": stats, "fallback": model is None}, sort_keys=True))
     return model, vocab, stats, folder
@@ -138,11 +164,10 @@ def score_model(spark, site_dir):
 
 
 def model_bundle(spark, site_dir):
-    """The mortality bundle read back in a new session: its input columns in order."""
+    """The mortality bundle read back in a new session: its input columns in order, none without a model."""
     site = Site(spark, site_dir)
     _, _, _, folder = trained_bundle(site, "mortality")
-    fresh = spark.newSession()
-    _, vocab, extras, _ = load_bundle(fresh, folder)
+    vocab, extras = load_bundle(spark.newSession(), folder)[1:3] if folder else ([], [])
     rows = [(i, name, "vocab") for i, name in enumerate(vocab)] + \
         [(len(vocab) + j, name, "extra") for j, name in enumerate(extras)]
     return spark.createDataFrame(rows, "idx int, name string, kind string")
@@ -169,15 +194,36 @@ def stratified_folds(spark, site_dir, seed: int = 0):
     return MD.stratified_folds(rows, seed).select("prediction_id", "label", "fold", "k")
 
 
-def sample_params(rng: random.Random) -> MD.TreeParams:
-    """One random draw from the search ranges (learning rate and penalties on a log scale)."""
-    def log_uniform(lo, hi):
-        import math
-        return math.exp(rng.uniform(math.log(lo), math.log(hi)))
-    return MD.TreeParams(n_estimators=rng.randint(100, 600), max_depth=rng.randint(3, 10),
-                         learning_rate=log_uniform(0.001, 0.3), subsample=rng.uniform(0.5, 1.0),
-                         colsample=rng.uniform(0.5, 1.0), min_child_weight=rng.uniform(1, 10),
-                         reg_lambda=log_uniform(0.001, 10), reg_alpha=log_uniform(0.001, 10))
+@dataclass
+class Search:
+    """A random search over tree parameters; rates and penalties are drawn on a log scale."""
+    n_trials: int = 30
+    seed: int = 0
+    trees: tuple = (100, 600)
+    depth: tuple = (3, 10)
+    learning_rate: tuple = (0.001, 0.3)
+    subsample: tuple = (0.5, 1.0)
+    colsample: tuple = (0.5, 1.0)
+    min_child_weight: tuple = (1.0, 10.0)
+    #: At most so many train rows take part in the search; the final fit takes all.
+    cap: int = 2_000_000
+    #: Trials that run at once, each as Spark jobs of its own.
+    parallelism: int = 8
+
+    def to_dict(self) -> dict:
+        return {k: list(v) if isinstance(v, tuple) else v for k, v in asdict(self).items() if k != "parallelism"}
+
+    def draws(self) -> list[MD.TreeParams]:
+        rng = random.Random(self.seed)
+        return [MD.TreeParams(n_estimators=rng.randint(*self.trees), max_depth=rng.randint(*self.depth),
+                              learning_rate=math.exp(rng.uniform(*map(math.log, self.learning_rate))),
+                              subsample=rng.uniform(*self.subsample), colsample=rng.uniform(*self.colsample),
+                              min_child_weight=rng.uniform(*self.min_child_weight), seed=self.seed) for _ in range(self.n_trials)]
+
+    def chosen(self, trial, params: MD.TreeParams) -> MD.TreeParams:
+        """The parameters of a trial as ``tune`` returns it; what it doesn't search is taken from ``params``."""
+        return replace(params, seed=self.seed, **{k: trial[k] for k in (
+            "n_estimators", "max_depth", "learning_rate", "subsample", "colsample", "min_child_weight")})
 
 
 def cv_auroc(data: DataFrame, params: MD.TreeParams, k: int) -> float:
@@ -192,29 +238,23 @@ def cv_auroc(data: DataFrame, params: MD.TreeParams, k: int) -> float:
     return sum(aucs) / len(aucs) if aucs else float("nan")
 
 
-def tune(train: DataFrame, n_trials: int = 30, seed: int = 0, parallelism: int = 8,
-         cap: int = 2_000_000) -> DataFrame:
+def tune(train: DataFrame, search: Search) -> DataFrame:
     """Random search over the tree parameters by cross-validated AUROC on train rows only.
 
     Trials run concurrently as independent Spark jobs.
     """
     spark = train.sparkSession
-    sample = MD.tuning_sample(train, cap, seed)
-    folds = MD.stratified_folds(sample, seed)
+    sample = MD.tuning_sample(train, search.cap, search.seed)
+    folds = MD.stratified_folds(sample, search.seed)
     n, p, q, w = MD.pos_weight_of(sample)
     k = folds.select("k").first()["k"] if n else 2
     data = (MD.with_weights(MD.with_features(folds), w).select("features", "label", "weight", "fold")
             .repartition(_partitions(n)).cache())
-    rng = random.Random(seed)
-    trials = [sample_params(rng) for _ in range(n_trials)]
-    for t in trials:
-        t.seed = seed
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    trials = search.draws()
+    with ThreadPoolExecutor(max_workers=search.parallelism) as pool:
         scores = list(pool.map(lambda t: cv_auroc(data, t, k), trials))
     data.unpersist()
-    finite = [s for s in scores if s == s]
-    best = scores.index(max(finite)) if finite else -1
+    best = max(range(len(scores)), key=lambda i: (scores[i] == scores[i], scores[i], -i))
     rows = [(i, t.n_estimators, t.max_depth, t.learning_rate, t.subsample, t.colsample, t.min_child_weight,
              None, None, s if s == s else None, i == best) for i, (t, s) in enumerate(zip(trials, scores))]
     return spark.createDataFrame(rows, "trial int, n_estimators int, max_depth int, learning_rate double, "
@@ -222,10 +262,9 @@ def tune(train: DataFrame, n_trials: int = 30, seed: int = 0, parallelism: int =
                                        "reg_lambda double, reg_alpha double, cv_auroc double, best boolean")
 
 
-def tune_model(spark, site_dir, n_trials: int = 30):
-    site = Site(spark, site_dir)
-    frame = task_frame(site, "mortality")
-    return tune(frame.filter(F.col("split") == "train"), n_trials)
+def tune_model(spark, site_dir, search: Search | None = None):
+    """One row per trial of a search for the mortality task."""
+    return tune(task_frame(Site(spark, site_dir), "mortality").filter(F.col("split") == "train"), search or Search())
 
 
 def _scored_rows_for_report(preds: DataFrame, cohort: DataFrame, task: str) -> DataFrame:
@@ -238,95 +277,130 @@ def _scored_rows_for_report(preds: DataFrame, cohort: DataFrame, task: str) -> D
                     *[F.coalesce(F.col(d), F.lit("unknown")).alias(d) for d in C.DEMOGRAPHICS], "age_at_admission"))
 
 
-def write_report(spark, root: str, task: str, scored_rows: DataFrame) -> None:
-    write_sections(spark, root, report_sections(EV.evaluation_rows(scored_rows)), [task])
+def _report_on(site: Site, preds: dict, folder: str) -> None:
+    """One pass over the test predictions of all tasks writes every task's shareable report."""
+    if preds:
+        rows = reduce(DataFrame.unionByName, (_scored_rows_for_report(p, _stored_cohort(site.spark, site.site_dir, t), t) for t, p in preds.items()))
+        write_sections(site.spark, os.path.join(shareable_root(site.spark, site.site_dir), folder), report_sections(EV.evaluation_rows(rows)), list(preds))
 
 
-def _train_task(site: Site, task: str, params: MD.TreeParams) -> DataFrame:
-    spark = site.spark
-    model, vocab, stats, _ = trained_bundle(site, task, params)
-    frame = task_frame(site, task)
-    cohort = _stored_cohort(spark, site.site_dir, task)
-    preds = score_frame(model, frame, _prior(frame))
-    labels = cohort.select("prediction_id", F.col(C.LABEL_COLUMNS[task]).alias("_label"))
-    out = (preds.join(labels, "prediction_id")
-           .select(F.lit(task).alias("task"), "prediction_id", "hospitalization_id", "hospitalization_join_id",
-                   "split", F.col("_label").cast("int").alias("label"), "y_prob",
-                   (F.col("y_prob") >= 0.5).cast("int").alias("y_pred")))
-    key = {"bundle": stats, "params": params.to_dict(), "predictions": prediction_set_key(cohort),
-           "sources": source_listing(spark, site.site_dir, EVENT_TABLES)}
-    stored = write_once(out, os.path.join(site_local_root(spark, site.site_dir), "predictions", task), key)
-    write_report(spark, os.path.join(shareable_root(spark, site.site_dir), "reports_trained"), task,
-                 _scored_rows_for_report(stored, cohort, task))
-    return stored
+def _predictions(scored: DataFrame, cohort: DataFrame, task: str) -> DataFrame:
+    """Scored rows with the cohort's own label, as predictions are stored."""
+    labels = cohort.select("prediction_id", F.col(C.LABEL_COLUMNS[task]).cast("int").alias("_label"))
+    return scored.join(labels, "prediction_id").select(
+        F.lit(task).alias("task"), "prediction_id", "hospitalization_id", "hospitalization_join_id", "split",
+        F.col("_label").alias("label"), "y_prob", (F.col("y_prob") >= 0.5).cast("int").alias("y_pred"))
+
+
+def _train_task(site: Site, task: str, params: MD.TreeParams | None, search: Search | None) -> DataFrame:
+    model, _, _, _ = trained_bundle(site, task, params, search)
+    frame, cohort = task_frame(site, task), _stored_cohort(site.spark, site.site_dir, task)
+    key = {"bundle": read_manifest(site.spark, _bundle_root(site, task))["data"]}
+    return write_once(_predictions(score_frame(model, frame, _prior(frame)), cohort, task),
+                      os.path.join(site_local_root(site.spark, site.site_dir), "predictions", task), key)
 
 
 def train_and_score(spark: SparkSession, site_dir: str, params: MD.TreeParams | None = None,
-                    parallelism: int = 5) -> DataFrame:
+                    search: Search | None = None, parallelism: int = 5) -> DataFrame:
     """Per task: fit on train rows (or the prior fallback), score every row, save bundle,
-    predictions and the test-split report. Tasks train concurrently."""
+    predictions and the test-split report. Tasks train concurrently; with a ``search``,
+    each with the best parameters found on its own train rows."""
     site = Site(spark, site_dir)
-    params = params or MD.TreeParams()
     build_cohorts(spark, site_dir)
-    event_store(site)
+    store_vocab(site)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(lambda t: _train_task(site, t, params), C.TASKS))
+        parts = list(pool.map(lambda t: _train_task(site, t, params, search), C.TASKS))
+    _report_on(site, dict(zip(C.TASKS, parts)), "reports_trained")
     return reduce(DataFrame.unionByName, parts)
 
 
-def infer_holdout(spark: SparkSession, site_dir: str, bundle_site_dir: str | None = None,
-                  params: MD.TreeParams | None = None) -> DataFrame:
-    """Score each task's test split with a shipped bundle and report on it.
+def tune_and_train(spark: SparkSession, site_dir: str, search: Search | None = None) -> DataFrame:
+    """Search parameters per task, fit the final models with the best ones, save and report as ``train_and_score``.
 
-    The bundle comes from ``bundle_site_dir`` (by default a model trained on
-    these tables stands in for one shipped from another site). Tasks without a
-    model or vocabulary are skipped. Counts are built for exactly the holdout rows
-    with the bundle's own code map, then placed in the bundle's column order.
+    Returns one row per task: its train rows and weights, the best trial's parameters and
+    cross-validated AUROC, the trees of the saved model and its AUROC on test rows. Tasks
+    that can't be trained have no trials and no model.
     """
+    preds = train_and_score(spark, site_dir, search=search or Search())
+    test = {r["task"]: r["auroc"] for r in M.auroc(preds.filter("split = 'test'").fillna(0, ["label"]), ["task"]).collect()}
+    site, rows = Site(spark, site_dir), []
+    for task in C.TASKS:
+        m = read_manifest(spark, _bundle_root(site, task))
+        stats, fell = m["stats"], m["fallback"]
+        found = [stats["cv_auroc"], *(stats["params"][k] for k in ("n_estimators", "max_depth", "learning_rate")), stats["n_trees"], test.get(task)] if not fell else [None] * 6
+        rows.append((task, stats["n_train"], len(m["key"]["vocab"]) + len(EXTRAS), float(stats["pos_weight"]), stats.get("n_trials", 0), *found))
+    return spark.createDataFrame(rows, "task string, n_train long, n_features int, pos_weight double, n_trials int, cv_auroc double, "
+                                       "n_estimators int, max_depth int, learning_rate double, n_trees int, test_auroc double")
+
+
+def ship_bundles(spark: SparkSession, site_dir: str, folder: str, params: MD.TreeParams | None = None) -> str:
+    """Train every task at a site and copy its bundles to ``folder``, which is all that another site needs."""
+    train_and_score(spark, site_dir, params)
     site = Site(spark, site_dir)
-    source = Site(spark, bundle_site_dir or site_dir)
-    train_and_score(spark, source.site_dir, params)
-    cohorts = build_cohorts(spark, site_dir)
-    test = cohorts.filter(F.col("split") == "test")
+    for task in C.TASKS:
+        m = read_manifest(spark, _bundle_root(site, task))
+        if not m["fallback"] and not bundle_exists(spark, os.path.join(folder, task)):
+            save_bundle(spark, os.path.join(folder, task), *load_bundle(spark, os.path.join(_bundle_root(site, task), m["data"])))
+    return folder
+
+
+def score_with_bundles(spark: SparkSession, site_dir: str, folder: str, bundle_codes: bool = False) -> DataFrame:
+    """Score each task's test rows with the bundles in ``folder``, store the predictions and report on them.
+
+    Only the bundles and this site's tables are read, and nothing is trained. Tasks whose
+    model or vocabulary is missing are skipped. Whether a code is numeric, which names its
+    feature, is judged on this site's test encounters; with ``bundle_codes``, codes that the
+    bundle's own site has seen keep the features they had there. Features that the bundle
+    doesn't know are dropped, missing ones stay empty. Returns the stored predictions and
+    n_known, the counted events of features that the bundle knows.
+    """
+    site = Site(spark, site_dir)
+    test = build_cohorts(spark, site_dir).filter(F.col("split") == "test")
     events = event_store(site, test.select("hospitalization_join_id").distinct(), scope="holdout")
-    outs = []
+    found = {}
     for task in C.TASKS:
-        m = read_manifest(spark, _bundle_root(source, task))
-        if not m or m.get("fallback") or not bundle_exists(spark, os.path.join(_bundle_root(source, task), m["data"])):
+        bundle = os.path.join(folder, task)
+        if not bundle_exists(spark, bundle):
             continue
-        model, vocab, extras, params = load_bundle(spark, os.path.join(_bundle_root(source, task), m["data"]))
+        model, vocab, extras, params = load_bundle(spark, bundle)
+        if extras != EXTRAS:
+            raise ValueError(f"the bundle of {task} wants the columns {extras}; this version adds {EXTRAS}")
         cohort = test.filter(F.col("task") == task).withColumnRenamed("label", C.LABEL_COLUMNS[task])
-        scoped = EVT.restrict_events(events, cohort)
-        shipped = spark.createDataFrame(params["code_map"], "code string, feature string")
-        unseen = FT.code_map(scoped).select("code", "feature").join(shipped, "code", "left_anti")
-        cmap = shipped.unionByName(unseen)
-        counts = _holdout_counts(site, task, cohort, scoped, cmap)
-        vdf = spark.createDataFrame(list(zip(vocab, range(len(vocab)))), "feature string, idx int")
-        frame = training_frame_of(cohort, C.LABEL_COLUMNS[task], FT.feature_vectors(cohort, counts, vdf))
-        preds = MD.score(model, MD.with_features(frame))
-        out = preds.join(cohort.select("prediction_id", F.col(C.LABEL_COLUMNS[task]).alias("_label")), "prediction_id")
-        out = out.select(F.lit(task).alias("task"), "prediction_id", "hospitalization_id", "hospitalization_join_id",
-                         "split", F.col("_label").cast("int").alias("label"), "y_prob",
-                         (F.col("y_prob") >= 0.5).cast("int").alias("y_pred"))
-        stored = write_once(out, os.path.join(site_local_root(spark, site_dir), "holdout", "predictions", task),
-                            {"bundle": m["key"], "predictions": prediction_set_key(cohort)})
-        write_report(spark, os.path.join(shareable_root(spark, site_dir), "reports_holdout"), task,
-                     _scored_rows_for_report(stored, cohort, task))
-        outs.append(stored)
-    if not outs:
-        return spark.createDataFrame([], "task string, prediction_id string, hospitalization_id string, "
-                                         "hospitalization_join_id string, split string, label int, y_prob double, "
-                                         "y_pred int")
-    return reduce(DataFrame.unionByName, outs)
-
-
-def _holdout_counts(site: Site, task: str, cohort: DataFrame, scoped: DataFrame, cmap: DataFrame) -> DataFrame:
-    """Holdout counts, cached under their own root and refused when built for other rows."""
-    from ..sources.store import StaleCacheError
-    path = os.path.join(site_local_root(site.spark, site.site_dir), "holdout", "counts", task)
-    key = {"scope": "holdout", "predictions": prediction_set_key(cohort),
-           "sources": source_listing(site.spark, site.site_dir, EVENT_TABLES)}
-    m = read_manifest(site.spark, path)
-    if m is not None and m["key"].get("predictions") != key["predictions"]:
-        raise StaleCacheError(f"cached holdout counts of {task} were not built for exactly these holdout rows")
-    return write_once(FT.point_in_time_counts(scoped, cohort, cmap), path, key)
+        cmap, codes = None, "site"
+        if bundle_codes:
+            shipped, codes = spark.createDataFrame(params["code_map"], "code string, feature string"), _digest(params["code_map"])
+            unseen = FT.code_map(EVT.restrict_events(events, cohort)).select("code", "feature").join(shipped, "code", "left_anti")
+            cmap = shipped.unionByName(unseen)
+        counts = cached_counts(site, task, cohort, events, "holdout", cmap, os.path.join("holdout", "counts"), codes=codes)
+        columns = spark.createDataFrame(list(zip(vocab, range(len(vocab)))), "feature string, idx int")
+        frame = training_frame_of(cohort, C.LABEL_COLUMNS[task], FT.feature_vectors(cohort, counts, columns))
+        known = counts.join(F.broadcast(columns), "feature", "left_semi").groupBy("prediction_id").agg(F.sum("n").alias("_n"))
+        out = (_predictions(MD.score(model, MD.with_features(frame)), cohort, task).join(known, "prediction_id", "left")
+               .withColumn("n_known", F.coalesce("_n", F.lit(0)).cast("long")).drop("_n"))
+        key = {"bundle": _digest([vocab, params, model.uid]), "codes": codes, "predictions": prediction_set_key(cohort),
+               "sources": source_listing(spark, site_dir, COUNT_TABLES)}
+        found[task] = write_once(out, os.path.join(site_local_root(spark, site_dir), "holdout", "predictions", task), key)
+    _report_on(site, found, "reports_holdout")
+    empty = spark.createDataFrame([], "task string, prediction_id string, hospitalization_id string, hospitalization_join_id string, "
+                                      "split string, label int, y_prob double, y_pred int, n_known long")
+    return reduce(DataFrame.unionByName, found.values(), empty)
+
+
+def infer_holdout(spark: SparkSession, site_dir: str, folder: str | None = None, params: MD.TreeParams | None = None) -> DataFrame:
+    """Score each task's test split with the bundles in ``folder`` and report on it.
+
+    Without a folder, models trained on these tables stand in for shipped ones.
+    """
+    if folder is None:
+        trained = _digest([source_listing(spark, site_dir, COUNT_TABLES), (params or MD.TreeParams()).to_dict()])[:12]
+        folder = ship_bundles(spark, site_dir, os.path.join(site_local_root(spark, site_dir), "shipped", trained), params)
+    return score_with_bundles(spark, site_dir, folder, bundle_codes=True).drop("n_known")
+
+
+def external_validation(spark: SparkSession, site_dir: str, folder: str) -> DataFrame:
+    """Validate models trained elsewhere on this site's test rows, from the bundles in ``folder`` alone.
+
+    Counts are those of a holdout-only preparation of this site. Returns task, prediction_id,
+    hospitalization_join_id, label, n_known and y_prob.
+    """
+    return score_with_bundles(spark, site_dir, folder).select("task", "prediction_id", "hospitalization_join_id", "label", "n_known", "y_prob")

@@ -85,7 +85,8 @@ def work_root(spark: SparkSession, site_dir: str) -> str:
     so reruns find earlier outputs and a new version never reads an old one.
     """
     base = _conf(spark, WORK_ROOT_CONF) or os.path.join(shared_dir(spark), "cohortspark")
-    key = hashlib.sha1(os.path.abspath(site_dir).encode()).hexdigest()[:12]
+    site = site_dir if "://" in site_dir else os.path.abspath(site_dir)
+    key = hashlib.sha1(site.encode()).hexdigest()[:12]
     return os.path.join(base, f"v-{code_fingerprint()}", f"site-{key}")
 
 

@@ -26,58 +26,38 @@ class StaleCacheError(RuntimeError):
     """A stored output exists but was built for other inputs."""
 
 
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    """The file system that Spark itself uses for ``path``, and the path on it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if _is_local(path):
-        lp = _local(path)
-        if not os.path.exists(lp):
-            return None
-        with open(lp, encoding="utf-8") as f:
-            return f.read()
+    """The text of a small file, None if there is no such file."""
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (temporary name, then rename)."""
-    if _is_local(path):
-        lp = _local(path)
-        os.makedirs(os.path.dirname(lp), exist_ok=True)
-        tmp = f"{lp}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as f:
-            f.write(text)
-        os.replace(tmp, lp)
-        return
+    """Write a small text file: a temporary one first, which then replaces ``path`` at once or raises an error."""
     fs, p = _hadoop_fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    fs.mkdirs(p.getParent())
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    tmp = hadoop.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    fs.rename(tmp, p)
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    tmp, p = fs.makeQualified(tmp), fs.makeQualified(p)
+    hadoop.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(tmp, p, options)
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict | None:
