@@ -5,8 +5,8 @@ both. Only the changed texts are tokenised, and a batch is stored as its signed
 few rows. Totals are the sums over all committed batches.
 
 A batch counts once it has a commit file, which names the folder of its sums. The file
-is created only if there is none, so a batch that is sent again, or twice at once, or
-after a job broke off, counts once.
+appears complete or not at all, and only if there is none, so a batch that is sent again, or
+twice at once, or after a job broke off, counts once.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from __future__ import annotations
 import base64
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +67,8 @@ class TokenRollup:
         Null texts have no tokens but count as documents; null sources and languages are
         groups of their own; rows without a sign or with an unknown tokenizer are an error.
         """
-        files, commit = self._file(f"{self.path}/commits/{batch_id}")
+        # Spark skips files whose names start with a dot or an underscore, so ids never stand first.
+        files, commit = self._file(f"{self.path}/commits/batch-{quote(batch_id, safe='')}")
         if files.exists(commit):
             return False
         sums = changes.select(F.col("sign").cast("int").alias("sign"), *(F.col(c).cast("string").alias(c) for c in (*GROUP, "text")))
@@ -73,14 +76,20 @@ class TokenRollup:
         (sums.mapInArrow(_count_tokens(self.ranks), _SUMS).groupBy(*GROUP)
          .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
          .write.parquet(f"{self.path}/sums/{folder}"))
+        waiting = self._file(f"{self.path}/waiting/{folder}")[1]
+        out = files.create(waiting, False)
+        out.write(bytearray(folder.encode()))
+        out.close()
+        files.mkdirs(commit.getParent())
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        names = hadoop.FileContext.getFileContext(files.makeQualified(commit).toUri(), context._jsc.hadoopConfiguration())
         try:
-            out = files.create(commit, False)
-        except Exception:
+            names.rename(files.makeQualified(waiting), files.makeQualified(commit), context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+        except Py4JJavaError:
             if files.exists(commit):
                 return False
             raise
-        out.write(bytearray(folder.encode()))
-        out.close()
         return True
 
     def totals(self) -> DataFrame:
