@@ -5,8 +5,8 @@ text in order: text stays (with control strings escaped), an attachment becomes
 numbered placeholder, and its reference and the tokens that it expands to are recorded.
 Turns are marked as ``<|im_start|>role``, line break, content, ``<|im_end|>``, line break.
 
-A control string starts with ``<|``. Inside content, ``<``, any number of backslashes
-and ``|`` get one more backslash, so no content can end a turn, and taking one backslash
+A control string starts with ``<|``. Inside roles and content, ``<``, any number of backslashes
+and ``|`` get one more backslash, so neither can end a turn, and taking one backslash
 away restores it exactly.
 """
 
@@ -57,7 +57,7 @@ def format_chats(messages: DataFrame) -> DataFrame:
     attached = F.transform(F.filter(parts, lambda p: p["type"].isin(*UNIT_TOKENS)), lambda p: F.struct(
         p["type"].alias("type"), p["ref"].alias("ref"),
         (F.coalesce(p["units"], F.lit(1)) * _unit_tokens(p["type"])).cast("long").alias("tokens")))
-    turns = messages.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+    turns = messages.select("conv_id", "turn", escape(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role"),
                             F.array_join(F.transform(parts, _visit), "").alias("content"), attached.alias("attached"))
     chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "content", "attached"))).alias("turns"))
     pieces = F.flatten(F.transform("turns", lambda t: F.array(
