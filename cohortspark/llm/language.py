@@ -82,6 +82,8 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     grams, scripts = np.full((BUCKETS, len(languages)), 0.5), np.zeros((len(_NAMES), len(languages)))
+    if not languages:
+        return languages, np.zeros((BUCKETS, 0), np.float32), np.zeros((len(_NAMES), 0), bool)
     found = counts.toPandas()
     at = found["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
     for kind, table in enumerate((grams, scripts)):
@@ -132,7 +134,7 @@ def _label(languages: list[str], grams: np.ndarray, allowed: np.ndarray):
                 scores = (sums[words.end] - sums[words.start]).astype(np.float32)
                 fits = allowed[_word_scripts(data, words)]
                 scores[~fits & fits.any(axis=1, keepdims=True)] -= 50
-                labels = viterbi(scores, words.first)
+                labels = viterbi(scores, words.first) if languages else np.zeros(len(words.start), np.int16)
                 size = words.end - words.start
                 lang, share, spans = [], [], []
                 for a, b, none in zip(words.first[:-1], words.first[1:], blank):
@@ -154,7 +156,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep: list[str]) ->
     """Label the words of every text of ``docs`` with languages learned from ``labelled`` (text, lang).
 
     Returns the columns ``keep`` of ``docs`` as struct ``row``, lang_pred (the language with
-    most text, ``und`` if the text is null or has no letter), score (its share of the text, 0
+    most text, ``und`` if the text is null or has no letter or nothing is labelled), score (its share of the text, 0
     to 1) and spans (language and number of words of each stretch).
     """
     languages, grams, allowed = train(labelled)
