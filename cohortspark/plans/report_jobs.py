@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import __version__
+from ..operators import encounters as E
 from ..operators import evaluation as EV
 from ..operators import metrics as M
+from ..operators import recalibration as RC
+from ..session import checkpoint
 from ..sources.store import ID_COLUMNS, write_text
 from .cohort_jobs import shareable_root
 from .context import Site
@@ -235,6 +238,21 @@ def bootstrap_ci(spark, site_dir):
     return bootstrap_ci_of(eval_rows(spark, site_dir))
 
 
+def recalibrate_scores(spark: SparkSession, site_dir: str) -> DataFrame:
+    """Recalibrate shipped scores of later stays on the outcomes of earlier ones, per task and model version.
+
+    The hourly screening task is left out. Labels of the recalibrated stays play no part.
+    """
+    site = Site(spark, site_dir)
+    groups = ["task_name", "model_version"]
+    rows = EV.scored_rows(site.tables.risk_scores).filter((F.col("task_name") != "sepsis") & ~F.isnan("y_prob"))
+    rows = E.attach_encounter(rows, site.index).withColumnRenamed("hospitalization_join_id", "stay_id").select(
+        "score_id", *groups, "stay_id", "prediction_dttm", "y_prob", "label")
+    rows = checkpoint(RC.with_earlier_stays(rows, groups))
+    return RC.isotonic_scores(rows.filter("fits"), rows.filter("not fits"), groups).select(
+        "score_id", *groups, "stay_id", "y_prob", "label", "y_cal")
+
+
 def task_definition_sha256(task: str) -> str:
     return hashlib.sha256(TASK_DEFINITIONS[task].encode()).hexdigest()
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ..functions.timecols import US_PER_HOUR, floor_div, ntz_micros, to_site_time
 from ..operators import events as EV
 from ..operators import features as FT
-from ..operators.evaluation import distinct_scores
+from ..operators.encounters import attach_encounter
+from ..operators.evaluation import distinct_scores, threshold_of
 from ..session import work_root
 from ..sources.schemas import EVENT_COLUMNS, SITE_SCHEMAS
 from ..sources.store import read_text, write_text
@@ -70,39 +71,28 @@ def stream_event_append(spark: SparkSession, site_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ keyed updates
 
 def _batch_writer(root: str):
-    """foreachBatch sink: each batch's rows under batch=<id>, committed by a marker file."""
+    """foreachBatch sink: each batch's rows in a folder of their own, committed by a file that names it."""
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        folder = os.path.join(root, f"batch={batch_id}")
-        if read_text(spark, os.path.join(root, f"_committed_{batch_id}")) is not None:
+        commit = f"{root}/commits/{batch_id}"
+        if read_text(df.sparkSession, commit) is not None:
             return
-        attempt = os.path.join(folder, f"attempt-{os.urandom(6).hex()}")
-        df.write.mode("errorifexists").parquet(attempt)
-        write_text(spark, os.path.join(root, f"_committed_{batch_id}"), os.path.basename(attempt))
+        attempt = os.urandom(6).hex()
+        df.write.mode("errorifexists").parquet(f"{root}/rows/batch={batch_id}/attempt=a{attempt}")
+        write_text(df.sparkSession, commit, f"{batch_id} a{attempt}")
     return write
 
 
 def latest_per_key(spark: SparkSession, root: str, keys: list, schema: str) -> DataFrame:
-    """The committed update rows, newest batch per key."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = []
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("_committed_"):
-                b = int(name[len("_committed_"):])
-                attempt = read_text(spark, os.path.join(root, name)).strip()
-                parts.append((b, os.path.join(root, f"batch={b}", attempt)))
-    if not parts:
+    """The committed update rows, newest batch per key. All batches are read as one table."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/commits")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
-    dfs = [spark.read.schema(schema).parquet(p).withColumn("_batch", F.lit(b)) for b, p in parts]
-    allrows = dfs[0]
-    for d in dfs[1:]:
-        allrows = allrows.unionByName(d)
-    latest = allrows.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
-    return allrows.join(latest, [*keys, "_batch"]).drop("_batch")
+    part = F.split("value", " ")
+    commits = spark.read.text(f"{root}/commits").select(part[0].cast("long").alias("batch"), part[1].alias("attempt"))
+    rows = spark.read.schema(f"{schema}, batch long, attempt string").parquet(f"{root}/rows").join(F.broadcast(commits), ["batch", "attempt"])
+    columns = [c for c in rows.columns if c not in ("batch", "attempt", *keys)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("_row"))
+    return latest.select(*keys, "_row.*")
 
 
 # ------------------------------------------------------------------ hourly counts
@@ -182,3 +172,26 @@ def stream_score_monitor(spark: SparkSession, site_dir: str, zone: str | None =
                          "sum_y_prob double, n_y_prob long, n_late long")
     return out.select("task_name", "model_version", "score_date", "n_scores", "n_null",
                       F.try_divide(F.col("sum_y_prob"), F.col("n_y_prob")).alias("mean_y_prob"), "n_late")
+
+
+# ------------------------------------------------------------------ first alerts
+
+def stream_first_alert(spark: SparkSession, site_dir: str, max_files: int | None = None) -> DataFrame:
+    """Per task and stay, the first time a score reached the task's clinical threshold, kept as scores stream in.
+
+    A score that arrives late replaces the first alert if its prediction is earlier, and a
+    replayed one counts once. The state holds one row per alerting score id, to know replays,
+    and one per stay. The scored stays' encounters are looked up in the stored index.
+    """
+    site = Site(spark, site_dir)
+    root = stream_root(spark, site_dir, "first_alerts")
+    scores = read_stream(spark, site_dir, "risk_scores", max_files)
+    alerts = distinct_scores(scores.filter(~F.isnan("y_prob") & (F.col("y_prob") >= threshold_of())))
+    stays = attach_encounter(alerts, site.index).groupBy("task_name", F.col("hospitalization_join_id").alias("stay_id"))
+    first = stays.agg(F.min(F.struct("prediction_dttm", "score_id", "y_prob")).alias("first"), F.count(F.lit(1)).alias("n_alerts"))
+    updates = os.path.join(root, "updates")
+    _run(first.select("task_name", "stay_id", "first.*", "n_alerts").writeStream.outputMode("update").foreachBatch(_batch_writer(updates)),
+         os.path.join(root, "checkpoint"))
+    found = latest_per_key(spark, updates, ["task_name", "stay_id"], "task_name string, stay_id string, prediction_dttm timestamp_ntz, "
+                                                                     "score_id long, y_prob double, n_alerts long")
+    return found.withColumnRenamed("prediction_dttm", "first_alert_dttm")
