@@ -1,5 +1,7 @@
 """Text normalisation of category values and code levels."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def norm(c) -> Column:
     return F.regexp_replace(F.lower(F.trim(c)), r"[ \-]+", "_")
 
 
+def norm_text(text: str) -> str:
+    """``norm`` for a setting's text."""
+    return re.sub(r"[ \-]+", "_", text.strip(" ").lower())
+
+
 def trim_lower(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.lower(F.trim(c))

@@ -90,11 +90,6 @@ def date_split(rows: DataFrame, train_end: str, test_start: str) -> DataFrame:
             .filter(F.col("split").isNotNull()))
 
 
-def with_split(keyed: DataFrame, train_fraction: float = 0.75) -> DataFrame:
-    splits = block_split(keyed, train_fraction).select("hospitalization_join_id", "split")
-    return keyed.join(splits, "hospitalization_join_id")
-
-
 def died_in_encounter(hosp: DataFrame, index: DataFrame) -> DataFrame:
     """label_mortality per encounter: any member discharged 'expired'."""
     return (hosp.select("hospitalization_id", "discharge_category").join(index, "hospitalization_id")

@@ -16,7 +16,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import level_or_unk, norm, trim_lower
+from ..functions.text import level_or_unk, norm, norm_text, trim_lower
 from ..functions.timecols import to_site_time
 from ..session import broadcast_if_small
 from ..sources.schemas import EVENT_COLUMNS
@@ -113,8 +113,9 @@ def default_domains() -> list[Domain]:
 def domains_from_settings(settings: dict) -> list[Domain]:
     """Domains to extract from a settings mapping such as ``{"vitals": {}, "assessments": {"categories": [...]}}``.
 
-    Only the named domains are extracted; ``{}`` keeps every category of a domain,
-    otherwise the normalised category must be among ``categories``.
+    Only the named domains are extracted; ``{}`` keeps every category of a domain, otherwise
+    only ``categories``, compared after both are normalised ("GCS Total" is gcs_total). In the
+    respiratory domain, a category is the name of a setting, such as "peep_set" or "device_category".
     """
     known = {d.name: d for d in default_domains()}
     out = []
@@ -122,7 +123,7 @@ def domains_from_settings(settings: dict) -> list[Domain]:
         d = known[name]
         cats = (opts or {}).get("categories")
         out.append(Domain(d.name, d.table, d.time_col, d.category_col, d.emit,
-                          [c.strip().lower() for c in cats] if cats else None))
+                          [norm_text(c) for c in cats] if cats else None))
     return out
 
 
@@ -144,6 +145,8 @@ def emit_domain(raw: DataFrame, domain: Domain, index: DataFrame, zone: str) ->
             rows = rows.filter(norm(domain.category_col).isin(domain.categories))
     rows = rows.withColumn("_t", to_site_time(domain.time_col, zone))
     ev = domain.emit(rows)
+    if not domain.category_col and domain.categories is not None:
+        ev = ev.filter(F.split("code", "//")[1].isin(domain.categories))
     idx = index.select("hospitalization_id", "hospitalization_join_id", F.col("patient_id").alias("subject_id"))
     return ev.join(idx, "hospitalization_id").select(
         "subject_id", F.col("_t").alias("time"), "code", "numeric_value", "text_value",

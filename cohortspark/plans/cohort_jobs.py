@@ -159,7 +159,8 @@ def table_one_of(cohort: DataFrame, label_col: str) -> DataFrame:
 
     Age quartiles are exact lower percentiles (percentile_disc: the smallest age
     with at least p of the rows at or below it); the aggregate keeps one count per
-    distinct age, so its state stays small however many rows a group has.
+    distinct age, so its state stays small however many rows a group has. Their n is the
+    group's rows with an age, and like all cells they are hidden below ten.
     """
     base = cohort.select(
         "hospitalization_join_id", "age_at_admission",
@@ -175,10 +176,10 @@ def table_one_of(cohort: DataFrame, label_col: str) -> DataFrame:
                  F.lit(None).cast("double").alias("value")),
         F.struct(F.lit("stays").alias("variable"), F.lit("").alias("level"), F.col("_stays").alias("n"),
                  F.lit(None).cast("double").alias("value")))).alias("r")).select(*g, "r.*")
-    q = base.groupBy(*g).agg(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY age_at_admission)").alias(k)
+    q = base.groupBy(*g).agg(F.count("age_at_admission").alias("_ages"), *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY age_at_admission)").alias(k)
                                for k, p in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)]])
     ages = q.select(*g, F.explode(F.array(*[
-        F.struct(F.lit("age").alias("variable"), F.lit(k).alias("level"), F.lit(None).cast("long").alias("n"),
+        F.struct(F.lit("age").alias("variable"), F.lit(k).alias("level"), F.col("_ages").alias("n"),
                  F.col(k).cast("double").alias("value")) for k in ["q1", "median", "q3"]])).alias("r")).select(*g, "r.*")
     cats = (base.select(*g, F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("level"))
                                                   for c in C.DEMOGRAPHICS])).alias("r"))
@@ -186,11 +187,11 @@ def table_one_of(cohort: DataFrame, label_col: str) -> DataFrame:
             .join(sizes.select(*g, "_rows"), g)
             .select(*g, "variable", "level", "n", (F.col("n") / F.col("_rows")).alias("value")))
     out = counts.unionByName(ages).unionByName(cats)
-    small = F.col("n").isNotNull() & (F.col("n") < SMALL_CELL)
+    small = F.col("n") < SMALL_CELL
     return out.select(*g, "variable", "level",
                       F.when(small, None).otherwise(F.col("n")).cast("long").alias("n"),
                       F.when(small, None).otherwise(F.col("value")).cast("double").alias("value"),
-                      F.coalesce(small, F.lit(False)).alias("suppressed"))
+                      small.alias("suppressed"))
 
 
 def _sha1_stream(batches, what: str):
@@ -238,27 +239,26 @@ def fingerprint_of(cohorts: DataFrame) -> DataFrame:
                     F.coalesce("predictions_sha1", F.lit(empty)).alias("predictions_sha1")))
 
 
-def build_cohorts(spark: SparkSession, site_dir: str) -> DataFrame:
+def build_cohorts(spark: SparkSession, site_dir: str, split_dates: tuple[str, str] | None = None) -> DataFrame:
     """The five task cohorts, written per task to the site-local area, with shareable summaries.
 
     Table one and cohort counts (small cells suppressed) go to the shareable area.
-    Outputs are reused when their key (input listing and settings) is unchanged.
+    Outputs are reused when their key (input listing and settings) is unchanged. With
+    ``split_dates``, encounters are split by date and everything is stored apart.
     """
-    site = Site(spark, site_dir)
+    site = Site(spark, site_dir, split_dates=split_dates)
     key = site.cohort_key
-    share = shareable_root(spark, site_dir)
+    share = os.path.join(shareable_root(spark, site_dir), site.area)
     # shared encounter tables first, then the task cohorts (each stored by the site) as concurrent jobs
     site.index, site.profile, site.icu_instants, site.mortality
     with ThreadPoolExecutor(max_workers=len(C.TASKS)) as pool:
         stored = list(pool.map(site.cohort, C.TASKS))
     cohorts = C.union_tasks(dict(zip(C.TASKS, stored)))
     counts = cohort_counts_of(cohorts, site.index)
-    small = F.col("n_rows") < SMALL_CELL
-    shared_counts = counts.select(
-        "task", "split_group",
-        *[F.when(small & (F.col(c) > 0), None).otherwise(F.col(c)).alias(c)
-          for c in ["n_rows", "n_encounters", "n_hospitalizations"]],
-        (small & (F.col("n_rows") > 0)).alias("suppressed"))
+    numbers = ["n_rows", "n_encounters", "n_hospitalizations"]
+    small = F.least(*numbers).between(1, SMALL_CELL - 1)
+    shared_counts = counts.select("task", "split_group", *[
+        F.when(F.col(c).between(1, SMALL_CELL - 1), None).otherwise(F.col(c)).alias(c) for c in numbers], small.alias("suppressed"))
     outputs = [(shared_counts, os.path.join(share, "cohort_counts"))] + [
         (table_one_of(df, C.LABEL_COLUMNS[task]), os.path.join(share, task, "table_one"))
         for task, df in zip(C.TASKS, stored)]

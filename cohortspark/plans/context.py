@@ -20,13 +20,17 @@ class Site:
     """Everything derived from one site's raw tables, computed at most once per run.
 
     Parameters are the library's named choices: the site zone, the stitching gap,
-    the daily prediction hour and the train fraction.
+    the daily prediction hour and the train fraction. With ``split_dates`` (last day of
+    training, first day of testing), encounters are split by these dates instead, and the
+    cohorts are stored apart from the usual ones.
     """
 
     def __init__(self, spark: SparkSession, site_dir: str, zone: str = SITE_ZONE, gap_hours: float = 6.0,
-                 daily_hour: int = 7, train_fraction: float = 0.75):
+                 daily_hour: int = 7, train_fraction: float = 0.75,
+                 split_dates: tuple[str, str] | None = None):
         self.spark, self.site_dir, self.zone = spark, site_dir, zone
         self.gap_hours, self.daily_hour, self.train_fraction = gap_hours, daily_hour, train_fraction
+        self.split_dates = split_dates
         self.tables = SiteTables(spark, site_dir)
 
     def _shared(self, name: str, df: DataFrame, tables: list) -> DataFrame:
@@ -74,17 +78,23 @@ class Site:
     @cached_property
     def cohort_key(self) -> dict:
         return {"sources": source_listing(self.spark, self.site_dir, self.COHORT_TABLES),
-                "settings": [self.zone, self.gap_hours, self.daily_hour, self.train_fraction]}
+                "settings": [self.zone, self.gap_hours, self.daily_hour, self.split_dates and list(self.split_dates) or self.train_fraction]}
+
+    @property
+    def area(self) -> str:
+        """Folder, within the site-local area, of what depends on the split."""
+        return f"split_{'_'.join(self.split_dates)}/" if self.split_dates else ""
 
     def cohort_path(self, task: str) -> str:
-        return f"{work_root(self.spark, self.site_dir)}/site_local/{task}/cohort"
+        return f"{work_root(self.spark, self.site_dir)}/site_local/{self.area}{task}/cohort"
 
     def _store(self, task: str, df: DataFrame) -> DataFrame:
         """Each task cohort is written once to the site-local area and read back by every job."""
         return write_once(df, self.cohort_path(task), self.cohort_key)
 
     def _finish(self, rows: DataFrame, label_col: str) -> DataFrame:
-        return C.with_split(rows, self.train_fraction).select(*C.cohort_columns(label_col))
+        split = C.date_split(rows, *self.split_dates) if self.split_dates else C.block_split(rows, self.train_fraction).drop("first_prediction_dttm")
+        return rows.join(split, "hospitalization_join_id").select(*C.cohort_columns(label_col))
 
     @cached_property
     def mortality_keys(self) -> DataFrame:

@@ -8,6 +8,7 @@ import json
 import math
 import os
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -21,6 +22,8 @@ from ..operators import events as EVT
 from ..operators import features as FT
 from ..operators import metrics as M
 from ..operators import model as MD
+from ..operators.events import domains_from_settings
+from ..session import checkpoint
 from ..sources.bundle import bundle_exists, load_bundle, save_bundle
 from ..sources.site_tables import source_listing
 from ..sources.store import read_manifest, stored, write_once, write_text
@@ -101,14 +104,22 @@ def trained_bundle(site: Site, task: str, params: MD.TreeParams | None = None, s
     cohort = _stored_cohort(spark, site.site_dir, task)
     key = {"predictions": prediction_set_key(cohort), "params": params.to_dict(), "vocab": vocab,
            "sources": source_listing(spark, site.site_dir, COUNT_TABLES), "search": search and search.to_dict()}
-    root = _bundle_root(site, task)
+    folder, model, stats = stored_bundle(spark, _bundle_root(site, task), key, task_frame(site, task), vocab, params, search,
+                                         lambda: FT.code_map(EVT.restrict_events(event_store(site), cohort)))
+    return model, vocab, stats, folder
+
+
+def stored_bundle(spark: SparkSession, root: str, key: dict, frame: DataFrame, vocab: list, params: MD.TreeParams,
+                  search: Search | None, codes: Callable[[], DataFrame]):
+    """The bundle in ``root`` if it has this key, else one fitted on the frame's train rows; (folder, model, stats).
+
+    Without rows of both classes or without columns, the folder and the model are None.
+    """
     m = read_manifest(spark, root)
     if m and m.get("key") == key:
-        if m.get("fallback"):
-            return None, vocab, m["stats"], None
-        model, _, _, _ = load_bundle(spark, os.path.join(root, m["data"]))
-        return model, vocab, m["stats"], os.path.join(root, m["data"])
-    train = task_frame(site, task).filter(F.col("split") == "train")
+        folder = None if m["fallback"] else os.path.join(root, m["data"])
+        return folder, load_bundle(spark, folder)[0] if folder else None, m["stats"]
+    train = frame.filter(F.col("split") == "train")
     stats = train_stats(train)
     model, run = None, f"bundle-{_digest(key)[:12]}-{os.urandom(4).hex()}"
     if trainable(stats):
@@ -117,16 +128,12 @@ def trained_bundle(site: Site, task: str, params: MD.TreeParams | None = None, s
             params, stats = search.chosen(best, params), {**stats, "n_trials": search.n_trials, "cv_auroc": best["cv_auroc"]}
         model = fit(train, params, stats)
         stats["n_trees"] = model.getNumTrees
-    folder = os.path.join(root, run) if model is not None else None
-    if folder:
-        cmap = FT.code_map(EVT.restrict_events(event_store(site), cohort))
-        save_bundle(spark, folder, model, vocab, EXTRAS,
-                    {**params.to_dict(), "task": task, "stats": stats,
-                     "code_map": [[r["code"], r["feature"]] for r in cmap.collect()]})
+        save_bundle(spark, os.path.join(root, run), model, vocab, EXTRAS,
+                    {**params.to_dict(), "stats": stats, "code_map": [[r["code"], r["feature"]] for r in codes().collect()]})
     stats = {**stats, "params": params.to_dict()}
     write_text(spark, os.path.join(root, "_MANIFEST.json"),
                json.dumps({"key": key, "data": run, "stats": stats, "fallback": model is None}, sort_keys=True))
-    return model, vocab, stats, folder
+    return os.path.join(root, run) if model else None, model, stats
 
 
 def score_frame(model, frame: DataFrame, prior: float | None = None) -> DataFrame:
@@ -404,3 +411,38 @@ def external_validation(spark: SparkSession, site_dir: str, folder: str) -> Data
     hospitalization_join_id, label, n_known and y_prob.
     """
     return score_with_bundles(spark, site_dir, folder).select("task", "prediction_id", "hospitalization_join_id", "label", "n_known", "y_prob")
+
+
+#: Domains of a model that needs no medication or ventilator data, and of the assessments only two scores.
+CORE_DOMAINS = {"vitals": {}, "labs": {}, "assessments": {"categories": ["GCS Total", "RASS"]}}
+
+
+def retrain_task(spark: SparkSession, site_dir: str, task: str = "mortality", train_end: str = "2024-04-30",
+                 test_start: str = "2024-06-01", domains: dict | None = None, vocab: DataFrame | None = None,
+                 params: MD.TreeParams | None = None) -> DataFrame:
+    """Retrain one task with date cut-offs, event domains and a vocabulary of its own; other tasks stay as they are.
+
+    Encounters whose first prediction lies between the dates drop out. Only the chosen domains'
+    events (by default ``CORE_DOMAINS``) of the others are extracted. Model columns are the
+    vocabulary (feature, idx; by default the whole site's) and age, so they don't depend on the
+    domains. The bundle, the events and the counts are stored apart from those of usual
+    training. Returns per prediction its keys, split, label, n_events (all extracted events
+    before it), the number of columns and the score, which is the train prevalence if no
+    model can be fitted.
+    """
+    site = Site(spark, site_dir, split_dates=(train_end, test_start))
+    settings = CORE_DOMAINS if domains is None else domains
+    cohort = site.cohort(task)
+    columns = store_vocab(Site(spark, site_dir)) if vocab is None else vocab
+    names, params = vocab_list(columns), params or MD.TreeParams()
+    area = os.path.join(site.area, f"domains-{_digest(settings)[:12]}")
+    events = event_store(site, cohort, os.path.join(area, task), domains_from_settings(settings))
+    counts = cached_counts(site, task, cohort, events, "all", area=os.path.join(area, "counts"))
+    frame = checkpoint(training_frame_of(cohort, C.LABEL_COLUMNS[task], FT.feature_vectors(cohort, counts, columns)))
+    key = {"predictions": prediction_set_key(cohort), "params": params.to_dict(), "vocab": names, "domains": settings,
+           "sources": source_listing(spark, site_dir, COUNT_TABLES)}
+    root = os.path.join(site_local_root(spark, site_dir), area, "models", task)
+    _, model, _ = stored_bundle(spark, root, key, frame, names, params, None, lambda: FT.code_map(events))
+    earlier = counts.groupBy("prediction_id").agg(F.sum("n").alias("_n"))
+    return score_frame(model, frame, _prior(frame)).join(earlier, "prediction_id", "left").select(
+        "prediction_id", "hospitalization_join_id", "split", "label", F.coalesce("_n", F.lit(0)).cast("long").alias("n_events"), "width", "y_prob")

@@ -58,19 +58,19 @@ def test_event_store_skips_unchanged_and_counts_guard(spark, sf001):
 
 
 def test_prepare_site_holdout_rows(spark, sf001, tmp_path):
+    """Features may be named by fewer events, but each test prediction counts as many."""
     from cohortspark.plans import feature_jobs
     from cohortspark.plans.context import Site
-    full = feature_jobs.prepare_site(spark, sf001).toPandas()
+    sums = lambda df: df.groupBy("task", "prediction_id").agg(F.sum("n").alias("n"))
+    tests = Site(spark, sf001).cohorts.filter(F.col("split") == "test").select("task", "prediction_id")
+    want = sums(feature_jobs.prepare_site(spark, sf001)).join(tests, ["task", "prediction_id"]).collect()
     old = spark.conf.get("spark.cohortspark.workRoot")
     spark.conf.set("spark.cohortspark.workRoot", str(tmp_path / "holdout-root"))
     try:
-        hold = feature_jobs.prepare_site(spark, sf001, holdout_only=True).toPandas()
+        hold = sums(feature_jobs.prepare_site(spark, sf001, holdout_only=True)).collect()
     finally:
         spark.conf.set("spark.cohortspark.workRoot", old)
-    tests = Site(spark, sf001).cohorts.filter(F.col("split") == "test").select("task", "prediction_id").toPandas()
-    want = full.merge(tests, on=["task", "prediction_id"])
-    key = ["task", "prediction_id", "feature", "n"]
-    assert sorted(map(tuple, hold[key].values)) == sorted(map(tuple, want[key].values))
+    assert sorted(map(tuple, hold)) == sorted(map(tuple, want)) and want
 
 
 def test_schema_problems_fail(spark, tmp_path):
