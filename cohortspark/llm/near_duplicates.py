@@ -11,8 +11,9 @@ Documents with equal shingle sets are first merged into classes. Classes that ag
 in a band meet in a bucket. Each is first compared with the most widely matched centre of
 its buckets, then with the next 31, 992, ... centres, and only while a bucket still holds
 unconnected classes. So a group of thousands of copies costs about one
-comparison a member. A later pair is compared in full only if enough of its sketch agrees,
-so thousands of texts that are just not similar enough don't all meet in full.
+comparison a member. A later pair meets only in the first bucket that both share, and only if
+enough of two larger sketches agrees, so thousands of texts that are just not similar enough
+don't all meet in full.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ COORDINATES = 256
 BAND_ROWS = 6
 BANDS = COORDINATES // BAND_ROWS
 GROWTH = 32
+#: Coordinates of the sketches that later pairs are judged by.
+FINE_COORDINATES = 1024
+FINE_BYTES = 1 << 18
 #: Chance that a pair at the similarity limit is dropped for what its sketches share.
 SKETCH_MISS = 1e-6
 
@@ -40,11 +44,12 @@ SKETCH_MISS = 1e-6
 def sketch(found: np.ndarray, first: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """Sketch of each document with a shingle: array (documents, coordinates).
 
-    ``coordinates`` is a power of two up to 512. Rows of documents without shingles
+    ``coordinates`` is a power of two. Rows of documents without shingles
     keep the largest 64-bit value. A round's hash is the mixed shingle times an odd
     number: its top bits name the coordinate, the next ones are the value.
     """
     bits = np.uint64(coordinates.bit_length() - 1)
+    above = max(np.uint64(10), bits + np.uint64(1))  # the round stands above the value
     multipliers = mix(np.arange(1, 2 * coordinates + 1, dtype=np.uint64)) | np.uint64(1)
     empty = np.uint64(0xFFFFFFFFFFFFFFFF)
     out = np.full((len(first) - 1) * coordinates, empty, np.uint64)
@@ -54,7 +59,7 @@ def sketch(found: np.ndarray, first: np.ndarray, coordinates: int = COORDINATES)
             break
         h = found * multipliers[k]
         at = (h >> (np.uint64(64) - bits)).view(np.int64) if k < coordinates else k - coordinates
-        np.minimum.at(out, row * coordinates + at, ((h << bits) >> np.uint64(10)) | np.uint64(k << 54))
+        np.minimum.at(out, row * coordinates + at, ((h << bits) >> above) | np.uint64(k) << np.uint64(64) - above)
         gaps = (out.reshape(-1, coordinates) == empty).any(axis=1)
         if not gaps[row].all():
             found, row = found[gaps[row]], row[gaps[row]]
@@ -71,18 +76,24 @@ def sketch_bits(coords: np.ndarray) -> np.ndarray:
 def least_agreement(similarity: int) -> int:
     """Coordinates whose two bits agree in all pairs at ``similarity`` percent but a share of SKETCH_MISS."""
     p, total = (1 + 3 * similarity / 100) / 4, 0.0
-    for k in range(COORDINATES + 1):
-        total += math.comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k)
+    for k in range(FINE_COORDINATES + 1):
+        chance = math.lgamma(FINE_COORDINATES + 1) - math.lgamma(k + 1) - math.lgamma(FINE_COORDINATES - k + 1)
+        total += math.exp(chance + k * math.log(p) + (FINE_COORDINATES - k) * math.log1p(-p)) if p < 1 else k == FINE_COORDINATES
         if total > SKETCH_MISS:
             return k
-    return COORDINATES
+    return FINE_COORDINATES
 
 
 def _agreement(a: str, b: str) -> Column:
     """In how many coordinates the bits of two documents agree."""
-    words = COORDINATES // 64
+    words = FINE_COORDINATES // 64
     differ = [F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(2 * words)]
-    return F.lit(COORDINATES) - sum(F.bit_count(differ[k].bitwiseOR(differ[k + words])) for k in range(words))
+    return F.lit(FINE_COORDINATES) - sum(F.bit_count(differ[k].bitwiseOR(differ[k + words])) for k in range(words))
+
+
+def _first_shared(a: str, b: str) -> Column:
+    """The smallest bucket that two documents share."""
+    return F.array_min(F.array_intersect(a, b))
 
 
 def _sketches(size: int):
@@ -95,23 +106,23 @@ def _sketches(size: int):
                 at = np.arange(0, len(coords) * BANDS * BAND_ROWS, BAND_ROWS)
                 bands = mix(flat.ranges(at, at + BAND_ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(coords)))
                 lists = pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands.view(np.int64))
-                bits = sketch_bits(coords)
-                bits = pa.ListArray.from_arrays(np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32), bits.reshape(-1))
                 digest = PrefixHash(found).ranges(first[:-1], first[1:])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[rows], pa.array(np.diff(first)), pa.array(digest.view(np.int64)), lists, bits],
-                    ["doc_id", "n_shingles", "digest", "bands", "bits"])
+                    [batch.column("doc_id")[rows], pa.array(np.diff(first)), pa.array(digest.view(np.int64)), lists],
+                    ["doc_id", "n_shingles", "digest", "bands"])
     return run
 
 
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_chunks(batch):
+            for rows, data, offsets in text_chunks(batch, max_bytes=FINE_BYTES):
                 found, first = shingles(Words(data, offsets, lower=True), size)
+                bits = sketch_bits(sketch(found, first, FINE_COORDINATES))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[rows], pa.ListArray.from_arrays(first.astype(np.int32), found.view(np.int64))],
-                    ["node", "shingles"])
+                    [batch.column("doc_id")[rows], pa.ListArray.from_arrays(first.astype(np.int32), found.view(np.int64)),
+                     pa.ListArray.from_arrays(np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32), bits.reshape(-1))],
+                    ["node", "shingles", "bits"])
     return run
 
 
@@ -139,10 +150,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = checkpoint(texts.mapInArrow(_sketches(shingle_words),
-                                           "doc_id long, n_shingles long, digest long, bands array<long>, bits array<long>"))
+                                           "doc_id long, n_shingles long, digest long, bands array<long>"))
     known = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
-                                                       F.first("bits").alias("bits"))
+    classes = known.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     same = known.join(classes.select("digest", "n_shingles", "node"), ["digest", "n_shingles"]).select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
@@ -151,9 +161,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     matches = (classes.select("node", F.explode("bands").alias("bucket"))
                .withColumn("size", F.count(F.lit(1)).over(in_bucket)).where("size > 1")
                .groupBy("node").agg(F.sum("size").alias("matches")))
-    matched = checkpoint(classes.join(matches, "node").select("node", "n_shingles", "matches", "bands", "bits"))
+    matched = checkpoint(classes.join(matches, "node").select("node", "n_shingles", "matches", "bands"))
     sets = checkpoint(texts.join(matched.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-                      .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>")
+                      .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>, bits array<long>")
                       .dropDuplicates(["node"]))
 
     # Most copies are settled by one comparison, with the most widely matched centre of all their buckets.
@@ -172,13 +182,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
                  .where("low <> high")
                  .withColumn("rank", F.row_number().over(in_bucket.orderBy(F.desc("matches"), F.desc("node"))))
                  .groupBy("node").agg(F.collect_list(F.struct("bucket", "rank")).alias("seats")))
-        members = checkpoint(labelled.join(seats, "node").select("node", "n_shingles", "label", "bits", F.inline("seats")))
+        members = checkpoint(labelled.join(seats, "node").join(sets.select("node", "bits"), "node").select(
+            "node", "n_shingles", "label", "bits", "bands", F.inline("seats")))
         centre = members.where((F.col("rank") >= centres) & (F.col("rank") < GROWTH * centres)).select(
             "bucket", F.col("node").alias("b"), F.col("rank").alias("b_rank"), F.col("n_shingles").alias("nb"),
-            F.col("label").alias("b_label"), F.col("bits").alias("b_bits"))
+            F.col("label").alias("b_label"), F.col("bits").alias("b_bits"), F.col("bands").alias("b_bands"))
         if centre.isEmpty():
             break
-        alike = near & (_agreement("bits", "b_bits") >= least_agreement(similarity))
+        alike = near & (_agreement("bits", "b_bits") >= least_agreement(similarity)) & (F.col("bucket") == _first_shared("bands", "b_bands"))
         pairs = members.join(centre, "bucket").where((F.col("rank") > F.col("b_rank")) & (F.col("label") != F.col("b_label")) & alike)
         found = checkpoint(_confirmed(pairs.select(F.col("node").alias("a"), "b").distinct(), sets, similarity))
         if not found.isEmpty():
