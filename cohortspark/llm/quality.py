@@ -5,7 +5,10 @@ the documents that hold one of its n-grams are counted, among those trusted by t
 labels and in the whole corpus. A document's mean log ratio per distinct n-gram says how
 much it resembles the trusted ones; below a fixed threshold it is rejected, so the verdict
 never depends on a random draw. A few insults hardly move that mean, so one n-gram that
-is common elsewhere and that trusted documents avoid is enough to reject a document too.
+documents labelled bad hold and trusted ones avoid is enough to reject a document too.
+
+Labels may lack a whole language or topic. An n-gram of the corpus counts only as far as
+labelled documents, good or bad, hold it as often as others do, so what nobody has judged is neutral.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ GRAM_WORDS = 1
 THRESHOLD = -0.1
 #: Documents added to the found and the expected count: with few trusted documents, ratios stay near zero.
 SMOOTHING = 10.0
+#: Labelled documents added to those that hold a fine bucket and to those that would usually do.
+UNSEEN = 0.5
 
 #: Single n-grams are judged in finer buckets, each of them a part of one of the others.
 FINE_BUCKETS = 100 * BUCKETS
@@ -51,34 +56,43 @@ def _bucket(gram: Column, buckets: int = BUCKETS) -> Column:
     return F.pmod(gram, F.lit(buckets)).cast("int")
 
 
-def trusted_documents(labels: DataFrame, limit: int = TRUSTED_DOCS) -> DataFrame:
-    """Ids labelled good and not toxic: all of them, or ``limit`` picked by the hash of their id."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-    return good.select(F.col("doc_id").alias("_trusted")).distinct().orderBy(F.xxhash64("_trusted"), "_trusted").limit(limit)
+def judged_documents(labels: DataFrame, limit: int = TRUSTED_DOCS) -> DataFrame:
+    """(_judged, _good) of all labelled ids, or of ``limit`` good and as many bad ones picked by the hash of their id.
+
+    A document is good if every label calls it so and none calls it toxic.
+    """
+    good = F.coalesce(F.col("quality") == 1, F.lit(False)) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
+    judged = labels.where("doc_id is not null and (quality is not null or toxic is not null)")
+    judged = judged.groupBy(F.col("doc_id").alias("_judged")).agg(F.bool_and(good).alias("_good"))
+    picked = [judged.where(kind).orderBy(F.xxhash64("_judged"), "_judged").limit(limit) for kind in ("_good", "not _good")]
+    return picked[0].union(picked[1])
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, gram_words: int = GRAM_WORDS) -> tuple[list[float], list[int]]:
     """Log ratio of found to expected trusted documents for each bucket, and the fine buckets that trusted ones avoid.
 
     Counted over all ``docs``. What is expected leaves out one document, the one to be
-    judged, so its own words never count against it. The trusted ids are bounded, so they
+    judged, so its own words never count against it. The judged ids are bounded, so they
     can be broadcast; an avoided bucket needs several expected trusted documents, so their
     number is bounded too.
     """
     flagged = (docs.select("doc_id", words_of(F.col("text")).alias("w"))
-               .join(F.broadcast(trusted_documents(labels)), F.col("doc_id") == F.col("_trusted"), "left")
-               .withColumn("t", F.col("_trusted").isNotNull().cast("long")))
-    grams = (flagged.select("t", F.explode(F.array_distinct("w")).alias("x")).select("t", F.xxhash64("x").alias("g")) if gram_words == 1
-             else flagged.select("t", F.explode(F.array_distinct(_grams("w", gram_words))).alias("g")))
-    fine = checkpoint(grams.groupBy(_bucket(F.col("g"), FINE_BUCKETS).alias("b")).agg(F.sum("t").alias("t"), F.count(F.lit(1)).alias("r")))
-    counts = fine.groupBy(_bucket(F.col("b")).alias("b")).agg(F.sum("t").alias("t"), F.sum("r").alias("r")).collect()
-    out, trusted = [0.0] * BUCKETS, sum(c["t"] for c in counts)
+               .join(F.broadcast(judged_documents(labels)), F.col("doc_id") == F.col("_judged"), "left")
+               .withColumn("t", F.coalesce(F.col("_good"), F.lit(False)).cast("long")).withColumn("l", F.col("_judged").isNotNull().cast("long")))
+    grams = (flagged.select("t", "l", F.explode(F.array_distinct("w")).alias("x")).select("t", "l", F.xxhash64("x").alias("g")) if gram_words == 1
+             else flagged.select("t", "l", F.explode(F.array_distinct(_grams("w", gram_words))).alias("g")))
+    fine = checkpoint(grams.groupBy(_bucket(F.col("g"), FINE_BUCKETS).alias("b")).agg(
+        F.sum("t").alias("t"), F.sum("l").alias("l"), F.count(F.lit(1)).alias("r")))
+    out, (trusted, judged, raw) = [0.0] * BUCKETS, fine.agg(F.sum("t"), F.sum("l"), F.sum("r")).first()
     if not trusted:
         return out, []
+    usual = F.col("r") * (judged / raw)
+    fine = fine.withColumn("r", F.col("r") * F.least(F.lit(1.0), (F.col("l") + UNSEEN) / (usual + UNSEEN)))
+    counts = fine.groupBy(_bucket(F.col("b")).alias("b")).agg(F.sum("t").alias("t"), F.sum("r").alias("r")).collect()
     share = trusted / sum(c["r"] for c in counts)
     for c in counts:
-        out[c["b"]] = round(log((c["t"] + SMOOTHING) / ((c["r"] - 1) * share + SMOOTHING)), 4)
-    avoided = fine.where(F.log((F.col("t") + 1) / ((F.col("r") - 1) * share + 1)) < AVOIDED)
+        out[c["b"]] = round(log((c["t"] + SMOOTHING) / (max(c["r"] - 1, 0) * share + SMOOTHING)), 4)
+    avoided = fine.where((F.col("l") > F.col("t")) & (F.log((F.col("t") + 1) / (F.greatest(F.col("r") - 1, F.lit(0.0)) * share + 1)) < AVOIDED))
     return out, [c["b"] for c in avoided.select("b").collect()]
 
 
