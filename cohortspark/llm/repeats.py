@@ -153,7 +153,7 @@ def _covered(window: int, find: Finder):
     return run
 
 
-def _cut(words: bool):
+def _cut(words: bool, joint: bytes):
     """Merge each document's spans and take them out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +173,7 @@ def _cut(words: bool):
                     if found is not None:
                         pieces = [(found.start[a], found.end[b - 1]) for a, b in pieces]
                     texts = [data[a:b].tobytes() for a, b in pieces]
-                    kept.append(b" ".join(b" ".join(t.split()) for t in texts) if words else b"".join(texts))
+                    kept.append(b" ".join(b" ".join(t.split()) for t in texts) if words else joint.join(texts))
                     removed.append([{"start": a, "end": b} for a, b in merged])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row")[rows], pa.array(np.diff(first)), pa.array(kept, pa.binary()),
@@ -182,12 +182,12 @@ def _cut(words: bool):
     return run
 
 
-def cut_repeats(docs: DataFrame, find: Finder, window: int, gram: int, words: bool) -> DataFrame:
+def cut_repeats(docs: DataFrame, find: Finder, window: int, gram: int, words: bool, joint: bytes = b"") -> DataFrame:
     """Take out every symbol covered by a window that also starts earlier in ``docs``.
 
     Returns, per row: row (all columns of ``docs`` as a struct, so no name can clash),
-    length (symbols), kept (remaining bytes; words are joined by one space) and removed
-    (maximal spans of symbols). Null texts are empty. Texts are compared as they are.
+    length (symbols), kept (remaining bytes; ``joint`` stands where a cut parts them, one
+    space between words) and removed (maximal spans of symbols). Null texts are empty. Texts are compared as they are.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     dealt = docs.select(F.struct("*").alias("row"), doc.alias("doc"))  # both joins read one shuffle of the texts
@@ -206,4 +206,4 @@ def cut_repeats(docs: DataFrame, find: Finder, window: int, gram: int, words: bo
     out = (T.StructType().add("row", docs.schema).add("length", "long").add("kept", "binary")
            .add("removed", T.ArrayType(span)))
     return (dealt.hint("merge").join(spans, "doc", "left").select("row", version, "spans")
-            .mapInArrow(_cut(words), out))
+            .mapInArrow(_cut(words, joint), out))

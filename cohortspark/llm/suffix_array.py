@@ -113,13 +113,13 @@ def _merged(text: np.ndarray, start: np.ndarray, end: np.ndarray):
     return text[first], start[first], (reach[last] - text[first] * wide)
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, joint: bytes = b"") -> DataFrame:
     """Take out every byte covered by a string of ``min_bytes`` bytes that also starts earlier.
 
     See ``cut_repeats`` for the columns and for nulls and repeated rows. Texts are
     UTF-8; a cut may fall inside a character.
     """
-    return cut_repeats(docs, covered_bytes, min_bytes, min(GRAM_BYTES, min_bytes), words=False)
+    return cut_repeats(docs, covered_bytes, min_bytes, min(GRAM_BYTES, min_bytes), words=False, joint=joint)
 
 
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
