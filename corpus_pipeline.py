@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeats out of the texts; a character that a cut splits goes with it."""
-    cut = remove_repeated_passages(docs, MIN_REPEATED_BYTES)
+    """Cut repeats out of the texts, leaving a space; a character that a cut splits goes with it."""
+    cut = remove_repeated_passages(docs, MIN_REPEATED_BYTES, joint=b" ")
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     text = F.when(F.size("removed") == 0, F.col("row.text")).otherwise(whole)
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
