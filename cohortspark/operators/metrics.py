@@ -9,10 +9,12 @@ range-partitioned helper, so no group is sorted in a single task.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint
 from .ranking import grouped_running_sums
 
 SMALL_CELL = 10
@@ -39,9 +41,12 @@ def curve_points(rows: DataFrame, group_cols: list) -> DataFrame:
     return cum.join(tot, group_cols).withColumnsRenamed({"pos_cum": "tp", "neg_cum": "fp"})
 
 
-def auroc(rows: DataFrame, group_cols: list) -> DataFrame:
-    """(group..., n, n_pos, auroc): exact Mann-Whitney AUROC, ties counting one half; null with one class."""
-    pts = curve_points(rows, group_cols)
+def auroc(rows: DataFrame, group_cols: list, points: DataFrame | None = None) -> DataFrame:
+    """(group..., n, n_pos, auroc): exact Mann-Whitney AUROC, ties counting one half; null with one class.
+
+    This and the other curve metrics take the ``curve_points`` of the rows if these are stored already.
+    """
+    pts = curve_points(rows, group_cols) if points is None else points
     # negatives strictly below a score = N - fp (fp counts negatives at or above it)
     contrib = F.col("pos") * ((F.col("N") - F.col("fp")) + F.lit(0.5) * F.col("neg"))
     agg = pts.groupBy(*group_cols).agg(F.first("P").alias("P"), F.first("N").alias("N"),
@@ -52,24 +57,24 @@ def auroc(rows: DataFrame, group_cols: list) -> DataFrame:
                              F.col("_u") / (F.col("P").cast("double") * F.col("N"))).alias("auroc"))
 
 
-def roc_curve(rows: DataFrame, group_cols: list) -> DataFrame:
-    pts = curve_points(rows, group_cols)
+def roc_curve(rows: DataFrame, group_cols: list, points: DataFrame | None = None) -> DataFrame:
+    pts = curve_points(rows, group_cols) if points is None else points
     return pts.select(*group_cols, F.col("score").alias("threshold"), F.col("tp").cast("long").alias("tp"),
                       F.col("fp").cast("long").alias("fp"), _div(F.col("tp"), F.col("P")).alias("tpr"),
                       _div(F.col("fp"), F.col("N")).alias("fpr"))
 
 
-def pr_curve(rows: DataFrame, group_cols: list) -> DataFrame:
-    pts = curve_points(rows, group_cols)
+def pr_curve(rows: DataFrame, group_cols: list, points: DataFrame | None = None) -> DataFrame:
+    pts = curve_points(rows, group_cols) if points is None else points
     return pts.select(*group_cols, F.col("score").alias("threshold"),
                       _div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
                       _div(F.col("tp"), F.col("P")).alias("recall"),
                       _div(F.col("P"), F.col("P") + F.col("N")).alias("baseline"))
 
 
-def auprc(rows: DataFrame, group_cols: list) -> DataFrame:
+def auprc(rows: DataFrame, group_cols: list, points: DataFrame | None = None) -> DataFrame:
     """Average precision = sum over distinct scores (descending) of delta-recall x precision, and its lift."""
-    pts = curve_points(rows, group_cols)
+    pts = curve_points(rows, group_cols) if points is None else points
     term = F.col("pos") / F.col("P") * (F.col("tp") / (F.col("tp") + F.col("fp")))
     agg = pts.groupBy(*group_cols).agg(F.first("P").alias("P"), F.first("N").alias("N"),
                                        F.sum(F.when(F.col("P") > 0, term)).alias("_ap"))
@@ -116,15 +121,16 @@ def calibration_slope(rows: DataFrame, group_cols: list, max_iter: int = 100, to
                       clip: float = 1e-6) -> DataFrame:
     """Logistic recalibration of the label on logit(p): intercept and slope by Newton steps.
 
-    Each Newton step is one grouped aggregation over all groups (gradient and
-    Hessian sums); only those per-group sums reach the driver. Null when the group
+    Rows are reduced to counts per score and label once. Each Newton step is then one grouped
+    aggregation over all groups (gradient and Hessian sums); only those per-group sums reach
+    the driver. Null when the group
     has one class, constant x or separated classes (no finite maximum).
     """
     spark = rows.sparkSession
     q = F.least(F.greatest(F.col("y_prob"), F.lit(clip)), F.lit(1 - clip))
-    base = rows.select(*group_cols, F.log(q / (1 - q)).alias("x"), F.col("label").cast("double").alias("y"))
+    base = checkpoint(rows.groupBy(*group_cols, F.log(q / (1 - q)).alias("x"), F.col("label").cast("double").alias("y")).agg(F.count(F.lit(1)).alias("k")))
     stats = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.min("x").alias("xmin"), F.max("x").alias("xmax"),
+        F.sum("k").alias("n"), F.sum(F.col("y") * F.col("k")).alias("sy"), F.min("x").alias("xmin"), F.max("x").alias("xmax"),
         F.min(F.when(F.col("y") == 1, F.col("x"))).alias("x1min"), F.max(F.when(F.col("y") == 1, F.col("x"))).alias("x1max"),
         F.min(F.when(F.col("y") == 0, F.col("x"))).alias("x0min"), F.max(F.when(F.col("y") == 0, F.col("x"))).alias("x0max"),
     ).collect()
@@ -147,9 +153,9 @@ def calibration_slope(rows: DataFrame, group_cols: list, max_iter: int = 100, to
         pdf = spark.createDataFrame([(*k, *params[k]) for k in active], [*group_cols, "_a", "_b"])
         cur = base.join(F.broadcast(pdf), group_cols)
         s = 1 / (1 + F.exp(-(F.col("_a") + F.col("_b") * F.col("x"))))
-        wgt = s * (1 - s)
+        wgt, miss = F.col("k") * s * (1 - s), F.col("k") * (F.col("y") - s)
         sums = cur.groupBy(*group_cols).agg(
-            F.sum(F.col("y") - s).alias("g0"), F.sum((F.col("y") - s) * F.col("x")).alias("g1"),
+            F.sum(miss).alias("g0"), F.sum(miss * F.col("x")).alias("g1"),
             F.sum(wgt).alias("h00"), F.sum(wgt * F.col("x")).alias("h01"),
             F.sum(wgt * F.col("x") * F.col("x")).alias("h11")).collect()
         for r in sums:
@@ -178,8 +184,8 @@ def calibration_slope(rows: DataFrame, group_cols: list, max_iter: int = 100, to
     return spark.createDataFrame(out, T.StructType(fields))
 
 
-def decision_curve(rows: DataFrame, group_cols: list, steps: int = 100) -> DataFrame:
-    """Net benefit at t = 1/steps .. (steps-1)/steps against treat-all and treat-none.
+def threshold_counts(rows: DataFrame, group_cols: list, steps: int = 100) -> DataFrame:
+    """(group..., t, tp, fp, P, N) at t = 1/steps .. (steps-1)/steps: rows scoring t or more, by label, and the group's totals.
 
     Each row falls in the bucket of the largest threshold it reaches, so the
     thresholds need one running sum over at most ``steps`` buckets per group.
@@ -191,18 +197,37 @@ def decision_curve(rows: DataFrame, group_cols: list, steps: int = 100) -> DataF
     j = F.least(j, F.lit(steps - 1))
     b = rows.groupBy(*group_cols, j.alias("_j")).agg(F.count_if(F.col("label") == 1).alias("_p"),
                                                      F.count_if(F.col("label") != 1).alias("_q"))
-    tot = b.groupBy(*group_cols).agg(F.sum("_p").alias("P"), F.sum("_q").alias("Q"))
+    tot = b.groupBy(*group_cols).agg(F.sum("_p").alias("P"), F.sum("_q").alias("N"))
     grid = tot.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))).alias("_t"))
     w = Window.partitionBy(*group_cols).orderBy(F.col("_t").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    g = (grid.join(b.withColumnRenamed("_j", "_t"), [*group_cols, "_t"], "left")
-         .withColumn("tp", F.sum(F.coalesce("_p", F.lit(0))).over(w))
-         .withColumn("fp", F.sum(F.coalesce("_q", F.lit(0))).over(w)))
-    n = F.col("P") + F.col("Q")
-    t = F.col("_t") / F.lit(float(steps))
-    odds = t / (1 - t)
-    prev = F.col("P") / n
-    return g.select(*group_cols, t.alias("t"), (F.col("tp") / n - F.col("fp") / n * odds).alias("nb_model"),
-                    (prev - (1 - prev) * odds).alias("nb_all"), F.lit(0.0).alias("nb_none"))
+    return (grid.join(b.withColumnRenamed("_j", "_t"), [*group_cols, "_t"], "left")
+            .select(*group_cols, (F.col("_t") / F.lit(float(steps))).alias("t"),
+                    F.sum(F.coalesce("_p", F.lit(0))).over(w).alias("tp"), F.sum(F.coalesce("_q", F.lit(0))).over(w).alias("fp"), "P", "N"))
+
+
+def net_benefit(counts: DataFrame, group_cols: list) -> DataFrame:
+    """Net benefit at each threshold of ``threshold_counts`` against treat-all and treat-none."""
+    n, t = F.col("P") + F.col("N"), F.col("t")
+    odds, prev = t / (1 - t), F.col("P") / n
+    return counts.select(*group_cols, "t", (F.col("tp") / n - F.col("fp") / n * odds).alias("nb_model"),
+                         (prev - (1 - prev) * odds).alias("nb_all"), F.lit(0.0).alias("nb_none"))
+
+
+def decision_curve(rows: DataFrame, group_cols: list, steps: int = 100) -> DataFrame:
+    """Net benefit at t = 1/steps .. (steps-1)/steps against treat-all and treat-none."""
+    return net_benefit(threshold_counts(rows, group_cols, steps), group_cols)
+
+
+def hide_small(table: DataFrame, keys: list, cells: list, shown: list = ()) -> DataFrame:
+    """Hide what a count from 1 to 9 decides: null all values of a row with such a cell, and flag it.
+
+    ``cells`` are all counts that the row's values would reveal, whether they stand in it or
+    not. ``keys`` always stay, and the counts ``shown`` do unless they are small themselves.
+    """
+    small = F.coalesce(reduce(lambda a, b: a | b, (F.round(c).between(1, SMALL_CELL - 1) for c in cells)), F.lit(False))
+    own = lambda c: F.when(F.col(c).between(1, SMALL_CELL - 1), None).otherwise(F.col(c)).alias(c)
+    return table.select(*keys, *map(own, shown), *[F.when(small, None).otherwise(F.col(c)).alias(c) for c in table.columns
+                                                   if c not in (*keys, *shown)], small.alias("suppressed"))
 
 
 def poisson1(u) -> F.Column:

@@ -31,7 +31,7 @@ from .cohort_jobs import build_cohorts, shareable_root, site_local_root
 from .context import Site
 from .event_jobs import event_store
 from .feature_jobs import COUNT_TABLES, cached_counts, prediction_set_key, store_vocab, training_frame_of
-from .report_jobs import report_sections, write_sections
+from .report_jobs import write_report
 
 EXTRAS = ["age_at_admission"]
 
@@ -288,7 +288,7 @@ def _report_on(site: Site, preds: dict, folder: str) -> None:
     """One pass over the test predictions of all tasks writes every task's shareable report."""
     if preds:
         rows = reduce(DataFrame.unionByName, (_scored_rows_for_report(p, _stored_cohort(site.spark, site.site_dir, t), t) for t, p in preds.items()))
-        write_sections(site.spark, os.path.join(shareable_root(site.spark, site.site_dir), folder), report_sections(EV.evaluation_rows(rows)), list(preds))
+        write_report(site.spark, os.path.join(shareable_root(site.spark, site.site_dir), folder), EV.evaluation_rows(rows), list(preds))
 
 
 def _predictions(scored: DataFrame, cohort: DataFrame, task: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,9 +104,9 @@ def operating_point(spark, site_dir):
     return operating_point_of(eval_rows(spark, site_dir))
 
 
-def discrimination_of(rows: DataFrame) -> DataFrame:
-    a = M.auroc(rows, G)
-    p = M.auprc(rows, G).select(*G, "ap", "lift")
+def discrimination_of(rows: DataFrame, points: DataFrame | None = None) -> DataFrame:
+    a = M.auroc(rows, G, points)
+    p = M.auprc(rows, G, points).select(*G, "ap", "lift")
     j = a.join(p, G)
     sup = (F.col("n_pos") < M.SMALL_CELL) | ((F.col("n") - F.col("n_pos")) < M.SMALL_CELL)
     return j.select(*G, "n", *[F.when(sup, None).otherwise(F.col(c)).alias(c) for c in ["n_pos", "auroc", "ap", "lift"]],
@@ -155,8 +156,8 @@ def age_band(c="age_at_admission", bands=AGE_BANDS):
     return expr
 
 
-def fairness_of(rows: DataFrame) -> DataFrame:
-    """Per (task, lead, attribute, subgroup) with at least ten rows: AUROC, sensitivity and PPV."""
+def fairness_cells(rows: DataFrame) -> DataFrame:
+    """Per (task, lead, attribute, subgroup): rows, positives, AUROC and the operating point."""
     long = rows.withColumn("_thr", EV.threshold_of()).select(
         *G, "y_prob", "label", "_thr",
         F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("subgroup"))
@@ -165,9 +166,12 @@ def fairness_of(rows: DataFrame) -> DataFrame:
     ).select(*G, "y_prob", "label", "_thr", "_a.attribute", "_a.subgroup")
     g = [*G, "attribute", "subgroup"]
     a = M.auroc(long, g)
-    op = M.operating_point(long, g, "_thr").select(*g, "sensitivity", "ppv")
-    return (a.filter(F.col("n") >= M.SMALL_CELL).join(op, g)
-            .select(*g, "n", "n_pos", "auroc", "sensitivity", "ppv"))
+    return a.join(M.operating_point(long, g, "_thr"), g)
+
+
+def fairness_of(rows: DataFrame) -> DataFrame:
+    """AUROC, sensitivity and PPV of each subgroup with at least ten rows."""
+    return fairness_cells(rows).filter(F.col("n") >= M.SMALL_CELL).select(*G, "attribute", "subgroup", "n", "n_pos", "auroc", "sensitivity", "ppv")
 
 
 def fairness_metrics(spark, site_dir):
@@ -189,27 +193,30 @@ def fairness_gaps(spark, site_dir):
     return fairness_gaps_of(fairness_metrics(spark, site_dir))
 
 
-def _landmarks_with_outcome(spark, site_dir):
+def landmarks_with_outcome(rows: DataFrame) -> DataFrame:
+    """Landmark rows with their stay's outcome (its highest label) and whether they alert."""
     from pyspark.sql import Window
-    lm = EV.landmark_view(scored(Site(spark, site_dir)))
-    return (lm.withColumn("outcome", F.max("label").over(Window.partitionBy("task_name", "stay_id")))
+    return (rows.filter(F.col("task_name").isin(EV.LANDMARK_TASKS))
+            .withColumn("outcome", F.max("label").over(Window.partitionBy("task_name", "stay_id")))
             .withColumn("_alert", F.col("y_prob") >= EV.threshold_of()))
 
 
-def lead_time_sensitivity(spark, site_dir):
-    lm = _landmarks_with_outcome(spark, site_dir).filter(F.col("outcome") == 1)
-    agg = lm.groupBy(*G).agg(F.count(F.lit(1)).alias("n_pos_stays"), F.count_if("_alert").alias("detected"))
+def lead_time_sensitivity_of(lm: DataFrame) -> DataFrame:
+    agg = lm.filter(F.col("outcome") == 1).groupBy(*G).agg(F.count(F.lit(1)).alias("n_pos_stays"), F.count_if("_alert").alias("detected"))
     return agg.select(*G, "n_pos_stays", "detected",
                       F.try_divide(F.col("detected").cast("double"), F.col("n_pos_stays")).alias("sensitivity"))
 
 
-def median_lead_time(spark, site_dir):
+def lead_time_sensitivity(spark, site_dir):
+    return lead_time_sensitivity_of(landmarks_with_outcome(eval_rows(spark, site_dir)))
+
+
+def median_lead_time_of(lm: DataFrame) -> DataFrame:
     """Per landmark task: positive stays, detected ones and the median lead of the first alert.
 
     Every landmark task with scored rows gets a row, with zero counts when it has
     no positive stay.
     """
-    lm = _landmarks_with_outcome(spark, site_dir)
     tasks = lm.select("task_name").distinct()
     stays = (lm.filter(F.col("outcome") == 1).groupBy("task_name", "stay_id")
              .agg(F.max(F.when(F.col("_alert"), F.col("lead"))).alias("_lt")))
@@ -221,12 +228,19 @@ def median_lead_time(spark, site_dir):
         F.coalesce("n_detected", F.lit(0)).cast("long").alias("n_detected"), "median_lead")
 
 
-def risk_trajectory(spark, site_dir):
-    lm = _landmarks_with_outcome(spark, site_dir)
+def median_lead_time(spark, site_dir):
+    return median_lead_time_of(landmarks_with_outcome(eval_rows(spark, site_dir)))
+
+
+def risk_trajectory_of(lm: DataFrame) -> DataFrame:
     return lm.groupBy(*G, F.col("outcome").cast("int").alias("outcome")).agg(
         F.countDistinct("stay_id").alias("n_stays"), F.avg("y_prob").alias("mean_risk"))
 
 
+def risk_trajectory(spark, site_dir):
+    return risk_trajectory_of(landmarks_with_outcome(eval_rows(spark, site_dir)))
+
+
 def bootstrap_ci_of(rows: DataFrame, replicates: int = 200, seed: int = 0) -> DataFrame:
     a = M.auroc(rows, G).select(*G, "auroc")
     b = M.bootstrap_auroc(rows, G, "stay_id", replicates, seed)
@@ -272,74 +286,102 @@ def report_metadata(spark, site_dir):
     return report_metadata_of(eval_rows(spark, site_dir))
 
 
-def _export_rows(cols: list, rows: list) -> str:
-    """JSON text of aggregate rows; suppressed counts show as '<10'."""
-    bad = ID_COLUMNS.intersection(c.lower() for c in cols)
-    if bad:
-        raise ValueError(f"report sections may not carry id columns: {sorted(bad)}")
-    recs = []
-    for r in rows:
-        d = r.asDict()
-        if d.get("suppressed") and "n" in d and d["n"] is None:
-            d["n"] = "<10"
-        recs.append({k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in d.items()})
-    return json.dumps({"columns": cols, "rows": recs}, default=str)
+def report_files(rows: DataFrame, curve_steps: int = 100) -> dict:
+    """The tables of each report file, by file and table, with every small count and what it decides hidden.
 
+    Rows and their counts per distinct score are stored first, since most tables need them.
+    Curves hold exact values at the thresholds k / ``curve_steps``. A table that keeps its
+    leads has a row for each, hidden or not.
+    """
+    rows = checkpoint(rows)
+    points = checkpoint(M.curve_points(rows, G))
+    ns = rows.filter(F.col("task_name").isin(NON_SEPSIS))
+    lm = landmarks_with_outcome(rows)
+    n, pos = F.col("n"), F.col("n_pos")
+    counts = points.groupBy(*G).agg((F.first("P") + F.first("N")).alias("_all"), F.first("P").alias("_pos"))
+
+    def hidden(table, cells=(), keys=(), shown=()):
+        """Hide by the lead's own counts and ``cells``."""
+        joined = table.join(counts, G)
+        out = M.hide_small(joined, [*G, *keys], [F.col("_pos"), F.col("_all") - F.col("_pos"), *cells], list(shown))
+        return out.drop("_all", "_pos")
+
+    at = M.threshold_counts(rows, G, curve_steps)
+    cells = [F.col("tp"), F.col("fp"), F.col("P") - F.col("tp"), F.col("N") - F.col("fp")]
+    curves = at.select(*G, "t", "tp", "fp", "P", "N", F.try_divide("tp", "P").alias("tpr"), F.try_divide("fp", "N").alias("fpr"),
+                       F.try_divide("tp", F.col("tp") + F.col("fp")).alias("ppv"))
+    benefit = M.net_benefit(at, G).join(at, [*G, "t"]).filter(F.col("task_name").isin(NON_SEPSIS))
+    alerts = [F.col(c) for c in ("tp", "fp", "tn", "fn")]
+    bins = M.reliability_bins(ns, G)
+    groups = fairness_cells(rows)
+    sensitivity = lead_time_sensitivity_of(lm)
+    median = median_lead_time_of(lm)
+    detected = [F.col("n_pos_stays"), F.col("detected"), F.col("n_pos_stays") - F.col("detected")]
+    trajectory = risk_trajectory_of(lm)
+    return {
+        "discrimination": {
+            "summary": hidden(M.auroc(rows, G, points).join(M.auprc(rows, G, points).drop("n", "n_pos"), G), shown=["n"]),
+            "operating_point": hidden(operating_point_of(rows), alerts),
+            "curves": hidden(curves, cells, ["t"]).drop("P", "N"),
+            "interval": hidden(bootstrap_ci_of(rows)),
+        },
+        "calibration": {
+            "summary": hidden(M.calibration_summary(ns, G), shown=["n"]),
+            "slope": hidden(M.calibration_slope(ns, G), shown=["n"]),
+            "bins": M.hide_small(bins.drop("ece"), [*G, "bin"], [n, n * F.col("observed"), n - n * F.col("observed")]),
+            "error": hidden(bins.groupBy(*G).agg(F.first("ece").alias("ece"))),
+        },
+        "dca": {"curve": hidden(benefit, cells, ["t"]).drop("tp", "fp", "P", "N")},
+        "fairness": {"subgroups": M.hide_small(groups, [*G, "attribute", "subgroup"], [n, pos, n - pos, *alerts], ["n"])},
+        "leadtime": {
+            "sensitivity": M.hide_small(sensitivity, G, detected),
+            "median": M.hide_small(median, ["task_name"], [F.col("n_pos_stays"), F.col("n_detected"), F.col("n_pos_stays") - F.col("n_detected")]),
+            "trajectory": M.hide_small(trajectory, [*G, "outcome"], [F.col("n_stays")]),
+        },
+    }
 
-def write_sections(spark, root: str, sections: dict, tasks: list) -> list:
-    """Write each section per task as JSON; one collect per section.
 
-    Sections are aggregates of bounded size (curves are thinned), so each is
-    collected once and split by task on the driver.
-    """
-    written = []
-    for name, df in sections.items():
-        rows = df.collect()
-        for t in tasks:
-            part = [r for r in rows if r["task_name"] == t]
-            path = os.path.join(root, t, f"{name}.json")
-            write_text(spark, path, _export_rows(df.columns, part))
-            written.append((t, name, path, len(part)))
-    return written
+def report_metadata_hidden(rows: DataFrame) -> DataFrame:
+    """Metadata without a prevalence that would reveal few positive or negative stays."""
+    stays, share = F.col("n_stays"), F.col("prevalence")
+    keys = [c for c in report_metadata_of(rows).columns if c not in ("n_stays", "prevalence")]
+    return M.hide_small(report_metadata_of(rows), keys, [stays, stays * share, stays - stays * share], ["n_stays"])
 
 
-def report_sections(rows: DataFrame, curve_steps: int = 200) -> dict:
-    """Every report section as an aggregate DataFrame.
+def write_report(spark: SparkSession, root: str, rows: DataFrame, tasks: list) -> list:
+    """Write each task's report files for evaluation rows below ``root``; returns (task, file, path, rows).
 
-    Curves hold exact values at the thresholds k / ``curve_steps``; a step without scores repeats the next one.
+    A file holds metadata and named tables. Tables are aggregates of bounded size, collected
+    once and split by task on the driver. Files without rows of a task aren't written.
     """
-    ns = rows.filter(F.col("task_name").isin(NON_SEPSIS))
+    rows = checkpoint(rows)
+    about = {r["task_name"]: r.asDict() for r in report_metadata_hidden(rows).collect()}
+    written = []
+    for file, tables in report_files(rows).items():
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            found = dict(zip(tables, pool.map(lambda t: (t.columns, t.collect()), tables.values())))
+        for task in tasks:
+            own = {name: [r.asDict() for r in part if r["task_name"] == task] for name, (_, part) in found.items()}
+            if any(own.values()):
+                path = os.path.join(root, task, f"{file}.json")
+                write_tables(spark, path, own, about.get(task))
+                written.append((task, file, path, sum(map(len, own.values()))))
+    return written
 
-    def on_grid(df):
-        # the lowest score of a step has the counts of all scores from the step's threshold up
-        step = F.floor(F.col("threshold") * curve_steps + 1e-9)
-        values = F.struct("threshold", *(c for c in df.columns if c not in (*G, "threshold")))
-        kept = df.groupBy(*G, step.alias("_b")).agg(F.min(values).alias("_r")).select(*G, "_b", "_r.*")
-        at = F.when(F.col("threshold") <= 1, F.col("_b") / curve_steps).otherwise(F.col("threshold"))
-        return kept.withColumn("threshold", at).select(*df.columns)
 
-    return {
-        "metadata": report_metadata_of(rows),
-        "discrimination": discrimination_of(rows),
-        "roc_curve": on_grid(M.roc_curve(rows, G)),
-        "pr_curve": on_grid(M.pr_curve(rows, G)),
-        "operating_point": operating_point_of(rows),
-        "calibration": M.calibration_summary(ns, G),
-        "calibration_slope": M.calibration_slope(ns, G),
-        "reliability": suppress_of(M.reliability_bins(ns, G)),
-        "decision_curve": M.decision_curve(ns, G),
-        "fairness": fairness_of(rows),
-        "bootstrap_ci": bootstrap_ci_of(rows),
-    }
+def write_tables(spark: SparkSession, path: str, tables: dict, about: dict | None = None) -> None:
+    """Write named lists of rows as one JSON file; id columns are refused, hidden counts show as "<10"."""
+    for rows in tables.values():
+        for r in rows:
+            if bad := ID_COLUMNS.intersection(map(str.lower, r)):
+                raise ValueError(f"shared files may not carry id columns: {sorted(bad)}")
+            if r.get("suppressed") and "n" in r and r["n"] is None:
+                r["n"] = f"<{M.SMALL_CELL}"
+    write_text(spark, path, json.dumps({"metadata": about, **tables}, default=str))
 
 
 def report_task(spark: SparkSession, site_dir: str, task: str | None = None) -> DataFrame:
-    """Write each report section as JSON to the shareable area; returns the section index.
-
-    The returned frame lists (task_name, section, path, n_rows) of what was written.
-    """
-    rows = eval_rows(spark, site_dir)
-    tasks = [task] if task else list(EV.THRESHOLDS)
+    """Write the report files of shipped scores to the shareable area; returns (task_name, section, path, n_rows) of each."""
     root = os.path.join(shareable_root(spark, site_dir), "reports")
-    written = write_sections(spark, root, report_sections(rows), tasks)
+    written = write_report(spark, root, eval_rows(spark, site_dir), [task] if task else list(EV.THRESHOLDS))
     return spark.createDataFrame(written, "task_name string, section string, path string, n_rows long")

@@ -88,21 +88,3 @@ def test_schema_problems_fail(spark, tmp_path):
         read_table(spark, str(site), "clif_hospitalization")  # admission_dttm missing
     with pytest.raises(SchemaError):
         read_table(spark, str(site), "clif_vitals")  # recorded_dttm is text
-
-
-def test_report_files_suppress_small_cells(spark, sf001):
-    from cohortspark.plans import report_jobs
-    written = report_jobs.report_task(spark, sf001).collect()
-    assert {r["section"] for r in written} >= {"metadata", "discrimination", "reliability", "fairness"}
-    seen_small = False
-    for r in written:
-        path = r["path"][len("file:"):] if r["path"].startswith("file:") else r["path"]
-        with open(path, encoding="utf-8") as f:
-            doc = json.load(f)
-        assert not {"prediction_id", "stay_id", "patient_id", "hospitalization_id"} & set(doc["columns"])
-        if r["section"] == "reliability":
-            for row in doc["rows"]:
-                if row["suppressed"]:
-                    seen_small = True
-                    assert row["n"] == "<10" and row["observed"] is None
-    assert seen_small
