@@ -10,9 +10,12 @@ rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,41 +24,63 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
+from .textops import text_chunks
 
 WINDOW = 2048
 END_ID = 1
 STEPS = 200
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+ENCODE_BYTES = 4 << 20
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, nth long"
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str):
+    """The tokenizer, whether it lower-cases, and the ids of words that this Python worker has met, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
+    from tokenizers import Tokenizer
+    steps = json.loads(tokenizer_json).get("normalizer") or {}
+    lowers = any(step["type"] == "Lowercase" for step in [steps, *steps.get("normalizers", [])] if step)
+    return Tokenizer.from_str(tokenizer_json), lowers, {}
+
+
+def _encode(tokenizer, known: dict, texts: list[list[bytes]]) -> None:
+    """Add the ids of all new words of some texts to ``known``; the tokenizer never joins words, so each is encoded once."""
+    words = set().union(*texts)
+    new = [w for w in words if w not in known]
+    if len(known) + len(new) > CACHED_WORDS:
+        known.clear()
+        new = list(words)
+    found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+    ids, end = np.fromiter(chain.from_iterable(found), "<u4").tobytes(), 0
+    for word, own in zip(new, found):
+        start, end = end, end + 4 * len(own)
+        known[word] = ids[start:end]
+
+
 def _pieces(tokenizer_json: str, window: int):
     """Token ids of each document, cut into windows; numbered within task and length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+        tokenizer, lowers, known = _encoder(tokenizer_json)
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64).tolist()
+        end_id = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                words = (text.as_py() or "").encode().split()
-                new = [w for w in set(words) if w not in known]
-                if new:  # the tokenizer never joins words, so each is encoded once
-                    if len(known) > CACHED_WORDS:
-                        known, new = {}, list(set(words))
-                    found = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-                ids = b"".join(map(known.__getitem__, words)) + np.array([END_ID], "<u4").tobytes()
-                total = len(ids) // 4
-                for start in range(0, total, window):
-                    length = min(window, total - start)
-                    out.append((doc_id, start, length, zlib.crc32(ids[4 * start: 4 * (start + length)]), total, part, seen[length]))
-                    seen[length] += 1
-            columns = zip(*out) if out else [[]] * 7
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int32() if i == 5 else pa.int64()) for i, c in enumerate(columns)],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth"])
+            for rows, data, offsets in text_chunks(batch, max_bytes=ENCODE_BYTES):
+                texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+                texts = [(t.lower() if lowers else t).split() for t in texts]  # only A-Z: the rest is the tokenizer's
+                _encode(tokenizer, known, texts)
+                out = []
+                for doc_id, words in zip(batch.column("doc_id")[rows].to_pylist(), texts):
+                    ids = b"".join(map(known.__getitem__, words)) + end_id
+                    total = len(ids) // 4
+                    for start in range(0, total, window):
+                        length = min(window, total - start)
+                        out.append((doc_id, start, length, zlib.crc32(ids[4 * start: 4 * (start + length)]), total, part, seen[length]))
+                        seen[length] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.int32() if i == 5 else pa.int64()) for i, c in enumerate(zip(*out))],
+                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth"])
     return run
 
 
