@@ -16,7 +16,7 @@ from ..operators import encounters as E
 from ..operators import events as EV
 from ..operators import features as FT
 from ..sources.schemas import EVENT_COLUMNS
-from ..sources.site_tables import source_listing
+from ..sources.site_tables import source_files, source_listing
 from ..sources.store import write_once, write_shareable
 from .cohort_jobs import shareable_root, site_local_root
 from .context import Site
@@ -80,14 +80,15 @@ def store_path(spark, site_dir, scope: str = "all") -> str:
 
 
 def event_store(site: Site, scope_encounters: DataFrame | None = None, scope: str = "all",
-                domains: list | None = None) -> DataFrame:
+                domains: list | None = None, events: DataFrame | None = None) -> DataFrame:
     """Write (or reuse) the event store of a scope; returns the stored events.
 
     The store is Parquet laid out by (encounter, time) ranges, so one encounter's
     events sit together while a very long encounter still spans several files.
     Its manifest key (scope, encounter count and hash, domain settings, input
     listing) is written only after all data; an equal key skips the build. The
-    code registry is written beside it.
+    code registry is written beside it. ``events`` are the rows to store if they are
+    known already, as after a refresh.
     """
     spark = site.spark
     domains = domains or EV.default_domains()
@@ -103,10 +104,10 @@ def event_store(site: Site, scope_encounters: DataFrame | None = None, scope: st
                                          sort_keys=True).encode()).hexdigest()
     key = {"scope": scope, "encounters": enc_key, "domains_sha256": settings,
            "sources": source_listing(spark, site.site_dir, EVENT_TABLES)}
-    events = EV.assemble_events(site.tables, index, site.zone, domains)
+    events = EV.assemble_events(site.tables, index, site.zone, domains) if events is None else events
     n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = store_path(spark, site.site_dir, scope)
-    stored = write_once(events, os.path.join(path, "events"), key,
+    stored = write_once(events, os.path.join(path, "events"), key, {"files": source_files(spark, site.site_dir, EVENT_TABLES)},
                         partition_hint=(n_files, "hospitalization_join_id", "time"))
     write_once(EV.code_registry(stored), os.path.join(path, "codes"), key)
     return stored.select(*EVENT_COLUMNS)

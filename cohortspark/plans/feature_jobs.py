@@ -41,12 +41,13 @@ def task_counts(events: DataFrame, cohort: DataFrame, cmap: DataFrame | None = N
 
 
 def cached_counts(site: Site, task: str, cohort: DataFrame, events: DataFrame, scope: str = "all",
-                  cmap: DataFrame | None = None, area: str = "counts", **settings) -> DataFrame:
+                  cmap: DataFrame | None = None, area: str = "counts", counts: DataFrame | None = None, **settings) -> DataFrame:
     """Counts of a task, stored with the cohort's row count and prediction fingerprint.
 
     A stored count of the same raw tables but of another cohort is refused with
     StaleCacheError rather than silently reused or replaced. Once any raw table has
-    changed, everything is counted anew.
+    changed, everything is counted anew. ``counts`` are the rows to store if they are known
+    already, as after a refresh.
     """
     path = os.path.join(site_local_root(site.spark, site.site_dir), area, task)
     key = {"scope": scope, "predictions": prediction_set_key(cohort),
@@ -55,7 +56,7 @@ def cached_counts(site: Site, task: str, cohort: DataFrame, events: DataFrame, s
     if m is not None and m["key"].get("sources") == key["sources"] and any(m["key"].get(k) != key[k] for k in ("scope", "predictions")):
         raise StaleCacheError(f"cached counts of {task} were built for other predictions "
                               f"({m.get('key')} != {key}); rebuild them under a new root")
-    return write_once(task_counts(events, cohort, cmap), path, key,
+    return write_once(task_counts(events, cohort, cmap) if counts is None else counts, path, key,
                       partition_hint=(int(site.spark.conf.get("spark.sql.shuffle.partitions")), "prediction_id"))
 
 

@@ -119,3 +119,22 @@ def source_listing(spark: SparkSession, site_dir: str, names: list, filetype: st
             mtime = max(mtime, st.getModificationTime())
         out.append([n, total, mtime])
     return out
+
+
+def source_files(spark: SparkSession, site_dir: str, names: list, filetype: str = "parquet") -> dict:
+    """{table: {file: [size, modification time]}}; a table is a file or a folder of part files."""
+    out = {}
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(site_dir, name, filetype))
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        out[name] = {str(f.getPath()): [f.getLen(), f.getModificationTime()] for f in found if f.getPath().getName()[0] not in "._"}
+    return out
+
+
+def added_rows(spark: SparkSession, before: dict, now: dict) -> dict[str, DataFrame] | None:
+    """Rows of the files that tables gained between two listings, or None if any older file has changed or gone."""
+    if any(now[name].get(path) != state for name, files in before.items() for path, state in files.items()):
+        return None
+    new = {name: [path for path in files if path not in before[name]] for name, files in now.items()}
+    empty = lambda name: spark.createDataFrame([], SITE_SCHEMAS[name])
+    return {name: spark.read.schema(SITE_SCHEMAS[name]).parquet(*paths) if paths else empty(name) for name, paths in new.items()}

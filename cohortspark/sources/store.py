@@ -73,6 +73,12 @@ def stored(spark: SparkSession, path: str, key: dict) -> DataFrame | None:
     return None
 
 
+def latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that ``path`` holds now, whatever its key; None if there is none."""
+    m = read_manifest(spark, path)
+    return spark.read.parquet(os.path.join(path, m["data"])) if m else None
+
+
 def write_once(df: DataFrame, path: str, key: dict, extra: dict | None = None,
                partition_hint: tuple | None = None) -> DataFrame:
     """Write ``df`` as Parquet unless an equal-keyed copy exists; return the stored table.
