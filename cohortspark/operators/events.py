@@ -22,6 +22,7 @@ from ..session import broadcast_if_small
 from ..sources.schemas import EVENT_COLUMNS
 
 RESP_SETTINGS = ["fio2_set", "lpm_set", "peep_set", "tidal_volume_set", "resp_rate_set", "pressure_support_set"]
+WHITE_SPACE = " \t\n\x0b\f\r"
 # Assessments extracted by default: the four coma-scale scores and the sedation scale.
 DEFAULT_ASSESSMENTS = ["gcs_total", "gcs_eye", "gcs_verbal", "gcs_motor", "rass"]
 
@@ -203,16 +204,33 @@ def restrict_events(events: DataFrame, encounters: DataFrame) -> DataFrame:
             .join(keys, "hospitalization_join_id", "left_semi").select(*events.columns))
 
 
+def code_lookup(descriptions: DataFrame) -> DataFrame:
+    """(key, description) of a lookup table kept by hand: one description per code, the smallest if there are several.
+
+    Codes are compared without outer white space and in lower case; blank descriptions are left out.
+    """
+    text = F.btrim("description", F.lit(WHITE_SPACE))
+    return descriptions.select(lookup_key("code").alias("key"), text.alias("description")).filter(
+        "description <> ''").groupBy("key").agg(F.min("description").alias("description"))
+
+
+def lookup_key(code: str) -> Column:
+    return F.lower(F.btrim(code, F.lit(WHITE_SPACE)))
+
+
 def code_registry(events: DataFrame, concept_version: str = "site-local", descriptions: DataFrame | None = None,
                   floor: int = 10) -> DataFrame:
-    """One row per raw code: count floored at ``floor``, value-kind flags, parents, description."""
+    """One row per raw code: count floored at ``floor``, value-kind flags, parents, description.
+
+    ``descriptions`` (code, description) is looked up as ``code_lookup`` reads it.
+    """
     from ..functions.codes import parent_codes
     reg = events.filter(F.col("code").isNotNull()).groupBy("code").agg(
         F.greatest(F.count(F.lit(1)), F.lit(floor)).cast("long").alias("event_count"),
         F.bool_or(F.col("numeric_value").isNotNull()).alias("is_numeric_value"),
         F.bool_or(F.col("text_value").isNotNull()).alias("is_text_value"))
     if descriptions is not None:
-        reg = reg.join(broadcast_if_small(descriptions.select("code", "description")), "code", "left")
+        reg = reg.withColumn("key", lookup_key("code")).join(broadcast_if_small(code_lookup(descriptions)), "key", "left")
     else:
         reg = reg.withColumn("description", _null_string())
     return reg.select("code", "description", parent_codes("code").alias("parent_codes"),

@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_prefix_decimal
 from ..functions.text import trim_lower
-from ..functions.timecols import instant_micros
+from ..functions.timecols import US_PER_HOUR, instant_micros
 from ..operators import encounters as E
 from ..operators import events as EV
 from ..operators import features as FT
@@ -132,6 +133,41 @@ def code_registry(spark, site_dir):
     return reg
 
 
+def code_registry_descriptions(spark, site_dir):
+    """The registry with descriptions from the site's own lookup table, written to the shareable area."""
+    site = Site(spark, site_dir)
+    reg = EV.code_registry(event_store(site), descriptions=site.tables["code_descriptions"])
+    return write_shareable(reg, os.path.join(shareable_root(spark, site_dir), "code_registry_described"),
+                           {"sources": source_listing(spark, site_dir, [*EVENT_TABLES, "code_descriptions"])})
+
+
+#: The time column by which each event table's rows should lie inside their stay.
+TIME_COLUMNS = {"clif_adt": "in_dttm", "clif_labs": "lab_result_dttm", "clif_medication_admin_continuous": "admin_dttm",
+                "clif_medication_admin_intermittent": "admin_dttm", "clif_vitals": "recorded_dttm",
+                "clif_respiratory_support": "recorded_dttm", "clif_patient_assessments": "recorded_dttm"}
+
+
+def check_time_zone(spark: SparkSession, site_dir: str, hours: int = 12) -> DataFrame:
+    """How many rows of each event table lie inside their stay if all times moved by -``hours`` to ``hours``.
+
+    A table whose best shift isn't 0 probably holds times in another zone, which would let
+    features see the future. Only rows with a time and a closed stay count. Of equally good
+    shifts the one nearest 0 is best, then the negative one. One pass over each table.
+    """
+    tables, shifts = Site(spark, site_dir).tables, range(-hours, hours + 1)
+    stays = tables.hospitalization.filter("discharge_dttm is not null").select(
+        "hospitalization_id", instant_micros("admission_dttm").alias("_from"), instant_micros("discharge_dttm").alias("_to"))
+    parts = []
+    for name, column in TIME_COLUMNS.items():
+        rows = tables[name].filter(F.col(column).isNotNull()).select("hospitalization_id", instant_micros(column).alias("_t")).join(stays, "hospitalization_id")
+        inside = [F.count_if((F.col("_t") + k * US_PER_HOUR).between(F.col("_from"), F.col("_to"))) for k in shifts]
+        cells = F.array(*[F.struct(F.lit(k).alias("shift_hours"), n.alias("n_inside")) for k, n in zip(shifts, inside)])
+        parts.append(rows.agg(F.count(F.lit(1)).alias("n_rows"), cells.alias("cells")).select(F.lit(name).alias("source_table"), "n_rows", "cells"))
+    best = F.array_max(F.transform("cells", lambda c: F.struct(c["n_inside"], -F.abs(c["shift_hours"]), -c["shift_hours"])))
+    found = reduce(DataFrame.unionByName, parts).select("source_table", "n_rows", (-best["col3"]).alias("_best"), F.inline("cells"))
+    return found.select("source_table", "shift_hours", "n_rows", "n_inside", (F.col("shift_hours") == F.col("_best")).alias("best"))
+
+
 def code_map(spark, site_dir):
     return FT.code_map(event_store(Site(spark, site_dir)))
 

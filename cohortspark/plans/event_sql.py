@@ -159,3 +159,44 @@ SELECT p.prediction_id, e.code AS feature, count(*) AS n
 FROM store e JOIN sepsis p ON p.hospitalization_join_id = e.hospitalization_join_id AND e.time < p.prediction_dttm
 WHERE e.time IS NOT NULL AND e.code IS NOT NULL
 GROUP BY 1, 2"""
+
+
+# Registry rows with the smallest description that the site's lookup table has for their code.
+CODE_REGISTRY_DESCRIPTIONS_SQL = """
+WITH registry AS (""" + CODE_REGISTRY_SQL.strip().rstrip(";") + """),
+lookup AS (
+    SELECT lower(trim(code, ' \t\n\x0b\f\r')) AS key, min(trim(description, ' \t\n\x0b\f\r')) AS description
+    FROM code_descriptions
+    WHERE trim(description, ' \t\n\x0b\f\r') <> ''
+    GROUP BY 1
+)
+SELECT r.* REPLACE (l.description AS description)
+FROM registry r LEFT JOIN lookup l ON l.key = lower(trim(r.code, ' \t\n\x0b\f\r'))
+"""
+
+# Rows inside their stay for each shift of a table's times, one row per table and shift.
+CHECK_TIME_ZONE_SQL = """
+WITH events AS (
+    SELECT 'clif_adt' AS source_table, hospitalization_id, in_dttm AS t FROM clif_adt
+    UNION ALL SELECT 'clif_labs', hospitalization_id, lab_result_dttm FROM clif_labs
+    UNION ALL SELECT 'clif_medication_admin_continuous', hospitalization_id, admin_dttm FROM clif_medication_admin_continuous
+    UNION ALL SELECT 'clif_medication_admin_intermittent', hospitalization_id, admin_dttm FROM clif_medication_admin_intermittent
+    UNION ALL SELECT 'clif_vitals', hospitalization_id, recorded_dttm FROM clif_vitals
+    UNION ALL SELECT 'clif_respiratory_support', hospitalization_id, recorded_dttm FROM clif_respiratory_support
+    UNION ALL SELECT 'clif_patient_assessments', hospitalization_id, recorded_dttm FROM clif_patient_assessments
+), usable AS (
+    SELECT e.source_table, e.t, h.admission_dttm, h.discharge_dttm
+    FROM events e JOIN clif_hospitalization h USING (hospitalization_id)
+    WHERE e.t IS NOT NULL AND h.discharge_dttm IS NOT NULL
+), counted AS (
+    SELECT s.source_table, k.shift_hours, count(u.t) AS n_rows,
+           count(*) FILTER (WHERE u.t + to_hours(k.shift_hours) BETWEEN u.admission_dttm AND u.discharge_dttm) AS n_inside
+    FROM (SELECT DISTINCT source_table FROM events) s
+    CROSS JOIN (SELECT unnest(range(-12, 13))::INT AS shift_hours) k
+    LEFT JOIN usable u USING (source_table)
+    GROUP BY ALL
+)
+SELECT source_table, shift_hours, n_rows, n_inside,
+       row_number() OVER (PARTITION BY source_table ORDER BY n_inside DESC, abs(shift_hours), shift_hours) = 1 AS best
+FROM counted
+"""

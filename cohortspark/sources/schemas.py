@@ -40,6 +40,7 @@ SITE_SCHEMAS = {
     "clif_hospital_diagnosis": _struct(("hospitalization_id", S), ("diagnosis_code", S),
                                        ("diagnosis_code_format", S), ("diagnosis_primary", I)),
     "dose_unit_rules": _struct(("med_category", S), ("from_unit", S), ("to_unit", S), ("factor", D)),
+    "code_descriptions": _struct(("code", S), ("description", S)),
     "risk_scores": _struct(("score_id", L), ("task_name", S), ("hospitalization_id", S),
                            ("prediction_dttm", NTZ), ("y_prob", D), ("label", I), ("model_version", S),
                            ("scored_at", TS)),
@@ -58,6 +59,7 @@ REQUIRED_COLUMNS = {
     "clif_medication_admin_intermittent": ["hospitalization_id", "admin_dttm"],
     "clif_hospital_diagnosis": ["hospitalization_id", "diagnosis_code"],
     "dose_unit_rules": ["med_category", "from_unit", "to_unit"],
+    "code_descriptions": ["code"],
     "risk_scores": ["score_id", "task_name", "hospitalization_id", "prediction_dttm"],
 }
 

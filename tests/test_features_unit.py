@@ -20,20 +20,23 @@ def T(s):
 
 @pytest.fixture
 def events(spark):
+    """Made up: one stay with two predictions in between its events, one whose only event comes too late."""
     return spark.createDataFrame([
-        ("A", T("2020-01-01 06:00"), "LAB//lactate//mmol/l", 1.0),
-        ("A", T("2020-01-01 08:00"), "LAB//lactate//mmol/l", 1.2),
-        ("A", T("2020-01-01 09:00"), "RESP//device_category//imv", None),
-        ("A", T("2020-01-03 00:00"), "LAB//lactate//mmol/l", 0.9),
-        ("B", T("2020-01-01 07:00"), "LAB//lactate//mmol/l", 1.1),
+        ("stay-1", T("2022-05-10 01:15"), "VITAL//spo2", 97.0),
+        ("stay-1", T("2022-05-10 13:40"), "LAB//sodium//mmol/l//bmp", 139.0),
+        ("stay-1", T("2022-05-10 18:05"), "LAB//sodium//meq/l//bmp", None),
+        ("stay-1", T("2022-05-11 02:30"), "MED_INT//heparin//units//given", None),
+        ("stay-1", T("2022-05-11 09:00"), "LAB//sodium//mmol/l//bmp", 141.0),
+        ("stay-2", T("2022-08-02 12:00"), "VITAL//spo2", 93.0),
     ], EV_SCHEMA)
 
 
 @pytest.fixture
 def cohort(spark):
     return spark.createDataFrame([
-        ("pA", "A", T("2020-01-02 00:00"), "train", 1),
-        ("pB", "B", T("2020-01-02 00:00"), "test", 0),
+        ("day-1", "stay-1", T("2022-05-10 14:00"), "train", 0),
+        ("day-2", "stay-1", T("2022-05-11 07:00"), "train", 0),
+        ("early", "stay-2", T("2022-08-02 07:00"), "test", 1),
     ], CO_SCHEMA)
 
 
@@ -41,43 +44,26 @@ def cells(df):
     return sorted((r["prediction_id"], r["feature"], r["n"]) for r in df.collect())
 
 
-def test_counts_and_truncated_names(events, cohort):
-    got = cells(FT.point_in_time_counts(events, cohort))
-    assert got == [("pA", "LAB//lactate", 2), ("pA", "RESP//device_category//imv", 1), ("pB", "LAB//lactate", 1)]
+# A code without any value keeps three levels, so the unit of sodium matters here.
+COUNTED = [("day-1", "LAB//sodium", 1), ("day-1", "VITAL//spo2", 1), ("day-2", "LAB//sodium", 1),
+           ("day-2", "LAB//sodium//meq/l", 1), ("day-2", "MED_INT//heparin//units", 1), ("day-2", "VITAL//spo2", 1)]
 
 
-def test_no_stored_zeros(events, cohort):
-    assert all(n >= 1 for _, _, n in cells(FT.point_in_time_counts(events, cohort)))
+def test_only_earlier_events_count(events, cohort):
+    assert cells(FT.point_in_time_counts(events, cohort)) == COUNTED
 
 
-def test_missing_vocab_column_is_empty(spark, events, cohort):
-    vocab = spark.createDataFrame([("LAB//lactate", 0), ("RESP//device_category//imv", 1), ("MED_INT//ghostdrug", 2)],
-                                  "feature string, idx int")
+def test_vectors_follow_the_supplied_columns(spark, events, cohort):
+    """Columns in any order, one of them never seen; features outside them are dropped."""
+    columns = ["VITAL//spo2", "RESP//peep_set", "LAB//sodium"]
+    vocab = spark.createDataFrame(list(zip(columns, range(3))), "feature string, idx int")
     counts = FT.point_in_time_counts(events, cohort)
-    aligned = sorted((r["prediction_id"], r["idx"], r["n"], r["width"]) for r in FT.align_vocab(counts, vocab).collect())
-    assert aligned == [("pA", 0, 2, 3), ("pA", 1, 1, 3), ("pB", 0, 1, 3)]
-    vec = {r["prediction_id"]: (r["width"], dict(r["cells"])) for r in FT.feature_vectors(cohort, counts, vocab).collect()}
-    assert vec == {"pA": (3, {0: 2, 1: 1}), "pB": (3, {0: 1})}
-
-
-def test_fixed_vocab_constant_width_across_sites(spark):
-    vocab = spark.createDataFrame([("LAB//lactate", 0), ("RESP//device_category//imv", 1), ("MED_INT//ghostdrug", 2)],
-                                  "feature string, idx int")
-    a_ev = spark.createDataFrame([("A", T("2020-01-01 06:00"), "LAB//lactate//mmol/l", 1.0),
-                                  ("A", T("2020-01-01 08:00"), "RESP//device_category//imv", None)], EV_SCHEMA)
-    b_ev = spark.createDataFrame([("B", T("2020-01-01 07:00"), "LAB//lactate//mmol/l", 1.1)], EV_SCHEMA)
-    a_co = spark.createDataFrame([("pA", "A", T("2020-01-02 00:00"), "train", 1)], CO_SCHEMA)
-    b_co = spark.createDataFrame([("pB", "B", T("2020-01-02 00:00"), "train", 0)], CO_SCHEMA)
-    wa = FT.feature_vectors(a_co, FT.point_in_time_counts(a_ev, a_co), vocab).first()
-    wb = FT.feature_vectors(b_co, FT.point_in_time_counts(b_ev, b_co), vocab).first()
-    assert wa["width"] == wb["width"] == 3
-    assert 2 not in dict(wa["cells"]) and 2 not in dict(wb["cells"])
-
-
-def test_empty_vocabulary_gives_zero_width(spark, events, cohort):
-    vocab = spark.createDataFrame([], "feature string, idx int")
-    rows = FT.feature_vectors(cohort, FT.point_in_time_counts(events, cohort), vocab).collect()
-    assert sorted((r["prediction_id"], r["width"], dict(r["cells"])) for r in rows) == [("pA", 0, {}), ("pB", 0, {})]
+    placed = [(p, columns.index(f), n, 3) for p, f, n in COUNTED if f in columns]
+    assert sorted(map(tuple, FT.align_vocab(counts, vocab).select("prediction_id", "idx", "n", "width").collect())) == sorted(placed)
+    vectors = {r["prediction_id"]: (r["width"], r["cells"]) for r in FT.feature_vectors(cohort, counts, vocab).collect()}
+    assert vectors == {"day-1": (3, {0: 1, 2: 1}), "day-2": (3, {0: 1, 2: 1}), "early": (3, {})}
+    none = FT.feature_vectors(cohort, counts, vocab.where("false")).collect()
+    assert {(r["width"], len(r["cells"])) for r in none} == {(0, 0)}
 
 
 def test_ties_same_time_predictions_and_nulls(spark):
@@ -101,17 +87,12 @@ def test_ties_same_time_predictions_and_nulls(spark):
                    ("p3", "VITAL//hr", 3), ("p3", "VITAL//sbp", 1)]
 
 
-def test_members_of_joins(spark):
-    index = spark.createDataFrame([("h1", "J1", "p1"), ("h2", "J1", "p1"), ("h3", "J3", "p3")],
+def test_requested_encounters_bring_all_their_stays(spark):
+    index = spark.createDataFrame([("s10", "s10", "ann"), ("s11", "s10", "ann"), ("s12", "s10", "ann"), ("s20", "s20", "ben")],
                                   "hospitalization_id string, hospitalization_join_id string, patient_id string")
-
-    def members(ids):
-        req = spark.createDataFrame([(i,) for i in ids], "hospitalization_id string")
-        return sorted(r[0] for r in E.expand_members(req, index).collect())
-
-    assert members(["J1"]) == ["h1", "h2"]
-    assert members(["J1", "h9"]) == ["h1", "h2", "h9"]
-    assert members(["J3"]) == ["h3"]
+    wanted = lambda *ids: {r[0] for r in E.expand_members(spark.createDataFrame([(i,) for i in ids], "hospitalization_id string"), index).collect()}
+    assert wanted("s10") == {"s10", "s11", "s12"}
+    assert wanted("s20", "elsewhere") == {"s20", "elsewhere"}
 
 
 times = st.integers(min_value=0, max_value=72).map(lambda h: dt.datetime(2020, 1, 1) + dt.timedelta(minutes=30 * h))
