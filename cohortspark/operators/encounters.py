@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.text import norm
 from ..functions.timecols import US_PER_HOUR, instant_micros, to_site_time
 
-LONG_MAX = 9_223_372_036_854_775_807
+#: The end of an open stay, in microseconds: after all others, and far enough from the largest number to subtract from.
+NEVER = 1 << 62
 
 
 def stitch_encounters(hosp: DataFrame, gap_hours: float = 6.0) -> DataFrame:
@@ -29,7 +30,7 @@ def stitch_encounters(hosp: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     order = Window.partitionBy("patient_id").orderBy("admission_dttm", "hospitalization_id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end_us = F.coalesce(instant_micros("discharge_dttm"), F.lit(LONG_MAX))
+    end_us = F.coalesce(instant_micros("discharge_dttm"), F.lit(NEVER))
     stays = (hosp.select("hospitalization_id", "patient_id", "admission_dttm", "discharge_dttm")
              .withColumn("_prev_end", F.max(end_us).over(before))
              .withColumn("_new", F.when(F.col("_prev_end").isNull()

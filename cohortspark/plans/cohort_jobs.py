@@ -368,7 +368,7 @@ def stitch_quality(spark, site_dir, gap_hours: float = 6.0):
     hosp = site.tables.hospitalization.join(site.index.select("hospitalization_id", "hospitalization_join_id"),
                                             "hospitalization_id")
     w = Window.partitionBy("patient_id").orderBy("admission_dttm", "hospitalization_id")
-    end = F.coalesce(instant_micros("discharge_dttm"), F.lit(9_223_372_036_854_775_807))
+    end = F.coalesce(instant_micros("discharge_dttm"), F.lit(E.NEVER))
     prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
     rows = hosp.select("patient_id", "hospitalization_id", "hospitalization_join_id", "discharge_dttm",
                        (instant_micros("admission_dttm") - prev_end).alias("_gap"))

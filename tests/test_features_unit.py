@@ -95,6 +95,16 @@ def test_requested_encounters_bring_all_their_stays(spark):
     assert wanted("s20", "elsewhere") == {"s20", "elsewhere"}
 
 
+def test_stays_before_1970_are_stitched(spark):
+    """Made up: an open stay, then one that was admitted while it lasted, both long ago."""
+    rows = [("s1", "ann", T("1961-03-01 10:00"), None), ("s2", "ann", T("1961-04-01 10:00"), T("1961-04-03 10:00")),
+            ("s3", "ben", T("1961-03-01 10:00"), T("1961-03-02 10:00")), ("s4", "ben", T("1961-03-02 16:00"), None),
+            ("s5", "cat", T("1961-03-01 10:00"), T("1961-03-02 10:00")), ("s6", "cat", T("1961-03-02 16:01"), None)]
+    hosp = spark.createDataFrame(rows, "hospitalization_id string, patient_id string, admission_dttm timestamp, discharge_dttm timestamp")
+    got = {r["hospitalization_id"]: r["hospitalization_join_id"] for r in E.stitch_encounters(hosp).collect()}
+    assert got == {"s1": "s1", "s2": "s1", "s3": "s3", "s4": "s3", "s5": "s5", "s6": "s6"}
+
+
 times = st.integers(min_value=0, max_value=72).map(lambda h: dt.datetime(2020, 1, 1) + dt.timedelta(minutes=30 * h))
 
 
