@@ -308,7 +308,7 @@ def test_batches_with_any_name_count(spark, tmp_path):
 
 def test_rare_context_counts_in_any_corpus(spark, monkeypatch):
     """Every n-gram is counted: scores equal those of plain counting, in any number of blocks."""
-    monkeypatch.setattr(lm_scoring, "BLOCK_DOCS", 40)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 1000)
     rng = random.Random(2)
     texts = {i: " ".join(rng.choices("abcdefghijklmnop", k=rng.randint(0, 30))) for i in range(200)}
     count, end, prior = Counter(), "", 5.0
