@@ -21,7 +21,7 @@ from ..session import checkpoint
 from .ngram_trie import NgramTrie, find
 from .textops import Words, mix, text_chunks
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 SPARE_BITS = 14
 END = mix(np.array([1], np.uint64))[0]
 
