@@ -64,8 +64,8 @@ def _labs(df):
                      F.when(F.col("lab_value_numeric").isNull() & (text != ""), text).alias("text_value"))
 
 
-def _respiratory(df):
-    """Device, mode and each non-null setting become separate events (an unpivot)."""
+def _respiratory_entries() -> Column:
+    """Device, mode and each non-null setting of a row, as (code, v)."""
     entries = [
         F.when(F.trim("device_category") != "",
                F.struct(_code("RESP", F.lit("device_category"), norm("device_category")).alias("code"),
@@ -78,7 +78,12 @@ def _respiratory(df):
         F.when(F.col("tracheostomy").isNotNull(),
                F.struct(F.lit("RESP//tracheostomy").alias("code"), F.col("tracheostomy").cast("double").alias("v"))),
     ]
-    ex = df.select("hospitalization_id", "_t", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return F.filter(F.array(*entries), lambda e: e.isNotNull())
+
+
+def _respiratory(df):
+    """Every entry of a row becomes a separate event (an unpivot)."""
+    ex = df.select("hospitalization_id", "_t", F.explode(_respiratory_entries()).alias("e"))
     return ex.select("hospitalization_id", "_t", F.col("e")["code"].alias("code"),
                      F.col("e")["v"].alias("numeric_value"), _null_string().alias("text_value"))
 
@@ -137,13 +142,22 @@ def domain_settings(domains: list[Domain]) -> list:
     return [[d.name, d.table, d.time_col, d.category_col, d.categories] for d in domains]
 
 
+def has_event(domain: Domain) -> Column:
+    """Whether a raw row of the domain holds anything to extract, whatever its stay and time."""
+    if domain.category_col:
+        wanted = F.trim(domain.category_col) != ""
+        if domain.categories is not None:
+            wanted &= norm(domain.category_col).isin(domain.categories)
+        return F.coalesce(wanted, F.lit(False))
+    kept = lambda e: F.lit(True) if domain.categories is None else F.split(e["code"], "//")[1].isin(domain.categories)
+    return F.exists(_respiratory_entries(), kept)
+
+
 def emit_domain(raw: DataFrame, domain: Domain, index: DataFrame, zone: str) -> DataFrame:
     """Events of one domain for every stay in the index (repeats kept)."""
     rows = raw.filter(F.col(domain.time_col).isNotNull() & F.col("hospitalization_id").isNotNull())
     if domain.category_col:
-        rows = rows.filter(F.trim(domain.category_col) != "")
-        if domain.categories is not None:
-            rows = rows.filter(norm(domain.category_col).isin(domain.categories))
+        rows = rows.filter(has_event(domain))
     rows = rows.withColumn("_t", to_site_time(domain.time_col, zone))
     ev = domain.emit(rows)
     if not domain.category_col and domain.categories is not None:

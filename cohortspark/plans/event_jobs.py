@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ..functions.hashing import md5_prefix_decimal
 from ..functions.text import trim_lower
 from ..functions.timecols import US_PER_HOUR, instant_micros
+from ..operators import cohorts as C
 from ..operators import encounters as E
 from ..operators import events as EV
 from ..operators import features as FT
+from ..operators.row_fates import row_fates, stay_horizons
 from ..sources.schemas import EVENT_COLUMNS
 from ..sources.site_tables import source_files, source_listing
 from ..sources.store import write_once, write_shareable
@@ -68,6 +70,17 @@ def convert_dose_units(spark, site_dir):
     return EV.convert_dose_units(site.tables.meds_continuous, site.tables.dose_unit_rules)
 
 
+def trace_raw_rows(spark: SparkSession, site_dir: str) -> DataFrame:
+    """How many rows of each clinical table reach each task's features, and where the others are lost.
+
+    For every task and table, the counts add up to the table's rows.
+    """
+    site = Site(spark, site_dir)
+    horizons = stay_horizons(site.tables.hospitalization, site.index, site.cohorts)
+    return reduce(DataFrame.unionByName, [row_fates(site.tables[d.table], d, horizons, list(C.TASKS), site.zone)
+                                          for d in EV.default_domains()])
+
+
 def encounter_set_key(encounters: DataFrame) -> list:
     """Order-free identity of an encounter set: its size and the sum of md5 prefixes."""
     row = (encounters.select("hospitalization_join_id").distinct()

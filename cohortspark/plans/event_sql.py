@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the event and feature jobs, used to test them."""
 
+from .cohort_sql import COHORT_EXTUBATION_SQL, COHORT_LTACH_SQL, COHORT_MORTALITY_SQL, COHORT_READMISSION_SQL, COHORT_SEPSIS_SQL
 from .cohort_sql import ICU_CTE, MORTALITY_CTE, SEPSIS_CTE, STITCH_CTE, _local, _norm
 
 _IDX = """
@@ -200,3 +201,40 @@ SELECT source_table, shift_hours, n_rows, n_inside,
        row_number() OVER (PARTITION BY source_table ORDER BY n_inside DESC, abs(shift_hours), shift_hours) = 1 AS best
 FROM counted
 """
+
+
+_PREDICTIONS = "\nUNION ALL\n".join(
+    f"SELECT '{task}' AS task, hospitalization_join_id, prediction_dttm, split FROM ({sql})" for task, sql in [
+        ("mortality", COHORT_MORTALITY_SQL), ("ltach", COHORT_LTACH_SQL), ("extubation_failure", COHORT_EXTUBATION_SQL),
+        ("sepsis", COHORT_SEPSIS_SQL), ("icu_readmission", COHORT_READMISSION_SQL)])
+
+
+def _traced(table: str, time_col: str, extracted: str) -> str:
+    return f"""SELECT '{table}' AS source_table, hospitalization_id AS stay, {_local('r.' + time_col)} AS time, coalesce({extracted}, FALSE) AS extracted
+FROM {table} r"""
+
+
+_TRACED = "\nUNION ALL\n".join([
+    _traced("clif_vitals", "recorded_dttm", "trim(r.vital_category) <> ''"),
+    _traced("clif_labs", "lab_result_dttm", "trim(r.lab_category) <> ''"),
+    _traced("clif_respiratory_support", "recorded_dttm", " OR ".join(f"coalesce({cond}, FALSE)" for _, _, cond in _RESP_PARTS)),
+    _traced("clif_patient_assessments", "recorded_dttm",
+            f"{_norm('r.assessment_category')} IN ('gcs_total', 'gcs_eye', 'gcs_verbal', 'gcs_motor', 'rass')"),
+    _traced("clif_medication_admin_continuous", "admin_dttm", "trim(r.med_category) <> ''"),
+    _traced("clif_medication_admin_intermittent", "admin_dttm", "trim(r.med_category) <> ''")])
+
+TRACE_RAW_ROWS_SQL = "WITH " + STITCH_CTE + f""",
+predictions AS MATERIALIZED ({_PREDICTIONS}),
+traced AS (SELECT row_number() OVER () AS id, * FROM ({_TRACED})),
+placed AS (SELECT r.*, s.hospitalization_join_id AS encounter FROM traced r LEFT JOIN stitch s ON r.stay = s.hospitalization_id),
+used AS (SELECT r.id, p.task, min(p.split) AS split FROM placed r JOIN predictions p
+         ON r.encounter = p.hospitalization_join_id AND r.time < p.prediction_dttm GROUP BY 1, 2)
+SELECT t.task, r.source_table,
+       CASE WHEN r.stay IS NULL OR r.stay NOT IN (SELECT hospitalization_id FROM clif_hospitalization WHERE hospitalization_id IS NOT NULL)
+            THEN 'unknown_stay'
+            WHEN r.time IS NULL THEN 'no_time' WHEN NOT r.extracted THEN 'not_extracted'
+            WHEN (t.task, r.encounter) NOT IN (SELECT (task, hospitalization_join_id) FROM predictions) THEN 'outside_cohort'
+            ELSE coalesce(u.split, 'too_late') END AS fate, count(*) AS n_rows
+FROM placed r CROSS JOIN (VALUES ('mortality'), ('ltach'), ('extubation_failure'), ('sepsis'), ('icu_readmission')) t(task)
+LEFT JOIN used u ON u.id = r.id AND u.task = t.task
+GROUP BY ALL"""

@@ -43,6 +43,7 @@ PAIRS = [
     (event_jobs.code_registry, event_sql.CODE_REGISTRY_SQL),
     (event_jobs.code_registry_descriptions, event_sql.CODE_REGISTRY_DESCRIPTIONS_SQL),
     (event_jobs.check_time_zone, event_sql.CHECK_TIME_ZONE_SQL),
+    (event_jobs.trace_raw_rows, event_sql.TRACE_RAW_ROWS_SQL),
     (event_jobs.restrict_events, event_sql.RESTRICT_EVENTS_SQL),
     (feature_jobs.point_in_time_counts, event_sql.POINT_IN_TIME_COUNTS_SQL),
     (report_jobs.threshold_predictions, report_sql.THRESHOLD_PREDICTIONS_SQL),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import cohorts as C
 from cohortspark.operators import events as EV
+from cohortspark.operators.row_fates import row_fates, stay_horizons
 
 UTC = "UTC"
 
@@ -81,3 +82,17 @@ def test_laboratory_and_medication_codes(spark, stays):
                                   "hospitalization_id string, admin_dttm timestamp, med_category string, med_dose double, med_dose_unit string, mar_action_name string")
     got = EV.emit_domain(doses, EV.domain_by_name("meds_continuous"), stays[1], UTC).select("code", F.col("numeric_value")).first()
     assert tuple(got) == ("MED_CON//norepinephrine//mcg/kg/min//rate_change", 0.1)
+
+
+def test_every_raw_row_has_one_fate(spark, stays):
+    rows = [("a1", "2024-01-02 06:59", "sbp"), ("a2", "2024-01-02 07:00", "sbp"), ("a1", "2024-01-02 06:00", " "), ("a1", None, "sbp"),
+            ("b1", "2024-02-01 01:00", "map"), ("b1", "2024-02-01 01:00", "map"), (None, "2024-02-01 01:00", "map"), ("elsewhere", None, "map")]
+    raw = spark.createDataFrame([(h, at(t) if t else None, c, 1.0) for h, t, c in rows],
+                                "hospitalization_id string, recorded_dttm timestamp, vital_category string, vital_value double")
+    cohorts = spark.createDataFrame([("mortality", "a1", at("2024-01-01 07:00"), "train"), ("mortality", "a1", at("2024-01-02 07:00"), "train"),
+                                     ("sepsis", "b1", at("2024-02-01 02:00"), "test")],
+                                    "task string, hospitalization_join_id string, prediction_dttm timestamp_ntz, split string")
+    got = row_fates(raw, EV.domain_by_name("vitals"), stay_horizons(*stays, cohorts), ["mortality", "sepsis"], UTC)
+    lost = {"unknown_stay": 2, "no_time": 1, "not_extracted": 1}
+    expected = {"mortality": lost | {"train": 1, "too_late": 1, "outside_cohort": 2}, "sepsis": lost | {"outside_cohort": 2, "test": 2}}
+    assert {(r["task"], r["fate"]): r["n_rows"] for r in got.collect()} == {(t, f): n for t, fates in expected.items() for f, n in fates.items()}
