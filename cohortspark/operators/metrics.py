@@ -267,10 +267,23 @@ def bootstrap_auroc(rows: DataFrame, group_cols: list, unit_col: str, replicates
         *group_cols, F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "n_replicates")
 
 
-def binned_auroc(rows: DataFrame, group_cols: list, digits: int = 4) -> DataFrame:
-    """AUROC from scores bucketed at ``digits`` decimals: one small window per group."""
-    scale = 10 ** digits
-    sc = score_counts(rows.withColumn("_s", F.round(F.col("y_prob") * scale).cast("long")), group_cols, "_s")
+def binned_auroc(rows: DataFrame, group_cols: list, parts: int = 22) -> DataFrame:
+    """AUROC from scores in about ``parts`` * ``parts`` bins of equally many rows: one small window per group.
+
+    Bins follow each group's own scores, however close they lie, and a score that is an edge has
+    a bin of its own. So no bin with several scores holds much more than ``1 / parts**2`` of the
+    rows, and the result is off by about that much at most.
+    """
+    edges = F.percentile_approx("y_prob", F.array(*[F.lit(k / parts ** 2) for k in range(1, parts ** 2 + 1)]), 20 * parts ** 2)
+    cut = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda i: F.slice("_edges", i * parts + 1, F.lit(parts)))
+    bounds = rows.groupBy(*[F.col(c).alias(f"_of_{c}") for c in group_cols]).agg(edges.alias("_edges")).withColumn("_parts", cut)
+    same = reduce(lambda a, b: a & b, (rows[c].eqNullSafe(F.col(f"_of_{c}")) for c in group_cols))
+    # An edge is looked up among the last ones of all parts, then within its part
+    part = F.size(F.filter("_parts", lambda p: p[parts - 1] < F.col("y_prob")))
+    within = F.coalesce(F.get("_parts", F.col("_part")), F.array().cast("array<double>"))
+    place = F.col("_part") * (parts + 1) + F.size(F.filter(within, lambda e: e < F.col("y_prob")))
+    binned = rows.join(bounds, same).withColumn("_part", part).withColumn("_s", 2 * place + F.array_contains(within, F.col("y_prob")).cast("int"))
+    sc = score_counts(binned, group_cols, "_s")
     w = Window.partitionBy(*group_cols).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     sc = sc.withColumn("_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     per = sc.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),

@@ -62,7 +62,7 @@ def auroc(spark, site_dir):
 
 
 def auroc_binned(spark, site_dir):
-    """Approximate AUROC from scores bucketed at 1e-4, for dashboards over very many rows."""
+    """Approximate AUROC from scores in bins of equally many rows, for dashboards over very many rows."""
     rows = EV.scored_rows(Site(spark, site_dir).tables.risk_scores)
     return M.binned_auroc(rows, ["task_name"])
 

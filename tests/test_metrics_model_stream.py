@@ -69,6 +69,20 @@ def test_binned_auroc_close_to_exact(spark, sf01):
             assert abs(e - r["auroc_approx"]) <= 0.005
 
 
+def test_binned_auroc_of_scores_that_lie_close_together(spark):
+    rng = np.random.default_rng(4)
+    rows = [(g, s, int(rng.random() < chance)) for g, share in (("close", 0.1), (None, 0.5))
+            for s, chance in ((0.3 + 1e-9 * k, share * k / 2000) for k in rng.integers(0, 4000, 4000).tolist())]
+    rows += [("tied", 0.5, k % 2) for k in range(50)] + [("one class", 0.5, 0), ("extremes", 0.0, 0), ("extremes", 1.0, 1)]
+    df = spark.createDataFrame(rows, "g string, y_prob double, label int")
+    exact = {r["g"]: r for r in M.auroc(df.fillna("none"), ["g"]).collect()}
+    got = {r["g"] or "none": r for r in M.binned_auroc(df, ["g"]).collect()}
+    assert got.keys() == exact.keys() and got["one class"]["auroc_approx"] is None
+    for g in exact.keys() - {"one class"}:
+        assert (got[g]["n"], got[g]["n_pos"]) == (exact[g]["n"], exact[g]["n_pos"])
+        assert abs(got[g]["auroc_approx"] - exact[g]["auroc"]) <= 0.005
+
+
 def test_approx_code_encounters_error(spark, sf001):
     from cohortspark.plans import event_jobs as J
     store = J.build_event_store(spark, sf001)
