@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import feature_of
 from ..functions.timecols import US_PER_HOUR, floor_div, ntz_micros
 from ..session import broadcast_if_small
+from .ranking import grouped_running_sums
 
 CODE_MAP_BROADCAST_ROWS = 2_000_000
 
@@ -146,6 +147,21 @@ def point_in_time_counts_join(events: DataFrame, cohort: DataFrame, cmap: DataFr
             .groupBy("prediction_id", "feature").agg(F.count(F.lit(1)).alias("n")))
 
 
+def events_before(events: DataFrame, predictions: DataFrame) -> DataFrame:
+    """(hospitalization_join_id, prediction_dttm, n): events of the encounter strictly before each prediction time.
+
+    Running sums over the distinct times of events and predictions. This shares nothing with
+    the sweep above, so it can check its counts.
+    """
+    happened = (events.filter(F.col("code").isNotNull() & F.col("time").isNotNull() & F.col("hospitalization_join_id").isNotNull())
+                .groupBy("hospitalization_join_id", "time").agg(F.count(F.lit(1)).alias("n")))
+    asked = predictions.select("hospitalization_join_id", F.col("prediction_dttm").alias("time")).distinct()
+    times = (happened.withColumn("asked", F.lit(False)).unionByName(asked.withColumns({"n": F.lit(0).cast("long"), "asked": F.lit(True)}))
+             .groupBy("hospitalization_join_id", "time").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")))
+    return (grouped_running_sums(times, ["hospitalization_join_id"], ["time"], ["n"]).where("asked")
+            .select("hospitalization_join_id", F.col("time").alias("prediction_dttm"), (F.col("n_cum") - F.col("n")).alias("n")))
+
+
 def align_vocab(counts: DataFrame, vocab: DataFrame) -> DataFrame:
     """(prediction_id, idx, n, width): counts at the vocabulary's positions; unknown features drop."""
     width = vocab.count()

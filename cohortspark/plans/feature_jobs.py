@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_prefix_decimal
-from ..functions.timecols import US_PER_DAY
 from ..operators import cohorts as C
 from ..operators import events as EV
 from ..operators import features as FT
@@ -201,28 +200,19 @@ def matrix_stats(spark, site_dir):
 
 
 def leakage_audit(spark, site_dir):
-    """Summed counts per prediction against an independent count of earlier events.
+    """Summed counts per prediction against an independent count of the events before it.
 
-    The reference count runs the sweep again with one pseudo-feature and day
-    slices, so a slicing or ranking error shows up as a mismatch.
+    The second count is a running sum over all event times, so an event that is counted at or
+    after its prediction shows up as a mismatch.
     """
     site = Site(spark, site_dir)
-    events = event_store(site)
     counts = featurize(spark, site_dir)
-    cohorts = build_cohorts(spark, site_dir)
+    cohorts = build_cohorts(spark, site_dir).select("task", "prediction_id", "hospitalization_join_id", "prediction_dttm")
     sums = counts.groupBy("task", "prediction_id").agg(F.sum("n").alias("_sum"))
-    outs = []
-    for t in C.TASKS:
-        cohort = cohorts.filter(F.col("task") == t)
-        scoped = EV.restrict_events(events, cohort)
-        all_map = scoped.filter(F.col("code").isNotNull()).select("code").distinct().withColumn("feature", F.lit("*"))
-        earlier = (FT.point_in_time_counts(scoped, cohort, all_map, slice_us=US_PER_DAY)
-                   .select("prediction_id", F.col("n").alias("_earlier")))
-        per = (cohort.select("prediction_id").join(sums.filter(F.col("task") == t), "prediction_id", "left")
-               .join(earlier, "prediction_id", "left")
-               .select(F.coalesce("_sum", F.lit(0)).alias("_sum"), F.coalesce("_earlier", F.lit(0)).alias("_earlier")))
-        outs.append(per.agg(F.count(F.lit(1)).alias("n_predictions"), F.sum("_sum").cast("long").alias("total_count"),
-                            F.count_if(F.col("_sum") != F.col("_earlier")).alias("n_mismatch"))
-                    .select(F.lit(t).alias("task"), "n_predictions",
-                            F.coalesce("total_count", F.lit(0)).cast("long").alias("total_count"), "n_mismatch"))
-    return reduce(DataFrame.unionByName, outs)
+    earlier = FT.events_before(event_store(site), cohorts).withColumnRenamed("n", "_earlier")
+    summed = F.coalesce("_sum", F.lit(0))
+    found = (cohorts.join(sums, ["task", "prediction_id"], "left").join(earlier, ["hospitalization_join_id", "prediction_dttm"], "left")
+             .groupBy("task").agg(F.count(F.lit(1)).alias("n_predictions"), F.sum(summed).cast("long").alias("total_count"),
+                                  F.count_if(summed != F.coalesce("_earlier", F.lit(0))).alias("n_mismatch")))
+    tasks = spark.createDataFrame([(t,) for t in C.TASKS], "task string")
+    return tasks.join(found, "task", "left").fillna(0)

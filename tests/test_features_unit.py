@@ -164,6 +164,15 @@ def test_count_plan_stays_in_the_jvm(spark, sf001):
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
+def test_events_at_the_prediction_time_are_not_before_it(spark):
+    events = spark.createDataFrame([("s", T(t), "VITAL//map", 1.0) for t in ("2024-01-01 06:00", "2024-01-01 07:00", "2024-01-01 07:00", "2024-01-02 01:00")]
+                                   + [("s", None, "VITAL//map", 1.0), ("other", T("2024-01-01 05:00"), "VITAL//map", 1.0)], EV_SCHEMA)
+    asked = spark.createDataFrame([(str(k), e, T(t), "train", 0) for k, (e, t) in enumerate(
+        [("s", "2024-01-01 07:00"), ("s", "2024-01-01 07:00"), ("s", "2024-01-02 07:00"), ("none", "2024-01-01 07:00")])], CO_SCHEMA)
+    got = {(r[0], r[1]): r[2] for r in FT.events_before(events, asked).collect()}
+    assert got == {("s", T("2024-01-01 07:00")): 1, ("s", T("2024-01-02 07:00")): 4, ("none", T("2024-01-01 07:00")): 0}
+
+
 def test_leakage_audit_and_matrix_stats(spark, sf001):
     from cohortspark.plans import feature_jobs
     audit = feature_jobs.leakage_audit(spark, sf001).collect()
