@@ -7,7 +7,7 @@ with their totals over all blocks. From these a block builds the n-gram trie of
 texts. An n-gram leaves a block once, so common ones load no shard more than others.
 
 Words are known by 62 bits of hash. Pairs and triples, of which there are far more, are known
-by as many bits as the corpus needs for about one in 50,000 to be taken for another.
+by as many bits as the corpus needs for fewer than one in 20,000 to be taken for another.
 """
 
 from __future__ import annotations
