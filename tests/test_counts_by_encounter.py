@@ -3,6 +3,7 @@
 import datetime as dt
 
 from cohortspark.operators import features as FT
+from cohortspark.plans.feature_jobs import ENCOUNTER, feature_shares
 
 EVENTS = "hospitalization_join_id string, time timestamp_ntz, code string, numeric_value double"
 COHORT = "task string, prediction_id string, hospitalization_join_id string, prediction_dttm timestamp_ntz, split string, label int"
@@ -22,3 +23,11 @@ def frames(spark):
 def test_unfolded_counts_are_not_shuffled(spark):
     plan = FT.point_in_time_counts(*frames(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.split("Generate explode")[0]
+
+
+def test_shares_pick_counts_by_encounter(spark):
+    counts = spark.createDataFrame([("mortality", "a2", "f", 1, "a"), ("mortality", "b2", "f", 1, "b"), ("mortality", "b4", "g", 1, "b")],
+                                   f"task string, prediction_id string, feature string, n long, {ENCOUNTER} string")
+    having, rows = feature_shares(counts, frames(spark)[1].where("split = 'test'"), "x")
+    assert {tuple(r) for r in having.collect()} == {("mortality", "f", 1), ("mortality", "g", 1)}
+    assert [tuple(r) for r in rows.collect()] == [("mortality", 2)]
