@@ -4,6 +4,7 @@ import datetime as dt
 
 from cohortspark.operators import features as FT
 from cohortspark.plans.feature_jobs import ENCOUNTER, feature_shares
+from cohortspark.plans.refresh_jobs import changed_predictions, refreshed_counts
 
 EVENTS = "hospitalization_join_id string, time timestamp_ntz, code string, numeric_value double"
 COHORT = "task string, prediction_id string, hospitalization_join_id string, prediction_dttm timestamp_ntz, split string, label int"
@@ -25,6 +26,18 @@ def test_unfolded_counts_are_not_shuffled(spark):
     assert "Exchange" not in plan.split("Generate explode")[0]
 
 
+def test_refresh_recounts_touched_encounters_only(spark):
+    events, cohort = frames(spark)
+    before = FT.point_in_time_counts(events, cohort, keep=(ENCOUNTER,)).localCheckpoint()
+    now = events.union(spark.createDataFrame([("b", at(3), "VITAL//spo2", 91.0)], EVENTS))
+    touched = spark.createDataFrame([("b",)], f"{ENCOUNTER} string")
+    counts, anew = refreshed_counts(cohort, cohort, before, now, events, touched)
+    counts = counts.localCheckpoint()
+    assert {(r["prediction_id"], r[ENCOUNTER], r["n"]) for r in counts.collect()} == {("a2", "a", 1), ("a4", "a", 1), ("b2", "b", 1), ("b4", "b", 2)}
+    changes = changed_predictions(cohort, cohort, before, counts, anew).collect()
+    assert [(r["prediction_id"], r["change"], r["events_before"], r["events_after"]) for r in changes] == [("b4", "changed", 1, 2)]
+
+
 def test_shares_pick_counts_by_encounter(spark):
     counts = spark.createDataFrame([("mortality", "a2", "f", 1, "a"), ("mortality", "b2", "f", 1, "b"), ("mortality", "b4", "g", 1, "b")],
                                    f"task string, prediction_id string, feature string, n long, {ENCOUNTER} string")
