@@ -51,16 +51,13 @@ def prediction_keys(grid: DataFrame, profile: DataFrame, number_windows: bool =
     t = F.col("prediction_dttm")
     chosen = F.array_max(F.filter("members", lambda m: m["adm"] <= t))
     first = F.filter("members", lambda m: m["hid"] == F.col("hospitalization_join_id"))[0]
-    if number_windows:
-        wn = F.row_number().over(Window.partitionBy("hospitalization_join_id").orderBy("prediction_dttm"))
-    else:
-        wn = F.lit(1)
-    out = (grid.join(profile, "hospitalization_join_id")
+    # numbered before the profile is joined, so that only ids and times are sorted
+    wn = F.row_number().over(Window.partitionBy("hospitalization_join_id").orderBy("prediction_dttm")) if number_windows else F.lit(1)
+    out = (grid.withColumn("window_number", wn.cast("int")).join(profile, "hospitalization_join_id")
            .withColumn("_chosen", chosen)
            .withColumn("hospitalization_id", F.coalesce(F.col("_chosen")["hid"], F.col("hospitalization_join_id")))
            .withColumn("age_at_admission", F.when(F.col("_chosen").isNotNull(), F.col("_chosen")["age"])
-                       .otherwise(first["age"]))
-           .withColumn("window_number", wn.cast("int")))
+                       .otherwise(first["age"])))
     return out.withColumn("prediction_id", F.concat_ws("-", "hospitalization_join_id", "hospitalization_id",
                                                        "patient_id", F.col("window_number").cast("string")))
 
