@@ -88,3 +88,11 @@ def test_schema_problems_fail(spark, tmp_path):
         read_table(spark, str(site), "clif_hospitalization")  # admission_dttm missing
     with pytest.raises(SchemaError):
         read_table(spark, str(site), "clif_vitals")  # recorded_dttm is text
+
+
+def test_stored_cohorts_are_not_split_again(spark, sf001, monkeypatch):
+    from cohortspark.operators import cohorts as C
+    from cohortspark.plans import cohort_jobs
+    first = cohort_jobs.build_cohorts(spark, sf001).count()
+    monkeypatch.setattr(C, "block_split", lambda *a: pytest.fail("split again"))
+    assert cohort_jobs.build_cohorts(spark, sf001).count() == first > 0
