@@ -96,3 +96,13 @@ def test_stored_cohorts_are_not_split_again(spark, sf001, monkeypatch):
     first = cohort_jobs.build_cohorts(spark, sf001).count()
     monkeypatch.setattr(C, "block_split", lambda *a: pytest.fail("split again"))
     assert cohort_jobs.build_cohorts(spark, sf001).count() == first > 0
+
+
+def test_stored_events_and_counts_are_not_prepared_again(spark, sf001, monkeypatch):
+    from cohortspark.operators import cohorts as C
+    from cohortspark.operators import events as EV
+    from cohortspark.plans import cohort_jobs, feature_jobs
+    first = feature_jobs.featurize_counts(spark, sf001).count()
+    for module, name in ((EV, "assemble_events"), (C, "encounter_profile"), (feature_jobs, "task_counts"), (cohort_jobs, "table_one_of")):
+        monkeypatch.setattr(module, name, lambda *a, **k: pytest.fail("prepared again"))
+    assert feature_jobs.featurize_counts(spark, sf001).count() == first > 0
