@@ -44,3 +44,12 @@ def test_shares_pick_counts_by_encounter(spark):
     having, rows = feature_shares(counts, frames(spark)[1].where("split = 'test'"), "x")
     assert {tuple(r) for r in having.collect()} == {("mortality", "f", 1), ("mortality", "g", 1)}
     assert [tuple(r) for r in rows.collect()] == [("mortality", 2)]
+
+
+def test_cohorts_share_one_shuffle_of_events(spark):
+    events, cohort = frames(spark)
+    dealt, cmap = FT.dealt_events(events, cohort).persist(), FT.code_map(events)
+    for part in (cohort, cohort.where("split = 'test'"), cohort.where("false")):
+        alone, shared = (FT.point_in_time_counts(e, part, cmap) for e in (events, dealt))
+        assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, alone.collect()))
+    dealt.unpersist()
