@@ -13,6 +13,10 @@ from ..functions.timecols import (US_PER_DAY, US_PER_HOUR, ceil_div, floor_div,
                                   ntz_micros, to_site_time)
 
 
+#: So many hours, at most, are unfolded by one task on average.
+HOURS_PER_TASK = 500_000
+
+
 def daily_grid(icu: DataFrame, hour: int = 7) -> DataFrame:
     """One prediction at ``hour``:00 on each wall-clock day inside an ICU interval.
 
@@ -43,11 +47,19 @@ def encounter_bounds(hosp: DataFrame, index: DataFrame, zone: str) -> DataFrame:
 
 
 def hourly_grid(bounds: DataFrame) -> DataFrame:
-    """Every whole wall-clock hour t with start <= t < end of each closed encounter."""
+    """Every whole wall-clock hour t with start <= t < end of each closed encounter.
+
+    Encounters are dealt by the hours that they have in all: their bounds are few bytes, which
+    would otherwise leave all hours to one task.
+    """
     h0 = ceil_div(ntz_micros("start"), US_PER_HOUR)
     h1 = floor_div(ntz_micros("end") - 1, US_PER_HOUR)
-    return (bounds.filter(F.col("end").isNotNull())
-            .select("hospitalization_join_id", h0.alias("_h0"), h1.alias("_h1"))
-            .filter(F.col("_h0") <= F.col("_h1"))
+    spans = (bounds.filter(F.col("end").isNotNull())
+             .select("hospitalization_join_id", h0.alias("_h0"), h1.alias("_h1"))
+             .filter(F.col("_h0") <= F.col("_h1")))
+    hours = spans.agg(F.sum(F.col("_h1") - F.col("_h0") + 1)).first()[0] or 0
+    # with as many partitions as before, Spark would keep those of the bounds, merged into few
+    n = int(bounds.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1 + hours // HOURS_PER_TASK
+    return (spans.repartition(n, "hospitalization_join_id")
             .select("hospitalization_join_id", F.explode(F.sequence("_h0", "_h1")).alias("_h"))
             .select("hospitalization_join_id", ntz_from_micros(F.col("_h") * US_PER_HOUR).alias("prediction_dttm")))

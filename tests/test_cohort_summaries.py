@@ -176,3 +176,15 @@ def test_fingerprint_of_many_runs_of_ids(spark):
         assert {r["task"]: (r["n"], r["sha1"]) for r in found.collect()} == {t: (len(own), hashlib.sha1(text(own).encode()).hexdigest()) for t, own in want.items()}
     # the single task that hashes gets runs of ids, not one row per id
     assert "_packed_ids" in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_hours_are_unfolded_by_many_tasks(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cohortspark.operators.grids import hourly_grid
+    day = dt.datetime(2024, 1, 1)
+    bounds = spark.createDataFrame([(f"e{i}", day, day + dt.timedelta(hours=50)) for i in range(40)], "hospitalization_join_id string, start timestamp_ntz, end timestamp_ntz")
+    grid = hourly_grid(bounds.groupBy("hospitalization_join_id").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    assert grid.count() == 2000 and grid.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
