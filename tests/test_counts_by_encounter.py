@@ -53,3 +53,9 @@ def test_cohorts_share_one_shuffle_of_events(spark):
         alone, shared = (FT.point_in_time_counts(e, part, cmap) for e in (events, dealt))
         assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, alone.collect()))
     dealt.unpersist()
+
+
+def test_events_before_counts_repeats_and_answers_each_time_once(spark):
+    events, cohort = frames(spark)
+    found = FT.events_before(events.union(events), cohort.union(cohort)).collect()
+    assert sorted((r[ENCOUNTER], r["prediction_dttm"].hour, r["n"]) for r in found) == [("a", 2, 2), ("a", 4, 2), ("b", 2, 2), ("b", 4, 2)]
