@@ -13,7 +13,9 @@ def norm(c) -> Column:
     "long_term_care_hospital_(ltach)", "Non - Hispanic" -> "non_hispanic".
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(F.trim(c)), r"[ \-]+", "_")
+    text = trim_lower(c)
+    # most values have nothing to replace, which is quicker to see than to search by pattern
+    return F.when(text.contains(" ") | text.contains("-"), F.regexp_replace(text, r"[ \-]+", "_")).otherwise(text)
 
 
 def norm_text(text: str) -> str:

@@ -40,7 +40,8 @@ def to_site_time(c, zone: str = SITE_ZONE) -> Column:
     In the hour repeated when daylight time ends two instants share one result;
     the skipped spring hour never occurs.
     """
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(c))
+    # convert_timezone looks both zones up by name for every row, which takes several times as long
+    return utc_wall_clock(F.from_utc_timestamp(_col(c), zone))
 
 
 def ntz_micros(c) -> Column:

@@ -28,6 +28,9 @@ EVENT_TABLES = ["clif_patient", "clif_hospitalization", "clif_vitals", "clif_lab
                 "clif_patient_assessments", "clif_medication_admin_continuous",
                 "clif_medication_admin_intermittent"]
 
+#: So many bytes of raw tables, at most, are sorted into one file of the event store; in memory they are many times as large.
+BYTES_PER_FILE = 8_000_000
+
 
 def _domain_events(spark, site_dir, name):
     site = Site(spark, site_dir)
@@ -118,7 +121,7 @@ def event_store(site: Site, scope_encounters: DataFrame | None = None, scope: st
                                          sort_keys=True).encode()).hexdigest()
     key = {"scope": scope, "encounters": enc_key, "domains_sha256": settings,
            "sources": source_listing(spark, site.site_dir, EVENT_TABLES)}
-    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(size for _, size, _ in key["sources"]) // BYTES_PER_FILE)
     path = store_path(spark, site.site_dir, scope)
     stored = store_once(spark, lambda: EV.assemble_events(site.tables, index, site.zone, domains) if events is None else events,
                         os.path.join(path, "events"), key, extra={"files": source_files(spark, site.site_dir, EVENT_TABLES)},

@@ -36,3 +36,9 @@ def test_code_levels(spark):
     assert rows[0][0] == "LAB//lactate" and rows[1][0] == "RESP//mode_category//pressure_support/cpap"
     assert rows[0][2] == ["LAB", "LAB//lactate", "LAB//lactate//mmol/l"]
     assert rows[2][0] == "ONE" and rows[2][2] == []
+
+
+def test_site_time_finds_zones_once(spark):
+    df = spark.sql("SELECT TIMESTAMP'2024-07-01 06:30:00Z' AS t").select(to_site_time("t", "Asia/Kolkata"))
+    assert df.first()[0] == dt.datetime(2024, 7, 1, 12, 0)
+    assert "convert_timezone" not in df._jdf.queryExecution().analyzed().toString()

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.plans import event_jobs
 from cohortspark.sources.bundle import read_vocab_file
 from cohortspark.sources.store import StaleCacheError, read_manifest, write_once, write_shareable, write_text
 
@@ -106,3 +107,14 @@ def test_stored_events_and_counts_are_not_prepared_again(spark, sf001, monkeypat
     for module, name in ((EV, "assemble_events"), (C, "encounter_profile"), (feature_jobs, "task_counts"), (cohort_jobs, "table_one_of")):
         monkeypatch.setattr(module, name, lambda *a, **k: pytest.fail("prepared again"))
     assert feature_jobs.featurize_counts(spark, sf001).count() == first > 0
+
+
+def test_event_store_has_more_files_for_larger_tables(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(event_jobs, "BYTES_PER_FILE", 2_000)
+    old = spark.conf.get("spark.cohortspark.workRoot")
+    spark.conf.set("spark.cohortspark.workRoot", str(tmp_path))
+    try:
+        events = event_jobs.build_event_store(spark, sf001)
+        assert len(events.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.cohortspark.workRoot", old)
