@@ -96,3 +96,12 @@ def test_every_raw_row_has_one_fate(spark, stays):
     lost = {"unknown_stay": 2, "no_time": 1, "not_extracted": 1}
     expected = {"mortality": lost | {"train": 1, "too_late": 1, "outside_cohort": 2}, "sepsis": lost | {"outside_cohort": 2, "test": 2}}
     assert {(r["task"], r["fate"]): r["n_rows"] for r in got.collect()} == {(t, f): n for t, fates in expected.items() for f, n in fates.items()}
+
+
+def test_step_down_sorts_no_rows(spark):
+    """Made up: stay a steps down twice, b never, c has two devices at the hour of its first ventilation."""
+    rows = spark.createDataFrame([("a", 1, "cpap"), ("a", 2, "imv"), ("a", 3, "imv"), ("a", 4, "cpap"), ("a", 5, "imv"), ("a", 6, "cpap"), ("b", 1, "cpap"),
+                                  ("b", 2, "imv"), ("c", 1, "cpap"), ("c", 1, "imv"), ("c", 1, "vapotherm"), ("c", 2, "cpap")], "hospitalization_join_id string, t int, d string")
+    found = C.first_step_down(rows)
+    assert {tuple(r) for r in found.collect()} == {("a", 4), ("c", 1)}
+    assert "Window" not in found._jdf.queryExecution().analyzed().toString()
