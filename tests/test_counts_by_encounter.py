@@ -59,3 +59,17 @@ def test_events_before_counts_repeats_and_answers_each_time_once(spark):
     events, cohort = frames(spark)
     found = FT.events_before(events.union(events), cohort.union(cohort)).collect()
     assert sorted((r[ENCOUNTER], r["prediction_dttm"].hour, r["n"]) for r in found) == [("a", 2, 2), ("a", 4, 2), ("b", 2, 2), ("b", 4, 2)]
+
+
+def test_one_pass_judges_codes_for_each_task_alone(spark):
+    """Made up: one code has a value in stay b only, which only one of the tasks has."""
+    events = spark.createDataFrame([("a", at(1), "LAB//x//mg//bmp", None), ("b", at(1), "LAB//x//mg//bmp", 1.0), (None, at(1), "LAB//y", 1.0)], EVENTS)
+    cohort = frames(spark)[1]
+    both = cohort.union(cohort.where(f"{ENCOUNTER} = 'a'").selectExpr("'ltach'", *cohort.columns[1:]))
+    found = {(r["task"], r["code"]): r["feature"] for r in FT.code_maps(events, both).collect()}
+    assert found == {("mortality", "LAB//x//mg//bmp"): "LAB//x", ("ltach", "LAB//x//mg//bmp"): "LAB//x//mg"}
+
+
+def test_events_get_their_feature_once(spark):
+    plan = FT.point_in_time_counts(*frames(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("InMemoryRelation") == 1
